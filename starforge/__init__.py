@@ -17,3 +17,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to executors (pandas UDFs, mapInPandas bodies) are
+# pickled by value, so Python workers need not find this package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -17,12 +17,31 @@ from starforge.catalog import read_table
 from starforge.functions.dates import as_date, date_parts
 from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension, day_count
 from starforge.operators.keys import lookup_key
+from starforge.operators import approx, quality
+from starforge.operators.keys import with_gap_free_key
+from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
 from starforge.plans import reports
+from starforge.sources.http import lookup_url
 
 RECORDED_CALENDAR_START = "2016-10-01"
 RECORDED_CALENDAR_END = "2022-12-31"
 
+# Columns and types the sales fact build expects of the landed sales.
+EXPECTED_SALES_SCHEMA = (
+    ("sale_id", "BIGINT"),
+    ("employee_id", "BIGINT"),
+    ("category_id", "BIGINT"),
+    ("sale_date", "DATE"),
+    ("amount", "DECIMAL(18,2)"),
+)
+
+# Address of the employee name API; one GET per key as <base>?id=<key>.
+EMPLOYEE_API_BASE = "https://api.example.invalid/employees"
+
+# Sale rows recorded more than this many days after the sale are late.
+LATE_AFTER_DAYS = 7
+
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sale_rows")
@@ -65,8 +84,11 @@ def recorded_date_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact against the standard 2017-2020 calendar."""
-    return fact_plan.sales_fact_between(_sales(spark, folder))
+    """The sales fact against the standard 2017-2020 calendar.
+
+    The landed sales' schema is checked first; a mismatch stops the build.
+    """
+    return fact_plan.sales_fact_between(require_schema(_sales(spark, folder), EXPECTED_SALES_SCHEMA))
 
 
 def fact_sales_covering(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +129,87 @@ def daily_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 def weekend_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekend_share_by_year(_sales(spark, folder))
 
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def validate_sales_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed sales' columns and types against the fact build's expectations."""
+    return compare_schema(spark, _sales(spark, folder), EXPECTED_SALES_SCHEMA)
+
+
+def exact_duplicate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows stored two or more times with all six columns equal."""
+    return quality.exact_duplicates(_sales(spark, folder))
+
+
+def conflicting_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale numbers whose rows disagree in seller, category, date or amount."""
+    return quality.conflicting_versions(
+        _sales(spark, folder),
+        key="sale_id",
+        attributes=("employee_id", "category_id", "sale_date", "amount"),
+        time_column="recorded_at",
+    )
+
+
+def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows recorded more than a week after the sale day."""
+    late = quality.late_rows(_sales(spark, folder), "sale_date", "recorded_at", LATE_AFTER_DAYS)
+    return late.select("sale_id", "sale_date", "recorded_at", "days_late")
+
+
+def latest_sale_version(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sale number with the values of its latest recording."""
+    return quality.latest_versions(
+        _sales(spark, folder),
+        key="sale_id",
+        order=("recorded_at", "sale_date", "amount", "employee_id", "category_id"),
+        carry=("employee_id", "category_id", "sale_date", "amount", "recorded_at"),
+    )
+
+
+def category_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names equal once case, outer spaces and Unicode form are ignored."""
+    return quality.name_collisions(read_table(spark, folder, "category_rows"), "category_name", "category_id")
+
+
+def approx_distinct_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and estimated distinct sale numbers per sale month."""
+    sales = _sales(spark, folder).where(F.col("sale_date").isNotNull())
+    return approx.approx_distinct_by(
+        sales,
+        [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")],
+        "sale_id",
+        rows="rows",
+        estimate="approx_distinct_sale_ids",
+    )
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile sale amount per category."""
+    return approx.approx_quantiles_by(_sales(spark, folder), "category_id", "amount", {"p50": 0.5, "p90": 0.9})
+
+
+# --- surrogate keys and URLs ------------------------------------------------
+
+
+def category_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Category rows numbered 1..N in name order (code points, NULL first), then id."""
+    cats = read_table(spark, folder, "category_rows")
+    keyed = with_gap_free_key(cats, [F.col("category_name").asc_nulls_first(), F.col("category_id").asc_nulls_first()], "category_key")
+    return keyed.select("category_key", "category_id", "category_name")
+
+
+def sale_row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale row numbered 1..N in arrival order, without gaps."""
+    order = ["recorded_at", "sale_id", "sale_date", "amount", "employee_id", "category_id"]
+    keyed = with_gap_free_key(_sales(spark, folder), [F.col(c).asc_nulls_first() for c in order], "row_key")
+    return keyed.select("row_key", "sale_id", "employee_id", "category_id", "sale_date", "amount", "recorded_at")
+
+
+def employee_lookup_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The name-API URL of every employee key that appears in the sales."""
+    keys = _sales(spark, folder).where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
+    return keys.select("employee_id", lookup_url(EMPLOYEE_API_BASE, F.col("employee_id")).alias("url"))

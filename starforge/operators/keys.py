@@ -103,3 +103,20 @@ def with_gap_free_key(
         key, (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("bigint")
     )
     return out.drop("__tie", "__part", "__pos", "__first", "__before")
+
+
+# Reference SQL (DuckDB, input tables as views): category rows numbered in
+# name order (NULL first), then id order.
+CATEGORY_SURROGATE_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category_name ASC NULLS FIRST, category_id ASC NULLS FIRST) AS BIGINT)
+         AS category_key, category_id, category_name
+FROM category_rows
+"""
+
+# Reference SQL: sale rows numbered in arrival order.
+SALE_ROW_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY recorded_at NULLS FIRST, sale_id NULLS FIRST, sale_date NULLS FIRST,
+         amount NULLS FIRST, employee_id NULLS FIRST, category_id NULLS FIRST) AS BIGINT) AS row_key,
+       sale_id, employee_id, category_id, sale_date, amount, recorded_at
+FROM sale_rows
+"""
