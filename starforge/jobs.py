@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.catalog import read_table
+from starforge.catalog import read_table, table_path
 from starforge.functions.dates import as_date, date_parts
 from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension, day_count
 from starforge.operators.keys import lookup_key
@@ -21,8 +21,13 @@ from starforge.operators import approx, quality
 from starforge.operators.keys import with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
-from starforge.plans import reports
-from starforge.sources.http import lookup_url
+from starforge.plans import refresh, reports
+from starforge.plans.warehouse import SelfPromotionError, Warehouse
+from starforge.operators.keys import bounded_broadcast
+from starforge.sinks.files import write_files
+from starforge.sources.files import read_files
+from starforge.sources.http import failed_calls, lookup_url, names_from_calls, resolve_with_retries
+from starforge.storage import new_work_dir
 
 RECORDED_CALENDAR_START = "2016-10-01"
 RECORDED_CALENDAR_END = "2022-12-31"
@@ -213,3 +218,221 @@ def employee_lookup_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The name-API URL of every employee key that appears in the sales."""
     keys = _sales(spark, folder).where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
     return keys.select("employee_id", lookup_url(EMPLOYEE_API_BASE, F.col("employee_id")).alias("url"))
+
+
+# --- warehouse: landing, promotion, refreshes --------------------------------
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in a fresh folder under the session's shared storage."""
+    return Warehouse.on_folder(spark, new_work_dir(spark, "warehouse"))
+
+
+def file_sources(spark: SparkSession, folder: str) -> refresh.Sources:
+    """Raw inputs as delivered in ``folder``: the category file (Parquet, read
+    with its own schema), the sales table and the employee API's call log,
+    whose outcomes become names with failures stored inline."""
+    return refresh.Sources(
+        categories=lambda: read_files(spark, table_path(folder, "category_rows")),
+        sales=lambda: read_files(spark, table_path(folder, "sale_rows")),
+        employees=lambda: names_from_calls(read_table(spark, folder, "employee_api_calls"), on_error="inline"),
+    )
+
+
+def land_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the category file unchanged as bronze.categories."""
+    return _warehouse(spark).land(file_sources(spark, folder).categories, refresh.BRONZE_CATEGORIES)
+
+
+def land_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one employee name per API call as bronze.employees, failures inline."""
+    return _warehouse(spark).land(file_sources(spark, folder).employees, refresh.BRONZE_EMPLOYEES)
+
+
+def dim_category(spark: SparkSession, folder: str) -> DataFrame:
+    """gold.dim_category: an unchanged copy of the landed categories."""
+    wh = _warehouse(spark)
+    wh.land(file_sources(spark, folder).categories, refresh.BRONZE_CATEGORIES)
+    return wh.promote(refresh.BRONZE_CATEGORIES, refresh.DIM_CATEGORY)
+
+
+def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """gold.dim_employee: an unchanged copy of the landed employee names."""
+    wh = _warehouse(spark)
+    wh.land(file_sources(spark, folder).employees, refresh.BRONZE_EMPLOYEES)
+    return wh.promote(refresh.BRONZE_EMPLOYEES, refresh.DIM_EMPLOYEE)
+
+
+def promote_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the sales, then promote bronze.sales to gold.sales unchanged."""
+    wh = _warehouse(spark)
+    wh.land(file_sources(spark, folder).sales, refresh.BRONZE_SALES)
+    return wh.promote(refresh.BRONZE_SALES, "gold.sales")
+
+
+def self_promotion_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Promoting bronze.sales onto itself is refused and leaves it intact."""
+    wh = _warehouse(spark)
+    wh.land(file_sources(spark, folder).sales, refresh.BRONZE_SALES)
+    try:
+        wh.promote(refresh.BRONZE_SALES, refresh.BRONZE_SALES)
+    except SelfPromotionError:
+        return wh.read(refresh.BRONZE_SALES)
+    raise AssertionError("a promotion onto itself was not refused")
+
+
+def parquet_sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales as Parquet split by sale year, then read the folder back."""
+    path = new_work_dir(spark, "sales_by_year")
+    sales = _sales(spark, folder).withColumn("sale_year", F.year("sale_date"))
+    write_files(sales, path, "parquet", "overwrite", partition_by=["sale_year"])
+    back = read_files(spark, path, "parquet")
+    return back.select(*[c for c in back.columns if c != "sale_year"], F.col("sale_year").cast("int").alias("sale_year"))
+
+
+def refresh_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all three sources; row count of each landed table."""
+    wh = _warehouse(spark)
+    return refresh.table_counts(wh, refresh.refresh_bronze(wh, file_sources(spark, folder)))
+
+
+def refresh_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the three dimensions from freshly landed tables; their row counts."""
+    wh = _warehouse(spark)
+    refresh.refresh_bronze(wh, file_sources(spark, folder))
+    return refresh.table_counts(wh, refresh.refresh_dimensions(wh))
+
+
+def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The full daily refresh; row count of each of the seven tables."""
+    wh = _warehouse(spark)
+    return refresh.table_counts(wh, refresh.refresh_star(wh, file_sources(spark, folder)))
+
+
+# --- employee name API ------------------------------------------------------
+
+
+def _calls(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "employee_api_calls")
+
+
+def lookup_error_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-call names with status and error in their own columns."""
+    return names_from_calls(_calls(spark, folder), on_error="columns")
+
+
+def lookup_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per key: first successful name, calls made, last failure."""
+    return resolve_with_retries(_calls(spark, folder))
+
+
+def lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed API call, labelled, for monitoring and retries."""
+    return failed_calls(_calls(spark, folder))
+
+
+def employee_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee key in the sales: resolved name, whether called, sale rows."""
+    per_key = (
+        _sales(spark, folder)
+        .where(F.col("employee_id").isNotNull())
+        .groupBy("employee_id")
+        .agg(F.count(F.lit(1)).alias("sale_rows"))
+    )
+    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name", F.lit(True).alias("called"))
+    return per_key.join(bounded_broadcast(names), "employee_id", "left").select(
+        "employee_id", "employee_name", F.coalesce("called", F.lit(False)).alias("called"), "sale_rows"
+    )
+
+
+def _category_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per category id with one of its non-NULL names."""
+    cats = read_table(spark, folder, "category_rows").where(F.col("category_id").isNotNull())
+    return cats.groupBy("category_id").agg(F.max("category_name").alias("category_name"))
+
+
+def star_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact joined to its calendar day, employee name and category name.
+
+    Each dimension is first reduced to one row per key, so a repeated key
+    never multiplies fact rows, and joined with a left join so a missing key
+    never drops one.
+    """
+    rows, _ = reports.fact_with_calendar(_sales(spark, folder))
+    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name")
+    cats = _category_names(spark, folder)
+    wide = rows.join(bounded_broadcast(names), "employee_id", "left").join(bounded_broadcast(cats), "category_id", "left")
+    return wide.select(
+        "sale_id", "date_id", "calendar_date", "year", "month",
+        "employee_id", "employee_name", "category_id", "category_name", "amount",
+    )
+
+
+def top_employees_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sellers with the largest sales total per calendar year."""
+    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name")
+    return reports.top_employees_by_year(_sales(spark, folder), names)
+
+
+def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact employee and category keys with no row in their dimension."""
+    fact = fact_plan.sales_fact_between(_sales(spark, folder))
+    emp_ids = names_from_calls(_calls(spark, folder)).select(F.col("employee_id").alias("key_value")).distinct()
+    cat_ids = read_table(spark, folder, "category_rows").select(F.col("category_id").alias("key_value")).distinct()
+    out = None
+    for kind, column, ids in (("employee", "employee_id", emp_ids), ("category", "category_id", cat_ids)):
+        counted = fact.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("fact_rows"))
+        orphans = counted.join(bounded_broadcast(ids.where(F.col("key_value").isNotNull())), "key_value", "left_anti")
+        part = orphans.select(F.lit(kind).alias("key_kind"), F.col("key_value").cast("bigint").alias("key_value"), "fact_rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def dimension_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension keys carried by two or more rows, per dimension."""
+    cats = read_table(spark, folder, "category_rows")
+    emps = names_from_calls(_calls(spark, folder))
+    return quality.duplicate_keys(cats, "category_id", "category_name", refresh.DIM_CATEGORY).unionByName(
+        quality.duplicate_keys(emps, "employee_id", "employee_name", refresh.DIM_EMPLOYEE)
+    )
+
+
+# Reference SQL (DuckDB, input tables as views) for the landing, promotion
+# and refresh jobs: what each written table must hold.
+LAND_CATEGORIES_SQL = "SELECT category_id, category_name FROM category_rows"
+DIM_CATEGORY_SQL = LAND_CATEGORIES_SQL
+PROMOTE_TABLE_SQL = "SELECT sale_id, employee_id, category_id, sale_date, amount, recorded_at FROM sale_rows"
+SELF_PROMOTION_REJECTED_SQL = PROMOTE_TABLE_SQL
+PARQUET_SINK_PARTITIONED_SQL = """
+SELECT sale_id, employee_id, category_id, sale_date, amount, recorded_at,
+       CAST(year(sale_date) AS INTEGER) AS sale_year
+FROM sale_rows
+"""
+REFRESH_BRONZE_SQL = """
+SELECT 'bronze.categories' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM category_rows
+UNION ALL SELECT 'bronze.sales', CAST(count(*) AS BIGINT) FROM sale_rows
+UNION ALL SELECT 'bronze.employees', CAST(count(*) AS BIGINT) FROM employee_api_calls
+"""
+REFRESH_DIMENSIONS_SQL = """
+SELECT 'gold.dim_category' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM category_rows
+UNION ALL SELECT 'gold.dim_employee', CAST(count(*) AS BIGINT) FROM employee_api_calls
+UNION ALL SELECT 'gold.dim_date', CAST(1461 AS BIGINT)
+"""
+REFRESH_STAR_SQL = REFRESH_BRONZE_SQL + """
+UNION ALL SELECT 'gold.dim_category', CAST(count(*) AS BIGINT) FROM category_rows
+UNION ALL SELECT 'gold.dim_employee', CAST(count(*) AS BIGINT) FROM employee_api_calls
+UNION ALL SELECT 'gold.dim_date', CAST(1461 AS BIGINT)
+UNION ALL SELECT 'gold.fact_sales', CAST(count(*) AS BIGINT) FROM sale_rows
+  WHERE sale_date BETWEEN DATE '2017-01-01' AND DATE '2020-12-31'
+"""
+FACT_ORPHAN_KEYS_SQL = """
+WITH f AS (SELECT * FROM sale_rows WHERE sale_date BETWEEN DATE '2017-01-01' AND DATE '2020-12-31')
+SELECT 'employee' AS key_kind, employee_id AS key_value, CAST(count(*) AS BIGINT) AS fact_rows FROM f
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_api_calls)
+GROUP BY employee_id
+UNION ALL
+SELECT 'category', category_id, CAST(count(*) AS BIGINT) FROM f
+WHERE category_id IS NULL
+   OR category_id NOT IN (SELECT category_id FROM category_rows WHERE category_id IS NOT NULL)
+GROUP BY category_id
+"""
