@@ -21,11 +21,12 @@ from starforge.operators import approx, quality
 from starforge.operators.keys import with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
-from starforge.plans import refresh, reports
+from starforge.plans import refresh, reports, text_sales
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.operators.keys import bounded_broadcast
 from starforge.sinks.files import write_files
 from starforge.sources.files import read_files
+from starforge.sources.remote_files import ingest_category_files
 from starforge.sources.http import failed_calls, lookup_url, names_from_calls, resolve_with_retries
 from starforge.storage import new_work_dir
 
@@ -397,6 +398,64 @@ def dimension_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- CSV exports and remote files -------------------------------------------
+
+
+def _text_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sale_text_rows")
+
+
+EXPORTS = "bronze.sales_exports"
+EXPORTS_QUARANTINE = "bronze.sales_exports_quarantine"
+
+
+def parse_sale_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and type the export lines; valid rows land, rejects are quarantined."""
+    wh = _warehouse(spark)
+    rows = _text_rows(spark, folder)
+    wh.land(text_sales.quarantine_sale_text(rows), EXPORTS_QUARANTINE)
+    return wh.land(text_sales.parse_sale_text(rows), EXPORTS)
+
+
+def quarantine_sale_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines failing validation, with the first failing column and raw cell."""
+    wh = _warehouse(spark)
+    return wh.land(text_sales.quarantine_sale_text(_text_rows(spark, folder)), EXPORTS_QUARANTINE)
+
+
+def fact_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact from the database sales and the valid export lines, tagged by source.
+
+    Export rejects are quarantined first; both sources share one calendar
+    lookup (a single broadcast join over their union).
+    """
+    wh = _warehouse(spark)
+    rows = _text_rows(spark, folder)
+    wh.land(text_sales.quarantine_sale_text(rows), EXPORTS_QUARANTINE)
+    cols = ["sale_id", "employee_id", "category_id", "sale_date", "amount"]
+    both = (
+        _sales(spark, folder).select(*cols, F.lit("database").alias("source"))
+        .unionByName(text_sales.parse_sale_text(rows).select(*cols, F.lit("export").alias("source")))
+    )
+    calendar = date_dimension(spark)
+    n = day_count(fact_plan.DEFAULT_CALENDAR_START, fact_plan.DEFAULT_CALENDAR_END)
+    fact = lookup_key(
+        both, calendar, fact_value=as_date("sale_date"), dim_value="calendar_date", dim_key="date_id",
+        key_alias="date_id", keep=(*fact_plan.FACT_COLUMNS, "source"), dim_rows=n,
+    )
+    return wh.land(fact, "gold.fact_sales_all_sources")
+
+
+def remote_category_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the union of the latest downloaded category files as bronze.categories.
+
+    Fails, writing nothing, when any file's latest fetch failed, is ambiguous
+    or does not decode; decoded files are staged before the table is replaced.
+    """
+    wh = _warehouse(spark)
+    return wh.land(lambda: ingest_category_files(read_table(spark, folder, "category_downloads")), refresh.BRONZE_CATEGORIES)
+
+
 # Reference SQL (DuckDB, input tables as views) for the landing, promotion
 # and refresh jobs: what each written table must hold.
 LAND_CATEGORIES_SQL = "SELECT category_id, category_name FROM category_rows"
