@@ -35,11 +35,12 @@ FACT_COLUMNS = ("sale_id", "employee_id", "category_id", "date_id", "amount")
 DROP_REASONS = ("null_date", "before_calendar", "after_calendar")
 
 
-def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None = None) -> DataFrame:
+def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows for ``sales`` against ``calendar`` (calendar_date, date_id).
 
     Keeps repeated sales and repeated sale ids, NULL or unknown employee and
     category ids, and NULL amounts; only the date decides whether a row stays.
+    ``carry`` names extra input columns to keep after the fact's five.
     """
     return lookup_key(
         sales,
@@ -48,7 +49,7 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None
         dim_value="calendar_date",
         dim_key="date_id",
         key_alias="date_id",
-        keep=FACT_COLUMNS,
+        keep=(*FACT_COLUMNS, *carry),
         dim_rows=calendar_rows,
     )
 

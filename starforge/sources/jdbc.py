@@ -64,7 +64,13 @@ def read_jdbc(
     return reader.load()
 
 
+def quoted(identifier: str) -> str:
+    """An ANSI-quoted identifier; Spark creates JDBC columns with quoted names."""
+    return '"' + identifier.replace('"', '""') + '"'
+
+
 def column_range(spark: SparkSession, conn: JdbcConnection, table: str, column: str) -> tuple[int | None, int | None]:
     """Smallest and largest value of ``column``, computed by the database."""
-    row = read_jdbc(spark, conn, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds").first()
+    c = quoted(column)
+    row = read_jdbc(spark, conn, f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {table}) bounds").first()
     return row[0], row[1]
