@@ -28,35 +28,40 @@ AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
-def stripped(cell: Column) -> Column:
-    """The cell without surrounding white space; NULL when nothing is left."""
-    s = F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")
-    return F.when(s != "", s)
+# White-space characters removed from both ends of a cell: ASCII tab, line
+# feed, vertical tab, form feed, carriage return, the four information
+# separators, space, and the Unicode spaces and line/paragraph separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
-def parse_id(cell: Column) -> Column:
-    s = stripped(cell)
-    return F.when(s.rlike(ID_PATTERN), s.try_cast("bigint"))
+def stripped(cell: Column) -> Column:
+    """The cell without surrounding white space; NULL when nothing is left.
 
+    Most cells have nothing to strip: the full trim runs only when the first
+    or the last character is white space.
+    """
+    ends = F.substring(cell, 1, 1).isin(*WHITE_SPACE) | F.substring(cell, -1, 1).isin(*WHITE_SPACE)
+    s = F.when(ends, F.trim(cell, F.lit(WHITE_SPACE))).otherwise(cell)
+    return F.when(s != "", s)
 
-def parse_date(cell: Column) -> Column:
-    s = stripped(cell)
-    y = F.regexp_extract(s, DATE_PATTERN, 1)
-    m = F.regexp_extract(s, DATE_PATTERN, 2)
-    d = F.regexp_extract(s, DATE_PATTERN, 3)
-    iso = F.concat(y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
-    return F.when(s.rlike(DATE_PATTERN) & (y != "0000"), F.try_to_date(iso, "yyyy-MM-dd"))
 
+# The parsers below take an already stripped cell (see ``stripped``).
 
-def parse_amount(cell: Column) -> Column:
-    s = stripped(cell)
-    return F.when(s.rlike(AMOUNT_PATTERN), s.try_cast(AMOUNT_TYPE))
+
+def parse_id(s: Column) -> Column:
+    return F.when(s.rlike(ID_PATTERN), s.try_cast("bigint"))
 
 
-def present(cell: Column) -> Column:
-    return stripped(cell).isNotNull()
+def parse_date(s: Column) -> Column:
+    # Once the shape is checked, Spark's own text-to-date cast reads it: it
+    # takes one- or two-digit months and days, ignores a trailing time, and
+    # yields NULL for a day that does not exist.
+    return F.when(s.rlike(DATE_PATTERN) & (F.substring(s, 1, 4) != "0000"), s.try_cast("date"))
 
 
-def valid(cell: Column, parsed: Column) -> Column:
-    """True when the cell is missing or parses; false when present but invalid."""
-    return ~present(cell) | parsed.isNotNull()
+def parse_amount(s: Column) -> Column:
+    return F.when(s.rlike(AMOUNT_PATTERN), s.try_cast(AMOUNT_TYPE))

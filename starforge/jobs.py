@@ -411,31 +411,29 @@ EXPORTS_QUARANTINE = "bronze.sales_exports_quarantine"
 
 def parse_sale_text(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and type the export lines; valid rows land, rejects are quarantined."""
-    wh = _warehouse(spark)
-    rows = _text_rows(spark, folder)
-    wh.land(text_sales.quarantine_sale_text(rows), EXPORTS_QUARANTINE)
-    return wh.land(text_sales.parse_sale_text(rows), EXPORTS)
+    valid, _ = text_sales.land_sale_text(_warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
+    return valid
 
 
 def quarantine_sale_text(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines failing validation, with the first failing column and raw cell."""
-    wh = _warehouse(spark)
-    return wh.land(text_sales.quarantine_sale_text(_text_rows(spark, folder)), EXPORTS_QUARANTINE)
+    _, rejected = text_sales.land_sale_text(_warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
+    return rejected
 
 
 def fact_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One fact from the database sales and the valid export lines, tagged by source.
 
-    Export rejects are quarantined first; both sources share one calendar
-    lookup (a single broadcast join over their union).
+    The export lines are judged and landed first (rejects to quarantine);
+    the fact then reads the landed valid rows, and both sources share one
+    calendar lookup (a single broadcast join over their union).
     """
     wh = _warehouse(spark)
-    rows = _text_rows(spark, folder)
-    wh.land(text_sales.quarantine_sale_text(rows), EXPORTS_QUARANTINE)
+    exports, _ = text_sales.land_sale_text(wh, _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
     cols = ["sale_id", "employee_id", "category_id", "sale_date", "amount"]
     both = (
         _sales(spark, folder).select(*cols, F.lit("database").alias("source"))
-        .unionByName(text_sales.parse_sale_text(rows).select(*cols, F.lit("export").alias("source")))
+        .unionByName(exports.select(*cols, F.lit("export").alias("source")))
     )
     calendar = date_dimension(spark)
     n = day_count(fact_plan.DEFAULT_CALENDAR_START, fact_plan.DEFAULT_CALENDAR_END)

@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core when input is too narrow.
+
+    A scan yields one task per file split, and a file written as a single
+    large row group cannot be split: then one core would do all the parsing
+    or decoding. Below ``min_partitions`` (default: the cluster's default
+    parallelism) the rows are dealt round-robin; an input that is already
+    wide, as any large table is, is returned unchanged with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

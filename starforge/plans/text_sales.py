@@ -10,10 +10,13 @@ All of it is map-only built-in expressions, with no shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import parse_amount, parse_date, parse_id, present, valid
+from starforge.functions.parsing import parse_amount, parse_date, parse_id, stripped
+from starforge.operators.partitioning import spread_for_cpu
+from starforge.plans.warehouse import Warehouse
 from starforge.sources.files import read_files
 
 # The five cells of a sales export line, in file order.
@@ -40,30 +43,59 @@ def read_sale_exports(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def _judged(rows: DataFrame) -> DataFrame:
-    parsed = {c: _PARSERS[c](F.col(c)) for c in CELL_COLUMNS}
-    checks = [(c, valid(F.col(c), parsed[c])) for c in CELL_COLUMNS]
-    # sale_id is required: a missing one fails like an invalid one.
-    checks[0] = ("sale_id", present(F.col("sale_id")) & parsed["sale_id"].isNotNull())
+def judge_sale_text(rows: DataFrame) -> DataFrame:
+    """Input columns plus __<cell> (parsed) and __reason (first failing cell).
+
+    Three projections, each computing its expressions once per row: strip
+    every cell, parse the stripped cells, then name the first failure.
+    """
+    step1 = spread_for_cpu(rows).select("*", *[stripped(F.col(c)).alias(f"__s_{c}") for c in CELL_COLUMNS])
+    step2 = step1.select("*", *[_PARSERS[c](F.col(f"__s_{c}")).alias(f"__{c}") for c in CELL_COLUMNS])
     reason = F.lit(None).cast("string")
-    for c, ok in reversed(checks):
-        reason = F.when(~ok, F.lit(c)).otherwise(reason)
-    return rows.select("*", *[parsed[c].alias(f"__{c}") for c in CELL_COLUMNS], reason.alias("__reason"))
+    for c in reversed(CELL_COLUMNS):
+        present = F.col(f"__s_{c}").isNotNull()
+        parsed = F.col(f"__{c}").isNotNull()
+        # sale_id is required: a missing one fails like an invalid one.
+        failed = ~parsed if c == "sale_id" else present & ~parsed
+        reason = F.when(failed, F.lit(c)).otherwise(reason)
+    return step2.select("*", reason.alias("__reason")).drop(*[f"__s_{c}" for c in CELL_COLUMNS])
+
+
+def valid_rows(judged: DataFrame) -> DataFrame:
+    """Valid lines of a judged frame as typed sales."""
+    return judged.where(F.col("__reason").isNull()).select("row_no", *[F.col(f"__{c}").alias(c) for c in CELL_COLUMNS])
+
+
+def rejected_rows(judged: DataFrame) -> DataFrame:
+    """Invalid lines of a judged frame: origin, first failing column, raw cell."""
+    raw = F.lit(None).cast("string")
+    for c in CELL_COLUMNS:
+        raw = F.when(F.col("__reason") == c, F.col(c)).otherwise(raw)
+    return judged.where(F.col("__reason").isNotNull()).select(
+        "row_no", "source_file", "line_no", F.col("__reason").alias("reason"), raw.alias("raw")
+    )
 
 
 def parse_sale_text(rows: DataFrame) -> DataFrame:
     """Valid lines as typed sales: row_no and the five parsed values."""
-    return (
-        _judged(rows)
-        .where(F.col("__reason").isNull())
-        .select("row_no", *[F.col(f"__{c}").alias(c) for c in CELL_COLUMNS])
-    )
+    return valid_rows(judge_sale_text(rows))
 
 
 def quarantine_sale_text(rows: DataFrame) -> DataFrame:
     """Invalid lines: where they came from, the first failing column, its raw cell."""
-    judged = _judged(rows).where(F.col("__reason").isNotNull())
-    raw = F.lit(None).cast("string")
-    for c in CELL_COLUMNS:
-        raw = F.when(F.col("__reason") == c, F.col(c)).otherwise(raw)
-    return judged.select("row_no", "source_file", "line_no", F.col("__reason").alias("reason"), raw.alias("raw"))
+    return rejected_rows(judge_sale_text(rows))
+
+
+def land_sale_text(wh: Warehouse, rows: DataFrame, valid_table: str, quarantine_table: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every line once and land valid rows and rejects side by side.
+
+    The judged lines are kept (memory, spilling to disk) for the two writes,
+    so each line is parsed once; lost blocks are recomputed from the input.
+    """
+    judged = judge_sale_text(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.land(rejected_rows(judged), quarantine_table)
+        wh.land(valid_rows(judged), valid_table)
+    finally:
+        judged.unpersist()
+    return wh.read(valid_table), wh.read(quarantine_table)
