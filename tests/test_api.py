@@ -180,3 +180,22 @@ def test_fetch_keys_with_injected_transport(spark):
     resolved = {r["employee_id"]: tuple(r) for r in resolve_with_retries(calls).collect()}
     assert resolved[7] == (7, None, 4, "timed out")
     assert resolved[3] == (3, None, 1, "Error 404")
+
+
+def test_land_api_names_over_a_key_range(spark, scratch):
+    # A made-up transport: the name is derived from the key; key 3 is missing.
+    from starforge.plans.landing import key_range, land_api_names
+    from starforge.plans.warehouse import Warehouse
+
+    def transport(url, timeout):
+        key = int(url.rsplit("=", 1)[1])
+        return (404, None, None) if key == 3 else (200, "text/plain; charset=utf-8", f"Employee {key}".encode())
+
+    wh = Warehouse.on_folder(spark, scratch)
+    names = land_api_names(
+        wh, key_range(spark, 1, 10), "employee_id", "http://names.invalid/api", "bronze.employee_calls",
+        "bronze.employees", transport, backoff=0,
+    )
+    got = sorted(tuple(r) for r in names.collect())
+    assert got == [(k, "Error 404" if k == 3 else f"Employee {k}") for k in range(1, 10)]
+    assert wh.read("bronze.employee_calls").count() == 9
