@@ -27,7 +27,7 @@ from starforge.operators.keys import bounded_broadcast
 from starforge.sinks.files import write_files
 from starforge.sources.files import read_files
 from starforge.sources.remote_files import ingest_category_files
-from starforge.sources.http import failed_calls, lookup_url, names_from_calls, resolve_with_retries
+from starforge.sources.http import failed_calls, lookup_url, names_from_calls, resolve_with_retries, unresolved_keys
 from starforge.storage import new_work_dir
 
 RECORDED_CALENDAR_START = "2016-10-01"
@@ -136,6 +136,11 @@ def weekend_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekend_share_by_year(_sales(spark, folder))
 
 
+def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals with the change from the previous month."""
+    return reports.monthly_sales_growth(_sales(spark, folder))
+
+
 
 # --- data quality -----------------------------------------------------------
 
@@ -332,6 +337,11 @@ def lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
     return failed_calls(_calls(spark, folder))
 
 
+def employee_refetch_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee keys none of whose calls succeeded, with their last failure."""
+    return unresolved_keys(_calls(spark, folder))
+
+
 def employee_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee key in the sales: resolved name, whether called, sale rows."""
     per_key = (

@@ -225,3 +225,42 @@ SELECT call_id, employee_id, attempt, status, error,
        CASE WHEN status IS NOT NULL THEN 'Error ' || CAST(status AS VARCHAR) ELSE error END AS label
 FROM employee_api_calls WHERE status IS NULL OR status <> 200
 """
+
+
+def unresolved_keys(calls: DataFrame, key: str = "employee_id") -> DataFrame:
+    """Keys none of whose calls succeeded: the input of a retry run.
+
+    One row per key with its number of calls and the status, error and time
+    of its last call (calls ordered by called_at, then call_id), and that
+    call's failure label.
+    """
+    order = F.struct(F.col("called_at"), F.col("call_id"))
+    last = F.max_by(F.struct("status", "error", "called_at"), order)
+    per_key = calls.groupBy(key).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.max(_success(F.col("status")).cast("int")).alias("__any_ok"),
+        last.alias("__last"),
+    )
+    return per_key.where(F.col("__any_ok") == 0).select(
+        F.col(key).cast("bigint").alias(key),
+        "calls",
+        F.col("__last.status").alias("last_status"),
+        F.col("__last.error").alias("last_error"),
+        F.col("__last.called_at").alias("last_called_at"),
+        failure_label(F.col("__last.status"), F.col("__last.error")).alias("failure"),
+    )
+
+
+# Reference SQL: keys never resolved, with their last call.
+EMPLOYEE_REFETCH_KEYS_SQL = """
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY employee_id) AS calls,
+         max(CASE WHEN status = 200 THEN 1 ELSE 0 END) OVER (PARTITION BY employee_id) AS any_ok,
+         row_number() OVER (PARTITION BY employee_id ORDER BY called_at DESC, call_id DESC) AS rn
+  FROM employee_api_calls
+)
+SELECT employee_id, CAST(calls AS BIGINT) AS calls, status AS last_status, error AS last_error,
+       called_at AS last_called_at,
+       CASE WHEN status IS NOT NULL THEN 'Error ' || CAST(status AS VARCHAR) ELSE error END AS failure
+FROM ranked WHERE rn = 1 AND any_ok = 0
+"""

@@ -67,10 +67,14 @@ def test_land_jdbc_table_and_jdbc_store(spark, scratch):
 
 def test_parallel_overwrite_keeps_table_definition(spark, scratch):
     conn = _derby(scratch)
-    write_jdbc(spark.createDataFrame([(9, "old")], "id bigint, v string"), conn, "gold.w", "overwrite")
+    # The table was defined with an INTEGER id; a truncating overwrite keeps that.
+    old = spark.createDataFrame([(9, "old")], "id bigint, v string")
+    write_jdbc(old, conn, "gold.w", "overwrite", createTableColumnTypes="id INTEGER")
     new = spark.range(100).select(F.col("id"), F.col("id").cast("string").alias("v"))
     write_jdbc(new, conn, "gold.w", "overwrite", connections=4, truncate=True)
-    assert _rows(read_jdbc(spark, conn, "gold.w")) == _rows(new)
+    back = read_jdbc(spark, conn, "gold.w")
+    assert dict(back.dtypes)["id"] == "int"
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in new.collect())
 
 
 def test_fact_stream_restarts_without_repeats(spark, scratch):
