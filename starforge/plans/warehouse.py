@@ -94,7 +94,13 @@ class FolderStore:
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
         """Stage ``df`` fully, then swap it in for ``table``."""
         staged = f"{self.root}/_staging/{_norm(table)}-{uuid.uuid4().hex[:12]}"
-        write_files(df, staged, self.format, "error", partition_by)
+        try:
+            write_files(df, staged, self.format, "error", partition_by)
+        except BaseException:
+            # The staging folder was made by this call; the table is untouched.
+            if self._paths.exists(staged):
+                self._paths.delete(staged)
+            raise
         target = self.location(table)
         if self._paths.exists(target):
             self._paths.delete(target)

@@ -25,21 +25,26 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a new temporary folder only in local mode, and records it
-    in the session so later calls and ``DataFrame.checkpoint`` agree.
+    When the setting is absent, a checkpoint folder already registered on the
+    SparkContext is used; failing that, local mode registers a new temporary
+    folder, and a cluster raises.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at storage that all "
-                "executors share (for example an object-store or HDFS folder)"
-            )
-        root = tempfile.mkdtemp(prefix="starforge-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at storage that all "
+            "executors share (for example an object-store or HDFS folder)"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
