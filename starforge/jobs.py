@@ -109,8 +109,7 @@ def fact_dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Input, kept and dropped counts of the standard fact; fails if they differ."""
-    sales = _sales(spark, folder)
-    return fact_plan.reconcile(spark, sales, fact_plan.sales_fact_between(sales), fact_plan.dropped_sales(sales))
+    return fact_plan.reconcile(_sales(spark, folder))
 
 
 # --- reports ----------------------------------------------------------------

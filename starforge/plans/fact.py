@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -27,7 +27,7 @@ from starforge.operators.calendar import (
     day_count,
     to_date_value,
 )
-from starforge.operators.keys import lookup_key
+from starforge.operators.keys import bounded_broadcast, lookup_key
 
 FACT_COLUMNS = ("sale_id", "employee_id", "category_id", "date_id", "amount")
 
@@ -88,28 +88,36 @@ class ReconciliationError(RuntimeError):
     """Raised when kept plus dropped sales do not add up to the input."""
 
 
-def reconcile(spark: SparkSession, sales: DataFrame, fact: DataFrame, dropped: DataFrame) -> DataFrame:
+def reconcile(sales: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> DataFrame:
     """Count input, fact and dropped rows (per reason) and enforce their law.
 
-    The three inputs are counted in one job: each side is reduced to a measure
-    label and all labels are counted together with a partial aggregation, so
-    only a handful of rows per task reach the final count.
+    One scan: every sale row is looked up in the calendar (a broadcast left
+    join, as the fact does) and given its drop reason (as the dropped list
+    does); one global aggregate, combined on each task, counts both. The law
+    input = fact + dropped holds only if every row is either found in the
+    calendar or has a reason, never both and never neither.
     """
-    labels = (
-        sales.select(F.lit("input_rows").alias("measure"))
-        .unionByName(fact.select(F.lit("fact_rows").alias("measure")))
-        .unionByName(dropped.select(F.concat(F.lit("dropped_"), F.col("reason")).alias("measure")))
+    spark = sales.sparkSession
+    n = day_count(start, end)
+    found = date_dimension(spark, start, end).select(
+        F.col("calendar_date").alias("__day"), F.lit(True).alias("__in_calendar")
     )
-    counted = {r["measure"]: r["value"] for r in labels.groupBy("measure").agg(F.count(F.lit(1)).alias("value")).collect()}
-    measures = ["input_rows", "fact_rows"] + [f"dropped_{r}" for r in DROP_REASONS]
-    values = {m: int(counted.get(m, 0)) for m in measures}
+    labelled = sales.select(
+        as_date("sale_date").alias("__day"), drop_reason("sale_date", start, end).alias("__reason")
+    ).join(bounded_broadcast(found, known_rows=n), on="__day", how="left")
+    counts = labelled.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(F.coalesce(F.col("__in_calendar"), F.lit(False))).alias("fact_rows"),
+        *[F.count_if(F.col("__reason") == r).alias(f"dropped_{r}") for r in DROP_REASONS],
+    ).first()
+    values = {k: int(v) for k, v in counts.asDict().items()}
     kept_and_dropped = values["fact_rows"] + sum(values[f"dropped_{r}"] for r in DROP_REASONS)
     if values["input_rows"] != kept_and_dropped:
         raise ReconciliationError(
             f"fact does not reconcile: {values['input_rows']} input rows but "
             f"{kept_and_dropped} kept or dropped ({values})"
         )
-    return spark.createDataFrame([(m, values[m]) for m in measures], "measure string, value bigint")
+    return spark.createDataFrame(list(values.items()), "measure string, value bigint")
 
 
 # Reference SQL (DuckDB, input tables as views): the fact against 2017-2020.

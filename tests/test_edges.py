@@ -72,7 +72,7 @@ def test_fact_fixture(spark):
     )
     reasons = {r.sale_id: r.reason for r in dropped_sales(sales).collect()}
     assert reasons == {6: "before_calendar", 7: "after_calendar", 8: "null_date"}
-    counts = dict(map(tuple, reconcile(spark, sales, sales_fact_between(sales), dropped_sales(sales)).collect()))
+    counts = dict(map(tuple, reconcile(sales).collect()))
     assert counts == {"input_rows": 9, "fact_rows": 6, "dropped_null_date": 1, "dropped_before_calendar": 1, "dropped_after_calendar": 1}
 
 
