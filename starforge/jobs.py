@@ -433,7 +433,7 @@ def quarantine_sale_text(spark: SparkSession, folder: str) -> DataFrame:
 def fact_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One fact from the database sales and the valid export lines, tagged by source.
 
-    The export lines are judged and landed first (rejects to quarantine);
+    The export lines are checked and landed first (rejects to quarantine);
     the fact then reads the landed valid rows, and both sources share one
     calendar lookup (a single broadcast join over their union).
     """

@@ -1,6 +1,6 @@
 """Sales exported by a second system as CSV: validate, type and quarantine.
 
-Every line is judged cell by cell with strict rules (see
+Every line is checked cell by cell with strict rules (see
 ``functions.parsing``): a line is valid when its sale_id is present and
 valid and every other present cell is valid. Valid lines become typed sales
 rows; the others go to a quarantine table naming the first failing column
@@ -43,7 +43,7 @@ def read_sale_exports(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def judge_sale_text(rows: DataFrame) -> DataFrame:
+def check_sale_text(rows: DataFrame) -> DataFrame:
     """Input columns plus __<cell> (parsed) and __reason (first failing cell).
 
     Three projections, each computing its expressions once per row: strip
@@ -61,41 +61,41 @@ def judge_sale_text(rows: DataFrame) -> DataFrame:
     return step2.select("*", reason.alias("__reason")).drop(*[f"__s_{c}" for c in CELL_COLUMNS])
 
 
-def valid_rows(judged: DataFrame) -> DataFrame:
-    """Valid lines of a judged frame as typed sales."""
-    return judged.where(F.col("__reason").isNull()).select("row_no", *[F.col(f"__{c}").alias(c) for c in CELL_COLUMNS])
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """Valid lines of a checked frame as typed sales."""
+    return checked.where(F.col("__reason").isNull()).select("row_no", *[F.col(f"__{c}").alias(c) for c in CELL_COLUMNS])
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    """Invalid lines of a judged frame: origin, first failing column, raw cell."""
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """Invalid lines of a checked frame: origin, first failing column, raw cell."""
     raw = F.lit(None).cast("string")
     for c in CELL_COLUMNS:
         raw = F.when(F.col("__reason") == c, F.col(c)).otherwise(raw)
-    return judged.where(F.col("__reason").isNotNull()).select(
+    return checked.where(F.col("__reason").isNotNull()).select(
         "row_no", "source_file", "line_no", F.col("__reason").alias("reason"), raw.alias("raw")
     )
 
 
 def parse_sale_text(rows: DataFrame) -> DataFrame:
     """Valid lines as typed sales: row_no and the five parsed values."""
-    return valid_rows(judge_sale_text(rows))
+    return valid_rows(check_sale_text(rows))
 
 
 def quarantine_sale_text(rows: DataFrame) -> DataFrame:
     """Invalid lines: where they came from, the first failing column, its raw cell."""
-    return rejected_rows(judge_sale_text(rows))
+    return rejected_rows(check_sale_text(rows))
 
 
 def land_sale_text(wh: Warehouse, rows: DataFrame, valid_table: str, quarantine_table: str) -> tuple[DataFrame, DataFrame]:
-    """Judge every line once and land valid rows and rejects side by side.
+    """Check every line once and land valid rows and rejects side by side.
 
-    The judged lines are kept (memory, spilling to disk) for the two writes,
+    The checked lines are kept (memory, spilling to disk) for the two writes,
     so each line is parsed once; lost blocks are recomputed from the input.
     """
-    judged = judge_sale_text(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = check_sale_text(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.land(rejected_rows(judged), quarantine_table)
-        wh.land(valid_rows(judged), valid_table)
+        wh.land(rejected_rows(checked), quarantine_table)
+        wh.land(valid_rows(checked), valid_table)
     finally:
-        judged.unpersist()
+        checked.unpersist()
     return wh.read(valid_table), wh.read(quarantine_table)

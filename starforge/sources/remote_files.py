@@ -89,11 +89,11 @@ def latest_downloads(log: DataFrame, url: str = "url", time_col: str = "fetched_
     deciding = distinct.join(
         latest, (F.col(url) == F.col("__url")) & (F.col(time_col) == F.col("__latest"))
     ).select(url, time_col, "status", "payload")
-    verdict = deciding.groupBy(url).agg(
+    outcome = deciding.groupBy(url).agg(
         F.count(F.lit(1)).alias("__fetches"),
         F.max(F.coalesce(F.col("status") != 200, F.lit(True)).cast("int")).alias("__failed"),
     )
-    bad = verdict.where((F.col("__fetches") > 1) | (F.col("__failed") == 1)).limit(50).collect()
+    bad = outcome.where((F.col("__fetches") > 1) | (F.col("__failed") == 1)).limit(50).collect()
     if bad:
         detail = ", ".join(
             f"{r[url]} ({'ambiguous latest fetch' if r['__fetches'] > 1 else 'latest fetch failed'})" for r in bad

@@ -60,7 +60,7 @@ def _amount(s):
 PARSE = {"sale_id": _id, "employee_id": _id, "category_id": _id, "sale_date": _date, "amount": _amount}
 
 
-def _judge(row):
+def _check_line(row):
     """(parsed values or None, first failing column)."""
     values = {}
     for c in COLS:
@@ -87,7 +87,7 @@ def test_parse_and_quarantine_partition_the_lines(spark, scale):
     rows = _text_rows(scale)
     valid, rejected = Counter(), Counter()
     for r in rows:
-        values, reason = _judge(r)
+        values, reason = _check_line(r)
         if values is None:
             rejected[(r["row_no"], r["source_file"], r["line_no"], reason, r[reason])] += 1
         else:
@@ -149,7 +149,7 @@ def test_fact_all_sources(spark, scale):
     fact = Counter(tuple(r) + ("database",) for r in jobs.fact_sales(spark, _folder(scale)).collect())
     start = dt.date(2017, 1, 1)
     for r in _text_rows(scale):
-        values, _ = _judge(r)
+        values, _ = _check_line(r)
         if values and values["sale_date"] and start <= values["sale_date"] <= dt.date(2020, 12, 31):
             key = (values["sale_id"], values["employee_id"], values["category_id"], (values["sale_date"] - start).days + 1, values["amount"], "export")
             fact[key] += 1
