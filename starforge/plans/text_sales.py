@@ -37,10 +37,17 @@ _PARSERS = {
 def read_sale_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read export CSV files header-first with the all-text schema.
 
-    Adds ``source_file`` so a rejected line can be traced to its file.
+    Adds what the checks report about a line: ``source_file`` (the file it
+    came from) and a unique ``row_no``. CSV readers do not expose line
+    numbers, so ``line_no`` is NULL for lines read this way.
     """
-    df = read_files(spark, path, "csv", EXPORT_SCHEMA, empty_as_null=False, multiLine="true", escape='"')
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    df = read_files(spark, path, "csv", EXPORT_SCHEMA, multiLine="true", escape='"')
+    return df.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        *CELL_COLUMNS,
+    )
 
 
 def check_sale_text(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge import jobs
 from starforge.operators.keys import with_gap_free_key
+from starforge.operators.partitioning import spread_for_cpu
 from starforge.operators.schema import SchemaMismatchError, compare_schema, require_schema
 from tests.conftest import data_dir
 
@@ -121,3 +125,20 @@ def test_gap_free_key_with_a_hot_value(spark):
 def test_gap_free_key_of_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert with_gap_free_key(df, [F.col("k")], "key").count() == 0
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["a", "b", "é", "B"]))), max_size=60))
+def test_gap_free_key_equals_row_number(spark, rows):
+    df = spark.createDataFrame(rows, "k int, name string")
+    order = [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()]
+    got = sorted((r["key"], r["name"], r["k"]) for r in with_gap_free_key(df, order, "key", partitions=4).collect())
+    expected = df.select(F.row_number().over(Window.orderBy(*order)).alias("key"), "name", "k").collect()
+    assert got == sorted(tuple(r) for r in expected)
+
+
+def test_spread_for_cpu_only_widens_narrow_inputs(spark):
+    narrow = spark.range(100).coalesce(1)
+    assert spread_for_cpu(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(0, 100, 1, 8)
+    assert spread_for_cpu(wide, 4) is wide

@@ -206,3 +206,19 @@ def test_remote_ingest_failures(spark):
     wrong_type = _log(spark, [(1, "u1", t1, 200, None, _payload([1.5], ["x"], pa.float64()))])
     with pytest.raises(Exception, match="wrong type"):
         ingest_category_files(wrong_type).collect()
+
+
+def test_read_sale_exports_then_check(spark, scratch):
+    # Made-up export files: a header line, quoted cells, a bad amount.
+    path = os.path.join(scratch, "exports")
+    os.makedirs(path)
+    with open(os.path.join(path, "batch-1.csv"), "w", encoding="utf-8") as f:
+        f.write('sale_id,employee_id,category_id,sale_date,amount\n')
+        f.write('1,2,3,2019-06-15,"12.50"\n')
+        f.write('2,"",3,2019-6-5T10:00:00,abc\n')
+    rows = text_sales.read_sale_exports(spark, path)
+    valid = [tuple(r)[1:] for r in text_sales.parse_sale_text(rows).collect()]
+    assert valid == [(1, 2, 3, dt.date(2019, 6, 15), Decimal("12.50"))]
+    rejected = text_sales.quarantine_sale_text(rows).collect()
+    assert [(r.reason, r.raw) for r in rejected] == [("amount", "abc")]
+    assert rejected[0].source_file.endswith("batch-1.csv")
