@@ -25,6 +25,7 @@ maximal invalid subpart. Nothing is trimmed or parsed.
 from __future__ import annotations
 
 import codecs
+from concurrent.futures import ThreadPoolExecutor
 import datetime as dt
 import time
 import urllib.error
@@ -84,27 +85,31 @@ def fetch_keys(
     max_attempts: int = 3,
     backoff: float = 0.5,
     partitions: int | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Call ``<base_url>?id=<key>`` for every key row; one output row per attempt.
 
-    Repeated keys are called once per row. ``partitions`` caps the number of
-    concurrent tasks, and with it the load put on the remote service.
+    Repeated keys are called once per row. Keys are dealt over ``partitions``
+    tasks and each task keeps up to ``concurrency`` calls in flight, so the
+    remote service sees at most ``partitions * concurrency`` open requests.
     """
     send = transport or urllib_transport
     spark = keys.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     urls = keys.select(F.col(key).cast("bigint").alias("employee_id"), lookup_url(base_url, F.col(key)).alias("url"))
 
+    def one_key(item):
+        k, url = item
+        return [(k, *outcome) for outcome in _call_with_retries(url, send, timeout, max_attempts, backoff)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for k, url in zip(pdf["employee_id"], pdf["url"]):
-                for attempt, at, status, ctype, body, err in _call_with_retries(url, send, timeout, max_attempts, backoff):
-                    out.append((k, attempt, at, status, ctype, body, err))
-            frame = pd.DataFrame(out, columns=["employee_id", "attempt", "called_at", "status", "content_type", "body", "error"])
-            frame["status"] = frame["status"].astype("Int32")
-            frame["attempt"] = frame["attempt"].astype("int32")
-            yield frame
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                out = [row for rows in pool.map(one_key, zip(pdf["employee_id"], pdf["url"])) for row in rows]
+                frame = pd.DataFrame(out, columns=["employee_id", "attempt", "called_at", "status", "content_type", "body", "error"])
+                frame["status"] = frame["status"].astype("Int32")
+                frame["attempt"] = frame["attempt"].astype("int32")
+                yield frame
 
     return urls.repartition(n).mapInPandas(run, CALL_LOG_SCHEMA)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+from concurrent.futures import ThreadPoolExecutor
 import time
 from collections.abc import Iterator
 
@@ -39,40 +40,47 @@ def fetch_urls(
     max_attempts: int = 3,
     backoff: float = 1.0,
     partitions: int | None = None,
+    concurrency: int = 2,
 ) -> DataFrame:
-    """Download every URL row on the executors; one log row per attempt."""
+    """Download every URL row on the executors; one log row per attempt.
+
+    URLs are dealt over ``partitions`` tasks, each with up to ``concurrency``
+    downloads in flight.
+    """
     send = transport or urllib_transport
     n = partitions or urls.sparkSession.sparkContext.defaultParallelism
+    columns = ("url", "fetched_at", "status", "content_type", "payload", "error")
+    arrow_schema = pa.schema(
+        [
+            ("url", pa.string()),
+            ("fetched_at", pa.timestamp("us")),
+            ("status", pa.int32()),
+            ("content_type", pa.string()),
+            ("payload", pa.binary()),
+            ("error", pa.string()),
+        ]
+    )
+
+    def one_url(u):
+        rows = []
+        for attempt in range(1, max_attempts + 1):
+            try:
+                status, ctype, body = send(u, timeout)
+                rows.append((u, dt.datetime.now(), int(status), ctype, body, None))
+                if int(status) not in RETRY_STATUSES:
+                    break
+            except Exception as exc:  # the error text is the recorded outcome
+                rows.append((u, dt.datetime.now(), None, None, None, str(exc)))
+            if attempt < max_attempts and backoff > 0:
+                time.sleep(backoff * 2 ** (attempt - 1))
+        return rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {"url": [], "fetched_at": [], "status": [], "content_type": [], "payload": [], "error": []}
-            for u in batch.column(0).to_pylist():
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        status, ctype, body = send(u, timeout)
-                        row = (int(status), ctype, body, None)
-                    except Exception as exc:  # the error text is the recorded outcome
-                        status, row = None, (None, None, None, str(exc))
-                    for key, value in zip(("url", "fetched_at", "status", "content_type", "payload", "error"), (u, dt.datetime.now(), *row)):
-                        out[key].append(value)
-                    if status is not None and status not in RETRY_STATUSES:
-                        break
-                    if attempt < max_attempts and backoff > 0:
-                        time.sleep(backoff * 2 ** (attempt - 1))
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("url", pa.string()),
-                        ("fetched_at", pa.timestamp("us")),
-                        ("status", pa.int32()),
-                        ("content_type", pa.string()),
-                        ("payload", pa.binary()),
-                        ("error", pa.string()),
-                    ]
-                ),
-            )
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                rows = [r for rs in pool.map(one_url, batch.column(0).to_pylist()) for r in rs]
+                data = {c: [r[i] for r in rows] for i, c in enumerate(columns)}
+                yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     return urls.select(F.col(url).alias("url")).repartition(n).mapInArrow(run, DOWNLOAD_LOG_SCHEMA)
 

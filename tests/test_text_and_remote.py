@@ -222,3 +222,25 @@ def test_read_sale_exports_then_check(spark, scratch):
     rejected = text_sales.quarantine_sale_text(rows).collect()
     assert [(r.reason, r.raw) for r in rejected] == [("amount", "abc")]
     assert rejected[0].source_file.endswith("batch-1.csv")
+
+
+def test_fetch_urls_then_ingest(spark, scratch):
+    # A made-up transport serving two category files; the first answers 503 once.
+    from starforge.plans.landing import land_remote_category_files
+    from starforge.plans.warehouse import Warehouse
+
+    files = {"u1": _payload([1, 2], ["a", "b"]), "u2": _payload([None], ["c"])}
+
+    def transport(url, timeout):
+        if url == "u1" and not os.path.exists(os.path.join(scratch, "u1-seen")):
+            open(os.path.join(scratch, "u1-seen"), "w").close()
+            return 503, None, None
+        return 200, "application/octet-stream", files[url]
+
+    wh = Warehouse.on_folder(spark, os.path.join(scratch, "wh"))
+    urls = spark.createDataFrame([("u1",), ("u2",)], "url string")
+    landed = land_remote_category_files(wh, urls, "bronze.category_downloads", "bronze.categories", transport, backoff=0)
+    rows = sorted((tuple(r) for r in landed.collect()), key=repr)
+    assert rows == sorted([(1, "a"), (2, "b"), (None, "c")], key=repr)
+    log = sorted((r.url, r.status) for r in wh.read("bronze.category_downloads").collect())
+    assert log == [("u1", 200), ("u1", 503), ("u2", 200)]
