@@ -33,14 +33,7 @@ from starforge.storage import new_work_dir
 RECORDED_CALENDAR_START = "2016-10-01"
 RECORDED_CALENDAR_END = "2022-12-31"
 
-# Columns and types the sales fact build expects of the landed sales.
-EXPECTED_SALES_SCHEMA = (
-    ("sale_id", "BIGINT"),
-    ("employee_id", "BIGINT"),
-    ("category_id", "BIGINT"),
-    ("sale_date", "DATE"),
-    ("amount", "DECIMAL(18,2)"),
-)
+EXPECTED_SALES_SCHEMA = fact_plan.EXPECTED_SALES_SCHEMA
 
 # Address of the employee name API; one GET per key as <base>?id=<key>.
 EMPLOYEE_API_BASE = "https://api.example.invalid/employees"

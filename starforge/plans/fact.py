@@ -31,6 +31,15 @@ from starforge.operators.keys import bounded_broadcast, lookup_key
 
 FACT_COLUMNS = ("sale_id", "employee_id", "category_id", "date_id", "amount")
 
+# Columns and types the fact build expects of the landed sales.
+EXPECTED_SALES_SCHEMA = (
+    ("sale_id", "BIGINT"),
+    ("employee_id", "BIGINT"),
+    ("category_id", "BIGINT"),
+    ("sale_date", "DATE"),
+    ("amount", "DECIMAL(18,2)"),
+)
+
 # Reasons a sale is left out of the fact, in the order they are tested.
 DROP_REASONS = ("null_date", "before_calendar", "after_calendar")
 

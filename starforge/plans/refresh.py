@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension, day_count
-from starforge.plans.fact import sales_fact
+from starforge.operators.schema import require_schema
+from starforge.plans.fact import EXPECTED_SALES_SCHEMA, sales_fact
 from starforge.plans.warehouse import Warehouse
 
 BRONZE_CATEGORIES = "bronze.categories"
@@ -82,9 +83,14 @@ def refresh_dimensions(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_
 
 
 def build_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END, on_table: StepHook | None = None) -> str:
-    """Rebuild the fact from the landed sales and the calendar just written."""
+    """Rebuild the fact from the landed sales and the calendar just written.
+
+    The landed sales' columns and types are checked first; a mismatch stops
+    the build before the fact is touched.
+    """
+    sales = require_schema(wh.read(BRONZE_SALES), EXPECTED_SALES_SCHEMA)
     calendar = wh.read(DIM_DATE).select("calendar_date", "date_id")
-    wh.land(sales_fact(wh.read(BRONZE_SALES), calendar, day_count(start, end)), FACT_SALES)
+    wh.land(sales_fact(sales, calendar, day_count(start, end)), FACT_SALES)
     _done(on_table, FACT_SALES)
     return FACT_SALES
 

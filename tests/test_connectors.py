@@ -102,3 +102,35 @@ def test_daily_totals_stream_counts_late_rows_once(spark, scratch):
     start_daily_totals_stream(read_sales_stream(spark, source, SALES_SCHEMA), store, "gold.totals", ckpt).awaitTermination()
     start_daily_totals_stream(read_sales_stream(spark, source, SALES_SCHEMA), store, "gold.totals", ckpt).awaitTermination()
     assert _rows(store.read("gold.totals")) == [(dt.date(2020, 1, 1), 2, Decimal("3.00"))]
+
+
+def test_bronze_refresh_with_a_sliced_database_source(spark, scratch):
+    from starforge.plans import refresh
+    from starforge.plans.landing import sliced_jdbc_source
+
+    conn = _derby(scratch)
+    sales = _sales(spark)
+    write_jdbc(sales, conn, "src.sales", "overwrite")
+    categories = spark.createDataFrame([(1, "Books"), (None, "Unfiled")], "category_id bigint, category_name string")
+    employees = spark.createDataFrame([(1, "Ana"), (2, "Error 404")], "employee_id bigint, employee_name string")
+    wh = Warehouse.on_folder(spark, f"{scratch}/wh")
+    sources = refresh.Sources(
+        categories=lambda: categories,
+        sales=lambda: sliced_jdbc_source(spark, conn, "src.sales", "sale_id", 4),
+        employees=lambda: employees,
+    )
+    assert refresh.refresh_star(wh, sources) == list(refresh.STAR_TABLES)
+    assert _rows(wh.read("bronze.sales")) == _rows(sales)
+    assert wh.read("gold.fact_sales").count() == 3
+
+
+def test_fact_build_stops_on_a_schema_mismatch(spark, scratch):
+    from starforge.operators.schema import SchemaMismatchError
+    from starforge.plans import refresh
+
+    wh = Warehouse.on_folder(spark, f"{scratch}/wh")
+    wh.land(_sales(spark).withColumn("amount", F.col("amount").cast("double")), "bronze.sales")
+    wh.land(spark.range(1), "gold.dim_date")
+    with pytest.raises(SchemaMismatchError, match="amount"):
+        refresh.build_fact(wh)
+    assert not wh.exists("gold.fact_sales")
