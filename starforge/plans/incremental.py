@@ -7,7 +7,8 @@ and only then commits: it appends one row per date, with the folder's name,
 to a small commit log. Readers read exactly the committed folders.
 Consequences:
 
-* a rerun of a committed date is skipped, so nothing is applied twice;
+* dates up to the last committed one are never taken again, so nothing is
+  applied twice, and a run reads only rows recorded after that date;
 * a job that stopped half-way left a folder no commit names; it is never
   read, and a restart that forms the same batch overwrites it;
 * restarting needs no cleanup: it resumes after the last committed date.
@@ -63,10 +64,18 @@ class IncrementalLoad:
         return max(done) if done else None
 
     def pending_dates(self, source: DataFrame) -> list[dt.date]:
-        """Recorded dates not yet committed, oldest first (one row per date)."""
-        dates = source.select(F.to_date(self.recorded_at).alias("d")).distinct().collect()
-        done = self.committed()
-        return sorted(r[0] for r in dates if r[0] is not None and r[0] not in done)
+        """Recorded dates after the last committed one, oldest first.
+
+        Batches commit in date order, so everything up to the last committed
+        date is loaded. The watermark becomes a range predicate on the
+        recording timestamp, which reaches the scan: a daily run reads only
+        the row groups recorded since the previous run, not the whole table.
+        """
+        last = self.last_committed()
+        ts = F.col(self.recorded_at)
+        newer = source if last is None else source.where(ts >= F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        dates = newer.select(F.to_date(ts).alias("d")).distinct().collect()
+        return sorted(r[0] for r in dates if r[0] is not None)
 
     def _batch_rows(self, source: DataFrame, dates: list[dt.date]) -> DataFrame:
         # The range predicate reaches the scan and skips row groups outside the
