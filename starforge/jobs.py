@@ -22,6 +22,7 @@ from starforge.operators.keys import with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
 from starforge.plans import refresh, reports, text_sales
+from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.operators.keys import bounded_broadcast
 from starforge.sinks.files import write_files
@@ -163,13 +164,19 @@ def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("sale_id", "sale_date", "recorded_at", "days_late")
 
 
+LATEST_ORDER = ("recorded_at", "sale_date", "amount", "employee_id", "category_id")
+LATEST_COLUMNS = ("employee_id", "category_id", "sale_date", "amount", "recorded_at")
+
+
 def latest_sale_version(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sale number with the values of its latest recording."""
-    return quality.latest_versions(
-        _sales(spark, folder),
-        key="sale_id",
-        order=("recorded_at", "sale_date", "amount", "employee_id", "category_id"),
-        carry=("employee_id", "category_id", "sale_date", "amount", "recorded_at"),
+    """Upsert the sales into gold.sales_latest, keyed by sale number.
+
+    Later recordings replace earlier ones (ties broken by date, amount,
+    employee, category); rows with a NULL sale number go to quarantine.
+    """
+    return upsert_latest(
+        _warehouse(spark), "gold.sales_latest", _sales(spark, folder), "sale_rows",
+        key="sale_id", order=LATEST_ORDER, carry=LATEST_COLUMNS,
     )
 
 

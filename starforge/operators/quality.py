@@ -66,17 +66,27 @@ def late_rows(df: DataFrame, event_date: str, recorded_at: str, max_days: int) -
     )
 
 
-def latest_versions(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], versions: str = "versions") -> DataFrame:
+def latest_versions(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    versions: str = "versions",
+    weight: str | None = None,
+) -> DataFrame:
     """Upsert semantics as one aggregation: the greatest row per key wins.
 
     Rows are compared on ``order`` (NULL lowest in every field); ``carry`` are
     the columns returned from the winning row. ``max`` over a struct is a
     partial aggregate, so the winner is found without sorting any group.
-    Rows with a NULL key are not merged and are left out.
+    ``versions`` counts the rows per key, or sums ``weight`` when given (a
+    stored row standing for several earlier ones). Rows with a NULL key are
+    not merged and are left out.
     """
     fields = list(order) + [c for c in carry if c not in order]
     winner = F.max(F.struct(*[F.col(c) for c in fields])).alias("__w")
-    merged = df.where(F.col(key).isNotNull()).groupBy(key).agg(winner, F.count(F.lit(1)).alias(versions))
+    count = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    merged = df.where(F.col(key).isNotNull()).groupBy(key).agg(winner, count.alias(versions))
     return merged.select(key, *[F.col(f"__w.{c}").alias(c) for c in carry], versions)
 
 

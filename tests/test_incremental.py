@@ -73,3 +73,25 @@ def test_new_arrivals_form_new_batches(spark, scratch):
     assert _bag(load.read()) == _bag(first)
     load.run(sales, 4)
     assert _bag(load.read()) == _bag(sales)
+
+
+def test_upsert_in_batches_equals_one_merge(spark, scratch):
+    from starforge import jobs
+    from starforge.operators.quality import latest_versions
+    from starforge.plans.upsert import upsert_latest
+    from starforge.plans.warehouse import Warehouse
+
+    sales = _sales(spark).unionByName(
+        spark.createDataFrame([(None, 1, 1, dt.date(2018, 1, 2), Decimal("9.00"), dt.datetime(2018, 1, 2))], SCHEMA)
+    )
+    wh = Warehouse.on_folder(spark, scratch)
+    args = dict(key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
+    first = sales.where("recorded_at < timestamp_ntz'2018-01-06 00:00:00'")
+    rest = sales.where("recorded_at >= timestamp_ntz'2018-01-06 00:00:00'")
+    upsert_latest(wh, "gold.latest", first, "b1", **args)
+    after = upsert_latest(wh, "gold.latest", rest, "b2", **args)
+    expected = latest_versions(sales, **args)
+    assert _bag(after) == _bag(expected)
+    again = upsert_latest(wh, "gold.latest", rest, "b2", **args)
+    assert _bag(again) == _bag(expected)
+    assert wh.read("gold.latest__null_keys").count() == 1
