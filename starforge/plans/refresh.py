@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension, day_count
 from starforge.operators.schema import require_schema
-from starforge.plans.fact import EXPECTED_SALES_SCHEMA, sales_fact
+from starforge.plans.fact import EXPECTED_SALES_SCHEMA, ReconciliationError, reconcile, sales_fact
 from starforge.plans.warehouse import Warehouse
 
 BRONZE_CATEGORIES = "bronze.categories"
@@ -91,10 +91,23 @@ def build_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR
     sales = require_schema(wh.read(BRONZE_SALES), EXPECTED_SALES_SCHEMA)
     calendar = wh.read(DIM_DATE).select("calendar_date", "date_id")
     wh.land(sales_fact(sales, calendar, day_count(start, end)), FACT_SALES)
+    check_fact(wh, start, end)
     _done(on_table, FACT_SALES)
     return FACT_SALES
 
 
+def check_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> None:
+    """Fail the refresh unless the written fact reconciles with the landed sales.
+
+    ``reconcile`` proves input = kept + dropped over the landed sales; the
+    written fact must then hold exactly the kept rows.
+    """
+    counts = dict(tuple(r) for r in reconcile(wh.read(BRONZE_SALES), start, end).collect())
+    written = wh.read(FACT_SALES).count()
+    if written != counts["fact_rows"]:
+        raise ReconciliationError(f"{FACT_SALES} holds {written} rows but {counts['fact_rows']} sales belong in it ({counts})")
+
+
 def refresh_star(wh: Warehouse, sources: Sources, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END, on_table: StepHook | None = None) -> list[str]:
     """Raw layer, then dimensions, then the fact: seven tables."""
     refresh_bronze(wh, sources, on_table)

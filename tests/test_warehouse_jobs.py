@@ -78,3 +78,35 @@ def test_refresh_twice_changes_nothing(spark, scratch):
     first = {t: _rows(wh.read(t)) for t in refresh.STAR_TABLES}
     refresh.refresh_star(wh, sources)
     assert {t: _rows(wh.read(t)) for t in refresh.STAR_TABLES} == first
+
+
+def test_bronze_landings_are_independent(spark, scratch):
+    wh = Warehouse.on_folder(spark, scratch)
+    old_sales = spark.createDataFrame([(1,)], "sale_id bigint")
+    wh.land(old_sales, "bronze.sales")
+
+    def broken_sales():
+        raise ConnectionError("source database unreachable")
+
+    sources = refresh.Sources(
+        categories=lambda: spark.createDataFrame([(1, "Books")], "category_id bigint, category_name string"),
+        sales=broken_sales,
+        employees=lambda: spark.createDataFrame([(1, "Ana")], "employee_id bigint, employee_name string"),
+    )
+    with pytest.raises(refresh.RefreshError, match="bronze.sales"):
+        refresh.refresh_bronze(wh, sources)
+    assert _rows(wh.read("bronze.sales")) == [(1,)]
+    assert _rows(wh.read("bronze.categories")) == [(1, "Books")]
+    assert _rows(wh.read("bronze.employees")) == [(1, "Ana")]
+
+
+def test_refresh_fails_when_the_fact_does_not_reconcile(spark, scratch):
+    from starforge.plans.fact import ReconciliationError
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    wh = Warehouse.on_folder(spark, scratch)
+    refresh.refresh_star(wh, jobs.file_sources(spark, folder))
+    refresh.check_fact(wh)
+    wh.write(wh.read("gold.fact_sales").limit(1), "gold.fact_sales", "append")
+    with pytest.raises(ReconciliationError):
+        refresh.check_fact(wh)
