@@ -87,8 +87,14 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact against the standard 2017-2020 calendar.
 
     The landed sales' schema is checked first; a mismatch stops the build.
+    The calendar is rebuilt and written as gold.dim_date, the fact is built
+    against that written calendar and written as gold.fact_sales (each
+    replacing earlier content), and the fact is returned as written.
     """
-    return fact_plan.sales_fact_between(require_schema(_sales(spark, folder), EXPECTED_SALES_SCHEMA))
+    sales = require_schema(_sales(spark, folder), EXPECTED_SALES_SCHEMA)
+    wh = _warehouse(spark)
+    calendar = wh.land(date_dimension(spark), refresh.DIM_DATE)
+    return wh.land(fact_plan.sales_fact_between(sales, calendar=calendar), refresh.FACT_SALES)
 
 
 def fact_sales_covering(spark: SparkSession, folder: str) -> DataFrame:

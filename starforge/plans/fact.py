@@ -63,17 +63,24 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None
     )
 
 
-def sales_fact_between(sales: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> DataFrame:
-    """The fact against a freshly generated calendar from ``start`` to ``end``.
-
-    When ``sale_date`` is a DATE, the calendar's bounds are also stated as a
-    range predicate, which reaches the Parquet scan and skips row groups whose
-    dates all fall outside the calendar.
+def sales_fact_between(
+    sales: DataFrame,
+    start=DEFAULT_CALENDAR_START,
+    end=DEFAULT_CALENDAR_END,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
+    """The fact against the calendar from ``start`` to ``end``.
+
+    ``calendar`` is that calendar as stored (e.g. the written dimension);
+    by default it is generated. When ``sale_date`` is a DATE, the calendar's
+    bounds are also stated as a range predicate, which reaches the Parquet
+    scan and skips row groups whose dates all fall outside the calendar.
     """
     spark = sales.sparkSession
     if isinstance(sales.schema["sale_date"].dataType, DateType):
         sales = sales.where(F.col("sale_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end))))
-    return sales_fact(sales, date_dimension(spark, start, end), day_count(start, end))
+    cal = date_dimension(spark, start, end) if calendar is None else calendar
+    return sales_fact(sales, cal, day_count(start, end))
 
 
 def drop_reason(sale_date, start, end):
