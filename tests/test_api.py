@@ -199,3 +199,53 @@ def test_land_api_names_over_a_key_range(spark, scratch):
     got = sorted(tuple(r) for r in names.collect())
     assert got == [(k, "Error 404" if k == 3 else f"Employee {k}") for k in range(1, 10)]
     assert wh.read("bronze.employee_calls").count() == 9
+
+
+CONTENT_TYPES = [
+    "text/plain",
+    "text/plain; charset=utf-8",
+    "text/plain;charset=UTF-8",
+    "text/plain; Charset=ISO-8859-1",
+    'text/plain; CHARSET="iso-8859-1"',
+    "text/html; boundary=x; charset=latin-1",
+    "application/json",
+    None,
+]
+
+
+def test_charset_parsing_matches_python(spark):
+    from starforge.sources.http import charset_of
+
+    df = spark.createDataFrame([(c,) for c in CONTENT_TYPES], "content_type string")
+    got = [r[0] for r in df.select(charset_of(df.content_type)).collect()]
+    expected = []
+    for c in CONTENT_TYPES:
+        m = Message()
+        if c is not None:
+            m["content-type"] = c
+        expected.append(m.get_content_charset() if c is not None else None)
+    assert got == expected
+
+
+def test_decoding_rules(spark):
+    # Made-up bodies: Latin-1 declared, UTF-8 undeclared, invalid UTF-8, NULL body.
+    calls = spark.createDataFrame(
+        [
+            (1, 1, 200, "text/plain; charset=ISO-8859-1", "João".encode("latin-1"), None),
+            (2, 2, 200, "text/plain", "João".encode("utf-8"), None),
+            (3, 3, 200, None, b"A\xe2\x82B\xff", None),
+            (4, 4, 200, "text/plain", None, None),
+            (5, 5, 204, None, None, None),
+            (6, 6, None, None, None, "timed out"),
+            (7, 7, None, None, None, None),
+        ],
+        "call_id bigint, employee_id bigint, status int, content_type string, body binary, error string",
+    )
+    inline = dict(tuple(r) for r in names_from_calls(calls).collect())
+    assert inline == {1: "João", 2: "João", 3: "A�B�", 4: "", 5: "Error 204", 6: "timed out", 7: None}
+    with pytest.raises(Exception, match="failed"):
+        names_from_calls(calls, on_error="raise")
+    ok = calls.where("status = 200")
+    assert names_from_calls(ok, on_error="raise").count() == 4
+    with pytest.raises(ValueError):
+        names_from_calls(calls, on_error="ignore")
