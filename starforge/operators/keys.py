@@ -77,7 +77,9 @@ def with_gap_free_key(
     up to the interchange of such equal rows.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions default to at least the input's own split count, so a
+    # partition holds about one input split whatever the table's size.
+    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     # The tie-breaker lets the range partitioner split a value repeated on a
     # large share of the rows, instead of sending all its copies to one task.
     tie = F.monotonically_increasing_id().alias("__tie")
