@@ -15,20 +15,18 @@ from pyspark.sql import functions as F
 
 from starforge.catalog import read_table, table_path
 from starforge.functions.dates import as_date, date_parts
-from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension, day_count
-from starforge.operators.keys import lookup_key
 from starforge.operators import approx, quality
-from starforge.operators.keys import with_gap_free_key
+from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension, day_count
+from starforge.operators.keys import bounded_broadcast, lookup_key, with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
 from starforge.plans import refresh, reports, text_sales
 from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
-from starforge.operators.keys import bounded_broadcast
 from starforge.sinks.files import write_files
 from starforge.sources.files import read_files
-from starforge.sources.remote_files import ingest_category_files
 from starforge.sources.http import failed_calls, lookup_url, names_from_calls, resolve_with_retries, unresolved_keys
+from starforge.sources.remote_files import ingest_category_files
 from starforge.storage import new_work_dir
 
 RECORDED_CALENDAR_START = "2016-10-01"
@@ -116,22 +114,27 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_month_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and sales total per calendar month and category (NULL is a group)."""
     return reports.sales_by_month_category(_sales(spark, folder))
 
 
 def sales_by_employee_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and sales total per calendar year and seller (NULL is a group)."""
     return reports.sales_by_employee_year(_sales(spark, folder))
 
 
 def sales_by_iso_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and sales total per ISO week, keyed by the ISO week-year."""
     return reports.sales_by_iso_week(_sales(spark, folder))
 
 
 def daily_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and sales total for every calendar day, zero when none."""
     return reports.daily_sales_totals(_sales(spark, folder))
 
 
 def weekend_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's sales total, its weekend part and the weekend share."""
     return reports.weekend_share_by_year(_sales(spark, folder))
 
 
