@@ -138,6 +138,11 @@ def weekend_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekend_share_by_year(_sales(spark, folder))
 
 
+def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's sales total per year and its share of the year's total."""
+    return reports.category_share_by_year(_sales(spark, folder))
+
+
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals with the change from the previous month."""
     return reports.monthly_sales_growth(_sales(spark, folder))
