@@ -1,30 +1,85 @@
 """Upserts into a table keyed by one column: later recordings replace earlier ones.
 
-Each batch is merged copy-on-write: the stored table (one row per key, with
-the number of rows it stands for) and the batch's rows are grouped by key in
-one aggregation whose winner is the greatest row on the ordering columns
-(a partial max over a struct, so a key updated a million times is combined
-on every task first). The merged table is staged and swapped in, so a failed
-merge leaves the previous table. Rows with a NULL key cannot be merged; they
-are appended to a quarantine table. Every applied batch id is recorded, and
-applying a recorded batch again changes nothing.
+The stored table is split into hash buckets of the key (one folder per
+bucket). A batch touches only the buckets its keys fall in: those buckets are
+read back, unioned with the batch's rows and grouped by key in one
+aggregation whose winner is the greatest row on the ordering columns (a
+partial max over a struct, so a key updated a million times is combined on
+every task first). Untouched buckets are neither read nor written, so the
+cost of a batch follows the batch, not the table.
+
+Crash safety comes from a small redo log:
+
+1. the merged buckets are written to a staging folder (a failure here leaves
+   the table as it was, and the batch is simply run again);
+2. the log records the batch as *staged*, naming that folder;
+3. each staged bucket replaces the stored one (delete, then rename);
+4. the log records the batch as *done*.
+
+Before any batch, staged-but-not-done batches are finished by repeating step 3
+for the buckets still in staging, so a stop anywhere never loses or doubles a
+batch. Applying a batch id that is already done changes nothing. Rows with a
+NULL key cannot be merged; they are appended to a quarantine table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.quality import latest_versions
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.warehouse import FolderStore, Warehouse
+
+BUCKET = "__bucket"
+LOG_SCHEMA = "batch_id string, state string, staged string"
+
 
+def _bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
-def _applied(wh: Warehouse, log_table: str, batch_id: str) -> bool:
+
+def _log(wh: Warehouse, table: str) -> list[tuple[str, str, str]]:
+    log_table = f"{table}__batches"
     if not wh.exists(log_table):
-        return False
-    return wh.read(log_table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return []
+    return [tuple(r) for r in wh.read(log_table).collect()]
+
+
+def _finish_staged(wh: Warehouse, table: str) -> None:
+    """Complete the bucket swaps of every batch that was staged but not done."""
+    store = wh.store
+    entries = _log(wh, table)
+    done = {b for b, state, _ in entries if state == "done"}
+    for batch_id, state, staged in entries:
+        if state != "staged" or batch_id in done:
+            continue
+        _swap_buckets(store, staged, store.location(table))
+        _record(wh, table, batch_id, "done", staged)
+
+
+def _swap_buckets(store: FolderStore, staged: str, target: str) -> None:
+    paths = store.paths
+    for folder in paths.children(staged):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith(f"{BUCKET}="):
+            continue
+        destination = f"{target}/{name}"
+        if paths.exists(destination):
+            paths.delete(destination)
+        paths.move(folder, destination)
+
+
+def _record(wh: Warehouse, table: str, batch_id: str, state: str, staged: str) -> None:
+    spark = wh.store.spark
+    wh.write(spark.createDataFrame([(batch_id, state, staged)], LOG_SCHEMA), f"{table}__batches", "append")
+
+
+def read_latest(wh: Warehouse, table: str) -> DataFrame:
+    """The stored table without its bucket column."""
+    return wh.read(table).drop(BUCKET)
 
 
 def upsert_latest(
@@ -36,19 +91,37 @@ def upsert_latest(
     order: Sequence[str],
     carry: Sequence[str],
     versions: str = "versions",
+    buckets: int = 64,
 ) -> DataFrame:
-    """Merge ``rows`` into ``table``; returns the table afterwards."""
-    log_table = f"{table}__batches"
-    if _applied(wh, log_table, batch_id):
-        return wh.read(table)
-    spark = rows.sparkSession
-    fields = list(dict.fromkeys([*carry, *order]))
+    """Merge ``rows`` into ``table`` as batch ``batch_id``; returns the table afterwards."""
+    store = wh.store
+    if not isinstance(store, FolderStore):
+        raise TypeError("bucketed upserts need a folder-backed warehouse")
+    _finish_staged(wh, table)
+    if any(b == batch_id and state == "done" for b, state, _ in _log(wh, table)):
+        return read_latest(wh, table)
+
     wh.write(rows.where(F.col(key).isNull()).withColumn("batch_id", F.lit(batch_id)), f"{table}__null_keys", "append")
-    incoming = rows.where(F.col(key).isNotNull()).select(key, *fields, F.lit(1).cast("bigint").alias("__weight"))
+    fields = list(dict.fromkeys([*carry, *order]))
+    incoming = rows.where(F.col(key).isNotNull()).select(
+        key, *fields, F.lit(1).cast("bigint").alias("__weight"), _bucket_of(key, buckets).alias(BUCKET)
+    )
+    # At most ``buckets`` values: which stored buckets this batch touches.
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        _record(wh, table, batch_id, "done", "")
+        return read_latest(wh, table) if wh.exists(table) else rows.limit(0)
     if wh.exists(table):
-        stored = wh.read(table).select(key, *fields, F.col(versions).alias("__weight"))
-        incoming = incoming.unionByName(stored)
+        stored = wh.read(table).where(F.col(BUCKET).isin(touched))
+        incoming = incoming.unionByName(stored.select(key, *fields, F.col(versions).alias("__weight"), BUCKET))
     merged = latest_versions(incoming, key, order, carry, versions, weight="__weight")
-    wh.land(merged, table)
-    wh.write(spark.createDataFrame([(batch_id,)], "batch_id string"), log_table, "append")
-    return wh.read(table)
+    merged = merged.withColumn(BUCKET, _bucket_of(key, buckets))
+
+    staged = f"{store.root}/_staging/{table.strip().lower()}-{uuid.uuid4().hex[:12]}"
+    merged.write.format(store.format).partitionBy(BUCKET).mode("error").save(staged)
+    _record(wh, table, batch_id, "staged", staged)
+    _swap_buckets(store, staged, store.location(table))
+    _record(wh, table, batch_id, "done", staged)
+    # The staging folder was made by this call and is now empty of buckets.
+    store.paths.delete(staged)
+    return read_latest(wh, table)

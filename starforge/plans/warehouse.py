@@ -57,6 +57,13 @@ class _HadoopPaths:
         p, fs = self._fs(path)
         fs.delete(p, True)
 
+    def children(self, path: str) -> list[str]:
+        """Full paths of the direct children of a folder; empty if it is missing."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [str(status.getPath().toString()) for status in fs.listStatus(p)]
+
     def move(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d, _ = self._fs(dst)
@@ -74,13 +81,13 @@ class FolderStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = format
-        self._paths = _HadoopPaths(spark)
+        self.paths = _HadoopPaths(spark)
 
     def location(self, table: str) -> str:
         return f"{self.root}/{_norm(table).replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
-        return self._paths.exists(self.location(table))
+        return self.paths.exists(self.location(table))
 
     def read(self, table: str) -> DataFrame:
         return read_files(self.spark, self.location(table), self.format)
@@ -98,13 +105,13 @@ class FolderStore:
             write_files(df, staged, self.format, "error", partition_by)
         except BaseException:
             # The staging folder was made by this call; the table is untouched.
-            if self._paths.exists(staged):
-                self._paths.delete(staged)
+            if self.paths.exists(staged):
+                self.paths.delete(staged)
             raise
         target = self.location(table)
-        if self._paths.exists(target):
-            self._paths.delete(target)
-        self._paths.move(staged, target)
+        if self.paths.exists(target):
+            self.paths.delete(target)
+        self.paths.move(staged, target)
 
 
 class JdbcStore:

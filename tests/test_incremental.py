@@ -95,3 +95,35 @@ def test_upsert_in_batches_equals_one_merge(spark, scratch):
     again = upsert_latest(wh, "gold.latest", rest, "b2", **args)
     assert _bag(again) == _bag(expected)
     assert wh.read("gold.latest__null_keys").count() == 1
+
+
+def test_upsert_survives_a_stop_during_the_bucket_swaps(spark, scratch, monkeypatch):
+    from starforge import jobs
+    from starforge.operators.quality import latest_versions
+    from starforge.plans import upsert
+    from starforge.plans.warehouse import Warehouse
+
+    sales = _sales(spark)
+    wh = Warehouse.on_folder(spark, scratch)
+    args = dict(key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS, buckets=8)
+    first = sales.where("recorded_at < timestamp_ntz'2018-01-06 00:00:00'")
+    rest = sales.where("recorded_at >= timestamp_ntz'2018-01-06 00:00:00'")
+    upsert.upsert_latest(wh, "gold.latest", first, "b1", **args)
+
+    real_swap = upsert._swap_buckets
+
+    def swap_one_then_stop(store, staged, target):
+        moved = store.paths.children(staged)
+        bucket = [m for m in moved if "__bucket=" in m][0]
+        store.paths.delete(f"{target}/{bucket.rsplit('/', 1)[-1]}")
+        store.paths.move(bucket, f"{target}/{bucket.rsplit('/', 1)[-1]}")
+        raise Stop()
+
+    monkeypatch.setattr(upsert, "_swap_buckets", swap_one_then_stop)
+    with pytest.raises(Stop):
+        upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
+    monkeypatch.setattr(upsert, "_swap_buckets", real_swap)
+    after = upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
+    expected = latest_versions(sales, key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
+    assert _bag(after) == _bag(expected)
+    assert _bag(upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)) == _bag(expected)
