@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -134,3 +135,20 @@ def test_fact_build_stops_on_a_schema_mismatch(spark, scratch):
     with pytest.raises(SchemaMismatchError, match="amount"):
         refresh.build_fact(wh)
     assert not wh.exists("gold.fact_sales")
+
+
+def test_full_refresh_into_a_database_warehouse(spark, scratch):
+    from starforge import jobs
+    from starforge.plans import refresh
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    wh = Warehouse(JdbcStore(spark, _derby(scratch), connections=2))
+    refresh.refresh_star(wh, jobs.file_sources(spark, folder))
+    counts = dict(tuple(r) for r in refresh.table_counts(wh, list(refresh.STAR_TABLES)).collect())
+    sales = spark.read.parquet(os.path.join(folder, "sale_rows.parquet"))
+    assert counts["bronze.sales"] == sales.count()
+    assert counts["gold.dim_date"] == 1461
+    in_calendar = sales.where("sale_date between date'2017-01-01' and date'2020-12-31'").count()
+    assert counts["gold.fact_sales"] == in_calendar
+    assert dict(wh.read("gold.fact_sales").dtypes)["amount"] == "decimal(18,2)"
