@@ -363,8 +363,9 @@ def employee_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.count(F.lit(1)).alias("sale_rows"))
     )
-    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name", F.lit(True).alias("called"))
-    return per_key.join(bounded_broadcast(names), "employee_id", "left").select(
+    calls = _calls(spark, folder)
+    names = resolve_with_retries(calls).select("employee_id", "employee_name", F.lit(True).alias("called"))
+    return per_key.join(bounded_broadcast(names, bound_from=calls), "employee_id", "left").select(
         "employee_id", "employee_name", F.coalesce("called", F.lit(False)).alias("called"), "sale_rows"
     )
 
@@ -383,9 +384,12 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
     never drops one.
     """
     rows, _ = reports.fact_with_calendar(_sales(spark, folder))
-    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name")
+    calls = _calls(spark, folder)
+    names = resolve_with_retries(calls).select("employee_id", "employee_name")
     cats = _category_names(spark, folder)
-    wide = rows.join(bounded_broadcast(names), "employee_id", "left").join(bounded_broadcast(cats), "category_id", "left")
+    wide = rows.join(bounded_broadcast(names, bound_from=calls), "employee_id", "left").join(
+        bounded_broadcast(cats, bound_from=read_table(spark, folder, "category_rows")), "category_id", "left"
+    )
     return wide.select(
         "sale_id", "date_id", "calendar_date", "year", "month",
         "employee_id", "employee_name", "category_id", "category_name", "amount",
@@ -394,19 +398,23 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_employees_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ten sellers with the largest sales total per calendar year."""
-    names = resolve_with_retries(_calls(spark, folder)).select("employee_id", "employee_name")
-    return reports.top_employees_by_year(_sales(spark, folder), names)
+    calls = _calls(spark, folder)
+    names = resolve_with_retries(calls).select("employee_id", "employee_name")
+    return reports.top_employees_by_year(_sales(spark, folder), names, names_bound=calls)
 
 
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact employee and category keys with no row in their dimension."""
     fact = fact_plan.sales_fact_between(_sales(spark, folder))
-    emp_ids = names_from_calls(_calls(spark, folder)).select(F.col("employee_id").alias("key_value")).distinct()
-    cat_ids = read_table(spark, folder, "category_rows").select(F.col("category_id").alias("key_value")).distinct()
+    calls = _calls(spark, folder)
+    cats = read_table(spark, folder, "category_rows")
+    emp_ids = calls.select(F.col("employee_id").alias("key_value")).distinct()
+    cat_ids = cats.select(F.col("category_id").alias("key_value")).distinct()
     out = None
-    for kind, column, ids in (("employee", "employee_id", emp_ids), ("category", "category_id", cat_ids)):
+    for kind, column, ids, source in (("employee", "employee_id", emp_ids, calls), ("category", "category_id", cat_ids, cats)):
         counted = fact.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("fact_rows"))
-        orphans = counted.join(bounded_broadcast(ids.where(F.col("key_value").isNotNull())), "key_value", "left_anti")
+        known = bounded_broadcast(ids.where(F.col("key_value").isNotNull()), bound_from=source)
+        orphans = counted.join(known, "key_value", "left_anti")
         part = orphans.select(F.lit(kind).alias("key_kind"), F.col("key_value").cast("bigint").alias("key_value"), "fact_rows")
         out = part if out is None else out.unionByName(part)
     return out

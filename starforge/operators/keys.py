@@ -25,13 +25,25 @@ from starforge.storage import cut_lineage
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    known_rows: int | None = None,
+    bound_from: DataFrame | None = None,
+) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
 
     ``known_rows`` lets a caller that generated the table (a calendar) skip the
-    check; otherwise a bounded count (at most ``max_rows + 1`` rows read) decides.
+    check. ``bound_from`` is a table with at least as many rows as ``df``
+    (the input ``df`` was grouped or filtered from): counting that plain scan
+    proves the bound without computing ``df`` twice. Otherwise a bounded
+    count of ``df`` itself (at most ``max_rows + 1`` rows) decides.
     """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if known_rows is not None:
+        rows = known_rows
+    else:
+        probe = bound_from if bound_from is not None else df
+        rows = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
