@@ -106,16 +106,20 @@ def upsert_latest(
     incoming = rows.where(F.col(key).isNotNull()).select(
         key, *fields, F.lit(1).cast("bigint").alias("__weight"), _bucket_of(key, buckets).alias(BUCKET)
     )
-    # At most ``buckets`` values: which stored buckets this batch touches.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        _record(wh, table, batch_id, "done", "")
-        return read_latest(wh, table) if wh.exists(table) else rows.limit(0)
     if wh.exists(table):
+        # At most ``buckets`` values: only the stored buckets this batch
+        # touches are read (partition pruning) and rewritten.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            _record(wh, table, batch_id, "done", "")
+            return read_latest(wh, table)
         stored = wh.read(table).where(F.col(BUCKET).isin(touched))
         incoming = incoming.unionByName(stored.select(key, *fields, F.col(versions).alias("__weight"), BUCKET))
     merged = latest_versions(incoming, key, order, carry, versions, weight="__weight")
-    merged = merged.withColumn(BUCKET, _bucket_of(key, buckets))
+    # Group the merged rows by bucket before writing, so each task writes few
+    # bucket folders; adaptive execution splits an oversized bucket and
+    # coalesces small ones into files of a sensible size.
+    merged = merged.withColumn(BUCKET, _bucket_of(key, buckets)).hint("rebalance", BUCKET)
 
     staged = f"{store.root}/_staging/{table.strip().lower()}-{uuid.uuid4().hex[:12]}"
     merged.write.format(store.format).partitionBy(BUCKET).mode("error").save(staged)
