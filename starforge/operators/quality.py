@@ -96,25 +96,20 @@ def name_collisions(df: DataFrame, name: str, key: str) -> DataFrame:
     The form is NFC, outer white space removed, then full case folding.
     Output: normalized_name, variants (distinct stored names), rows (rows
     holding any of them) and ids (distinct non-NULL keys among those rows).
+    Rows are first reduced to distinct (name, key) pairs with their counts,
+    so the Python folding runs once per pair, not once per row.
     """
-    named = df.where(F.col(name).isNotNull())
-    per_variant = named.groupBy(name).agg(
-        F.count(F.lit(1)).alias("__rows"),
-    )
-    folded = per_variant.select(name, "__rows", folded_name(F.col(name)).alias("normalized_name"))
-    groups = folded.groupBy("normalized_name").agg(
-        F.count(F.lit(1)).alias("variants"), F.sum("__rows").alias("rows")
-    ).where(F.col("variants") >= 2)
-    # Distinct ids per form: fold once per distinct (name, id) pair.
-    pairs = named.where(F.col(key).isNotNull()).select(name, key).distinct()
-    ids = (
-        pairs.select(folded_name(F.col(name)).alias("normalized_name"), key)
-        .distinct()
-        .groupBy("normalized_name")
-        .agg(F.count(F.lit(1)).alias("ids"))
-    )
-    return groups.join(ids, on="normalized_name", how="left").select(
-        "normalized_name", "variants", "rows", F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")
+    pairs = df.where(F.col(name).isNotNull()).groupBy(name, key).agg(F.count(F.lit(1)).alias("__rows"))
+    folded = pairs.select(name, key, "__rows", folded_name(F.col(name)).alias("normalized_name"))
+    return (
+        folded.groupBy("normalized_name")
+        .agg(
+            F.countDistinct(name).alias("variants"),
+            F.sum("__rows").alias("rows"),
+            F.countDistinct(key).alias("ids"),
+        )
+        .where(F.col("variants") >= 2)
+        .select("normalized_name", "variants", F.col("rows").cast("bigint").alias("rows"), "ids")
     )
 
 

@@ -128,4 +128,7 @@ def upsert_latest(
     _record(wh, table, batch_id, "done", staged)
     # The staging folder was made by this call and is now empty of buckets.
     store.paths.delete(staged)
+    if not wh.exists(table):
+        # A first batch with no mergeable key leaves nothing stored yet.
+        return merged.drop(BUCKET).limit(0)
     return read_latest(wh, table)

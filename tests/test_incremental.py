@@ -127,3 +127,15 @@ def test_upsert_survives_a_stop_during_the_bucket_swaps(spark, scratch, monkeypa
     expected = latest_versions(sales, key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
     assert _bag(after) == _bag(expected)
     assert _bag(upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)) == _bag(expected)
+
+
+def test_upsert_of_only_null_keys_into_a_new_table(spark, scratch):
+    from starforge import jobs
+    from starforge.plans.upsert import upsert_latest
+    from starforge.plans.warehouse import Warehouse
+
+    rows = spark.createDataFrame([(None, 1, 1, dt.date(2018, 1, 2), Decimal("9.00"), dt.datetime(2018, 1, 2))], SCHEMA)
+    wh = Warehouse.on_folder(spark, scratch)
+    out = upsert_latest(wh, "gold.latest", rows, "b1", key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
+    assert out.count() == 0
+    assert wh.read("gold.latest__null_keys").count() == 1
