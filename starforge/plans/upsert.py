@@ -13,12 +13,13 @@ Crash safety comes from a small redo log:
 1. the merged buckets are written to a staging folder (a failure here leaves
    the table as it was, and the batch is simply run again);
 2. the log records the batch as *staged*, naming that folder;
-3. each staged bucket replaces the stored one (delete, then rename);
+3. the staged buckets replace the stored ones (Spark's overwrite save mode
+   with dynamic partition overwrite: only those buckets are replaced);
 4. the log records the batch as *done*.
 
-Before any batch, staged-but-not-done batches are finished by repeating step 3
-for the buckets still in staging, so a stop anywhere never loses or doubles a
-batch. Applying a batch id that is already done changes nothing. Rows with a
+Before any batch, staged-but-not-done batches are finished by repeating step
+3 from their staged copy (it replaces the same buckets with the same rows), so
+a stop anywhere never loses or doubles a batch. Applying a batch id that is already done changes nothing. Rows with a
 NULL key cannot be merged; they are appended to a quarantine table.
 """
 
@@ -27,6 +28,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +63,20 @@ def _finish_staged(wh: Warehouse, table: str) -> None:
 
 
 def _swap_buckets(store: FolderStore, staged: str, target: str) -> None:
-    paths = store.paths
-    for folder in paths.children(staged):
-        name = folder.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(f"{BUCKET}="):
-            continue
-        destination = f"{target}/{name}"
-        if paths.exists(destination):
-            paths.delete(destination)
-        paths.move(folder, destination)
+    """Replace the target's buckets present in ``staged`` with the staged rows."""
+    if not store.paths.exists(staged):
+        return
+    try:
+        rows = store.spark.read.format(store.format).load(staged)
+    except AnalysisException:
+        return  # an empty batch staged no files: nothing to replace
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .format(store.format)
+        .save(target)
+    )
 
 
 def _record(wh: Warehouse, table: str, batch_id: str, state: str, staged: str) -> None:

@@ -4,11 +4,11 @@ Tables are named ``layer.table`` (``bronze.sales``, ``gold.dim_date``). A
 ``FolderStore`` keeps each table as a Parquet folder under a root on shared
 storage; a ``JdbcStore`` keeps them in a database.
 
-Replacing a table is done in two steps so a failure never leaves it empty or
-half-written: the new content is first written to a staging location (this
-is where a failing source raises, with the old table untouched), then the
-staged content takes the table's place. A rerun after a crash therefore needs
-no cleanup and converges to the same tables.
+Replacing a table is done in two steps so a failing source never touches it:
+the new content is first written to a staging location (this is where a
+failing source raises, with the old table untouched), then the table is
+overwritten from the staged copy with Spark's overwrite save mode. A rerun
+after a stop therefore needs no cleanup and converges to the same tables.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def _norm(name: str) -> str:
 
 
 class _HadoopPaths:
-    """Folder operations on any Hadoop-compatible file system (local, HDFS, S3A)."""
+    """Existence checks and removal of folders this library staged, on any
+    Hadoop-compatible file system (local, HDFS, S3A)."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -57,22 +58,6 @@ class _HadoopPaths:
         p, fs = self._fs(path)
         fs.delete(p, True)
 
-    def children(self, path: str) -> list[str]:
-        """Full paths of the direct children of a folder; empty if it is missing."""
-        p, fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [str(status.getPath().toString()) for status in fs.listStatus(p)]
-
-    def move(self, src: str, dst: str) -> None:
-        s, fs = self._fs(src)
-        d, _ = self._fs(dst)
-        parent = d.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
-
 
 class FolderStore:
     """Tables as folders of files (Parquet by default) under ``root``."""
@@ -99,19 +84,21 @@ class FolderStore:
         write_files(df, self.location(table), self.format, mode, partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
-        """Stage ``df`` fully, then swap it in for ``table``."""
+        """Stage ``df`` fully, then overwrite ``table`` with the staged copy.
+
+        Reading the source (the step that can fail) happens while staging, so
+        a failure leaves the table as it was. The table is then replaced with
+        Spark's overwrite save mode from the staged files, and the staging
+        folder, made by this call, is removed.
+        """
         staged = f"{self.root}/_staging/{_norm(table)}-{uuid.uuid4().hex[:12]}"
         try:
             write_files(df, staged, self.format, "error", partition_by)
-        except BaseException:
-            # The staging folder was made by this call; the table is untouched.
+            write_files(read_files(self.spark, staged, self.format), self.location(table), self.format, "overwrite", partition_by)
+        finally:
+            # The staging folder was made by this call.
             if self.paths.exists(staged):
                 self.paths.delete(staged)
-            raise
-        target = self.location(table)
-        if self.paths.exists(target):
-            self.paths.delete(target)
-        self.paths.move(staged, target)
 
 
 class JdbcStore:
