@@ -115,14 +115,14 @@ def _field_ok(schema: pa.Schema, name: str, check) -> bool:
     return idx >= 0 and check(schema.field(idx).type)
 
 
-def decode_parquet_payloads(downloads: DataFrame, spark_schema: str, arrow_checks: dict, partitions: int | None = None) -> DataFrame:
+def decode_parquet_payloads(downloads: DataFrame, spark_schema: str, column_types: dict, partitions: int | None = None) -> DataFrame:
     """Rows of every payload, decoded as Parquet with its own types.
 
-    ``arrow_checks`` maps each expected column to a predicate on its Arrow
+    ``column_types`` maps each expected column to a predicate on its Arrow
     type; a payload missing a column or with another type raises.
     Payloads are spread over tasks so that many files decode in parallel.
     """
-    names = list(arrow_checks)
+    names = list(column_types)
     n = partitions or downloads.sparkSession.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def decode_parquet_payloads(downloads: DataFrame, spark_schema: str, arrow_check
                     table = pq.read_table(io.BytesIO(payload))
                 except Exception as exc:
                     raise DownloadError(f"{u}: payload is not a readable Parquet file ({exc})") from exc
-                for name, check in arrow_checks.items():
+                for name, check in column_types.items():
                     if not _field_ok(table.schema, name, check):
                         raise DownloadError(f"{u}: column {name} is missing or has the wrong type ({table.schema})")
                 for out in table.select(names).to_batches():
@@ -144,7 +144,7 @@ def decode_parquet_payloads(downloads: DataFrame, spark_schema: str, arrow_check
 
 
 # Expected columns of a category file and the Arrow types they may have.
-CATEGORY_FILE_CHECKS = {
+CATEGORY_FILE_COLUMNS = {
     "category_id": pa.types.is_int64,
     "category_name": lambda t: pa.types.is_string(t) or pa.types.is_large_string(t),
 }
@@ -153,4 +153,4 @@ CATEGORY_FILE_SCHEMA = "category_id bigint, category_name string"
 
 def ingest_category_files(log: DataFrame) -> DataFrame:
     """Union of the deciding category files in a download log (see module notes)."""
-    return decode_parquet_payloads(latest_downloads(log), CATEGORY_FILE_SCHEMA, CATEGORY_FILE_CHECKS)
+    return decode_parquet_payloads(latest_downloads(log), CATEGORY_FILE_SCHEMA, CATEGORY_FILE_COLUMNS)
