@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from starforge import jobs
 from starforge.plans import text_sales
@@ -244,3 +246,37 @@ def test_fetch_urls_then_ingest(spark, scratch):
     assert rows == sorted([(1, "a"), (2, "b"), (None, "c")], key=repr)
     log = sorted((r.url, r.status) for r in wh.read("bronze.category_downloads").collect())
     assert log == [("u1", 200), ("u1", 503), ("u2", 200)]
+
+
+_PIECES = ["0", "1", "2", "7", "9", "00", "2019", "0000", "12", "31", "02", "30", "6", "-", "+", ".", ",",
+           " ", "T", ":", "/", "e", "N/A", "١", "x", "10:30:00", ".5", "9223372036854775807", "9223372036854775808",
+           "99999999999999999"]
+_cell = st.one_of(st.none(), st.lists(st.sampled_from(_PIECES), max_size=6).map("".join))
+_date = st.one_of(
+    _cell,
+    st.tuples(st.integers(0, 10000), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["", " 10:30:00", "T23:59:59.5", "T1:2:3"]))
+    .map(lambda t: f"{t[0]:04d}-{t[1]}-{t[2]:02d}{t[3]}"),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_cell, _cell, _cell, _date, _cell), min_size=1, max_size=25))
+def test_export_rules_agree_with_plain_python(spark, lines):
+    rows = [
+        {"row_no": i, "source_file": "f.csv", "line_no": i + 2, **dict(zip(COLS, cells))}
+        for i, cells in enumerate(lines)
+    ]
+    df = spark.createDataFrame(
+        [tuple(r[c] for c in ("row_no", "source_file", "line_no", *COLS)) for r in rows],
+        "row_no bigint, source_file string, line_no int, sale_id string, employee_id string, "
+        "category_id string, sale_date string, amount string",
+    )
+    valid, rejected = {}, {}
+    for r in rows:
+        values, reason = _check_line(r)
+        if values is None:
+            rejected[r["row_no"]] = (reason, r[reason])
+        else:
+            valid[r["row_no"]] = tuple(values[c] for c in COLS)
+    assert {r[0]: tuple(r)[1:] for r in text_sales.parse_sale_text(df).collect()} == valid
+    assert {r.row_no: (r.reason, r.raw) for r in text_sales.quarantine_sale_text(df).collect()} == rejected
