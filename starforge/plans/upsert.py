@@ -51,18 +51,18 @@ def _log(wh: Warehouse, table: str) -> list[tuple[str, str, str]]:
 
 
 def _finish_staged(wh: Warehouse, table: str) -> None:
-    """Complete the bucket swaps of every batch that was staged but not done."""
+    """Complete the bucket replacement of every batch staged but not done."""
     store = wh.store
     entries = _log(wh, table)
     done = {b for b, state, _ in entries if state == "done"}
     for batch_id, state, staged in entries:
         if state != "staged" or batch_id in done:
             continue
-        _swap_buckets(store, staged, store.location(table))
+        _replace_buckets(store, staged, store.location(table))
         _record(wh, table, batch_id, "done", staged)
 
 
-def _swap_buckets(store: FolderStore, staged: str, target: str) -> None:
+def _replace_buckets(store: FolderStore, staged: str, target: str) -> None:
     """Replace the target's buckets present in ``staged`` with the staged rows."""
     if not store.paths.exists(staged):
         return
@@ -131,7 +131,7 @@ def upsert_latest(
     staged = f"{store.root}/_staging/{table.strip().lower()}-{uuid.uuid4().hex[:12]}"
     merged.write.format(store.format).partitionBy(BUCKET).mode("error").save(staged)
     _record(wh, table, batch_id, "staged", staged)
-    _swap_buckets(store, staged, store.location(table))
+    _replace_buckets(store, staged, store.location(table))
     _record(wh, table, batch_id, "done", staged)
     # The staging folder was made by this call and is now empty of buckets.
     store.paths.delete(staged)

@@ -110,15 +110,15 @@ def test_upsert_survives_a_stop_between_staging_and_swapping(spark, scratch, mon
     rest = sales.where("recorded_at >= timestamp_ntz'2018-01-06 00:00:00'")
     upsert.upsert_latest(wh, "gold.latest", first, "b1", **args)
 
-    real_swap = upsert._swap_buckets
+    real_replace = upsert._replace_buckets
 
     def stop_before_swapping(store, staged, target):
         raise Stop()
 
-    monkeypatch.setattr(upsert, "_swap_buckets", stop_before_swapping)
+    monkeypatch.setattr(upsert, "_replace_buckets", stop_before_swapping)
     with pytest.raises(Stop):
         upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
-    monkeypatch.setattr(upsert, "_swap_buckets", real_swap)
+    monkeypatch.setattr(upsert, "_replace_buckets", real_replace)
     after = upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
     expected = latest_versions(sales, key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
     assert _bag(after) == _bag(expected)
