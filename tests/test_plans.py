@@ -62,3 +62,16 @@ def test_key_lookup_never_shuffles_the_facts(spark, capsys):
     sales = _sales(spark).withColumn("year", F.lit(1)).withColumn("id", F.lit(2))
     plan = _plan(sales_fact_between(sales), capsys)
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_streaming_fact_is_a_broadcast_stream_static_join(spark, scratch, capsys):
+    from starforge.operators.calendar import day_count
+    from starforge.plans.fact import sales_fact
+    from starforge.streaming.sales_stream import read_sales_stream
+
+    source = os.path.join(scratch, "in")
+    _sales(spark).limit(10).write.parquet(source)
+    stream = read_sales_stream(spark, source, _sales(spark).schema)
+    fact = sales_fact(stream, date_dimension(spark), day_count("2017-01-01", "2020-12-31"))
+    plan = _plan(fact, capsys)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
