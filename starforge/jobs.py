@@ -143,6 +143,11 @@ def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_share_by_year(_sales(spark, folder))
 
 
+def seller_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: first and last sale day, days with sales, sale count and total."""
+    return reports.seller_activity(_sales(spark, folder))
+
+
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals with the change from the previous month."""
     return reports.monthly_sales_growth(_sales(spark, folder))
