@@ -249,3 +249,23 @@ def test_decoding_rules(spark):
     assert names_from_calls(ok, on_error="raise").count() == 4
     with pytest.raises(ValueError):
         names_from_calls(calls, on_error="ignore")
+
+
+def test_retries_are_bounded_and_stop_on_success(spark):
+    # A made-up transport: key 1 always answers 503, key 2 answers 503 once.
+    seen = {}
+
+    def transport(url, timeout):
+        key = int(url.rsplit("=", 1)[1])
+        seen[key] = seen.get(key, 0) + 1
+        if key == 1 or seen[key] == 1:
+            return 503, None, None
+        return 200, "text/plain", b"Bia"
+
+    keys = spark.createDataFrame([(1,), (2,)], "employee_id bigint")
+    calls = fetch_keys(keys, "employee_id", "http://names.invalid/api", transport, max_attempts=3, backoff=0, partitions=1)
+    calls = calls.withColumn("call_id", calls.attempt.cast("bigint"))
+    attempts = sorted((r.employee_id, r.attempt, r.status) for r in calls.collect())
+    assert attempts == [(1, 1, 503), (1, 2, 503), (1, 3, 503), (2, 1, 503), (2, 2, 200)]
+    resolved = {r.employee_id: (r.employee_name, r.calls, r.failure) for r in resolve_with_retries(calls).collect()}
+    assert resolved == {1: (None, 3, "Error 503"), 2: ("Bia", 2, None)}
