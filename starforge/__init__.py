@@ -11,9 +11,12 @@ Layout:
     sinks/      writers: files and JDBC with explicit save modes
     functions/  column expressions: date parts, text decoding, cell parsing
     operators/  reusable relational building blocks: calendar, keys, checks
-    plans/      table-level jobs: fact, reports, warehouse, refreshes
+    plans/      table-level jobs: fact, reports, warehouse, landings, refreshes,
+                incremental loads, upserts, export validation
     streaming/  Structured Streaming versions of the fact and daily totals
     jobs        one entry point per job, taking (spark, input_folder)
+    catalog     where each raw input table lives in an input folder
+    storage     the shared folder jobs write under, and lineage cuts
 """
 
 __version__ = "0.1.0"
