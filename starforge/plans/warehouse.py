@@ -26,6 +26,11 @@ from starforge.sources.files import read_files
 from starforge.sources.jdbc import JdbcConnection, read_jdbc
 
 
+# How common JDBC drivers word a missing table (Derby, PostgreSQL, H2: "does
+# not exist" / "not found"; MySQL: "doesn't exist").
+MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found")
+
+
 class TableExistsError(RuntimeError):
     """A write in ``error`` mode found the target table already there."""
 
@@ -119,7 +124,8 @@ class JdbcStore:
         except AnalysisException:
             return False
         except Exception as exc:  # drivers report a missing table in their own way
-            if "does not exist" in str(exc).lower() or "not found" in str(exc).lower():
+            message = str(exc).lower()
+            if any(text in message for text in MISSING_TABLE_MESSAGES):
                 return False
             raise
 
