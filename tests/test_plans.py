@@ -75,3 +75,9 @@ def test_streaming_fact_is_a_broadcast_stream_static_join(spark, scratch, capsys
     fact = sales_fact(stream, date_dimension(spark), day_count("2017-01-01", "2020-12-31"))
     plan = _plan(fact, capsys)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_calendar_filled_reports_broadcast_their_bounded_side(spark, capsys):
+    for df in (reports.daily_sales_totals(_sales(spark)), reports.monthly_sales_growth(_sales(spark))):
+        plan = _plan(df, capsys)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
