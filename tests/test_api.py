@@ -269,3 +269,41 @@ def test_retries_are_bounded_and_stop_on_success(spark):
     assert attempts == [(1, 1, 503), (1, 2, 503), (1, 3, 503), (2, 1, 503), (2, 2, 200)]
     resolved = {r.employee_id: (r.employee_name, r.calls, r.failure) for r in resolve_with_retries(calls).collect()}
     assert resolved == {1: (None, 3, "Error 503"), 2: ("Bia", 2, None)}
+
+
+def test_employee_api_fixture_table(spark):
+    # Made-up responses, one per key, covering each failure and body shape.
+    responses = {
+        1: (200, "text/plain", "Ana Lima".encode()),
+        2: (200, "text/plain", "João".encode("utf-8")),
+        3: (200, "text/plain", b""),
+        4: (200, "text/plain", b"Rui\n"),
+        5: (200, "application/json", b'{"name": "Bia"}'),
+        6: (204, None, None),
+        7: (404, "text/html", b"<html>missing</html>"),
+        8: (500, None, None),
+    }
+
+    def transport(url, timeout):
+        key = int(url.rsplit("=", 1)[1])
+        if key == 9:
+            raise TimeoutError("timed out")
+        return responses[key]
+
+    keys = spark.createDataFrame([(k,) for k in range(1, 10)], "employee_id bigint")
+    calls = fetch_keys(keys, "employee_id", "http://names.invalid/api", transport, max_attempts=2, backoff=0)
+    calls = calls.withColumn("call_id", calls.attempt.cast("bigint"))
+    resolved = {r.employee_id: (r.employee_name, r.failure) for r in resolve_with_retries(calls).collect()}
+    assert resolved == {
+        1: ("Ana Lima", None),
+        2: ("João", None),
+        3: ("", None),
+        4: ("Rui\n", None),
+        5: ('{"name": "Bia"}', None),
+        6: (None, "Error 204"),
+        7: (None, "Error 404"),
+        8: (None, "Error 500"),
+        9: (None, "timed out"),
+    }
+    inline = Counter(tuple(r) for r in names_from_calls(calls).collect())
+    assert inline[(8, "Error 500")] == 2 and inline[(9, "timed out")] == 2 and inline[(7, "Error 404")] == 1
