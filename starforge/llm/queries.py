@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import language, simhash
+from starforge.llm import language, mixing, packing, simhash, suffix_dedup, token_counts
+from starforge.storage import cut_lineage
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,39 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.simhash_groups(_documents(spark, folder), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one holds."""
+    cut = suffix_dedup.remove_repeats(_documents(spark, folder), min_bytes=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes from every document, its sources weighing 1, 2 and 3 in turn."""
+    sized = cut_lineage(mixing.with_sizes(_documents(spark, folder)))
+    sizes = mixing.source_sizes(sized)
+    targets = mixing.share_targets(sizes, [k % 3 + 1 for k in range(len(sizes))])
+    mix = mixing.mix_sources(sized, targets)
+    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    listed = spark.createDataFrame([(t.source, t.size, t.target) for t in targets], "source string, source_size long, target double")
+    return (
+        sized.alias("d")
+        .join(F.broadcast(listed).alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")), "left")
+        .select("doc_id", "size", "source_size", "target")
+        .join(taken, "doc_id", "left")
+        .na.fill(0, ["taken"])
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 4096."""
+    pieces = packing.token_pieces(_documents(spark, folder), packing.word_tokenizer_path(), capacity=4096, end_id=1)
+    pieces = cut_lineage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.join(packing.pack_pieces(pieces, capacity=4096), ["doc_id", "piece"])
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE tokens of every document, and whether they exceed a context of 1024."""
+    counted = token_counts.count_tokens(_documents(spark, folder), token_counts.byte_tokenizer_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
