@@ -140,31 +140,84 @@ def _shared(order: np.ndarray, new: np.ndarray, doc: np.ndarray) -> tuple[np.nda
     return order[keep], new[keep]
 
 
+def _once_per_content(word: np.ndarray, rows: np.ndarray, chosen: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Split sections into those to compare and those that a smaller document holds whole."""
+    last = rows["n"][chosen] + min_bytes - 9
+    words = [word[rows["at"][chosen] + np.minimum(shift, last)] for shift in range(0, 2 * min_bytes - _K, 8)]
+    words.append((rows["n"][chosen].astype("u8") << np.uint64(32)) | rows["anchor"][chosen].astype("u8"))
+    digest = words[-1]
+    for w in words[:-1]:
+        digest = (digest ^ w) * _MIX[0]
+        digest ^= digest >> np.uint64(29)
+    order = np.argsort(digest)
+    new = np.concatenate(([True], digest[order][1:] != digest[order][:-1]))
+    cuts = np.flatnonzero(new)
+    sizes = np.diff(np.append(cuts, len(order)))
+    head = np.repeat(order[cuts], sizes)
+    same = np.ones(len(order), bool)  # equal digests are checked word by word
+    for w in words:
+        same &= w[order] == w[head]
+    doc = rows["doc"][chosen][order]
+    owner = np.minimum.reduceat(np.where(same, doc, np.iinfo("i8").max), cuts)
+    held = np.zeros(len(order), bool)
+    held[order] = same & (doc > np.repeat(owner, sizes))
+    return chosen[~held], chosen[held]
+
+
+def _may_match(word: np.ndarray, rows: np.ndarray, chosen: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Sections of which some window may occur in another document.
+
+    A window holds its anchor and at least half of the other bytes on one side,
+    so two documents that share it agree on that half.
+    """
+    half = (min_bytes - _K) // 2
+    at, doc = rows["at"][chosen] + rows["anchor"][chosen], rows["doc"][chosen]
+    rightward = rows["anchor"][chosen] + _K + half <= rows["n"][chosen] + min_bytes - 1
+    leftward = rows["anchor"][chosen] >= half
+    possible = np.zeros(len(chosen), bool)
+    for there, low in ((rightward, 0), (leftward, -half)):
+        mine = np.flatnonzero(there)
+        if not len(mine):
+            continue
+        digest = np.zeros(len(mine), "u8")
+        for shift in [*range(0, _K + half - 8, 8), _K + half - 8]:
+            digest = (digest ^ word[at[mine] + low + shift]) * _MIX[0]
+            digest ^= digest >> np.uint64(29)
+        order = np.argsort(digest)
+        order, _ = _shared(order, np.concatenate(([True], digest[order][1:] != digest[order][:-1])), doc[mine])
+        possible[mine[order]] = True
+    return chosen[possible]
+
+
 def repeated_windows(found: Sections, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that also start in a document with a smaller id: (section number, window in it)."""
     word, rows = _words(found.data), found.rows
-    nothing = np.zeros(0, "i8"), np.zeros(0, "i8")
     if not len(rows):
-        return nothing
+        return np.zeros(0, "i8"), np.zeros(0, "i8")
     lead = [word[rows["at"] + rows["anchor"] + shift] for shift in (0, _K - 8)]
     order = np.lexsort(lead[::-1])
     new = np.concatenate(([True], (lead[0][order][1:] != lead[0][order][:-1]) | (lead[1][order][1:] != lead[1][order][:-1])))
-    order, new = _shared(order, new, rows["doc"])
+    run = np.zeros(len(rows), "i8")
+    run[order] = np.cumsum(new)
+    order, _ = _shared(order, new, rows["doc"])
     if not len(order):
-        return nothing
-    run = np.cumsum(new) - 1
-    windows = np.cumsum(rows["n"][order])
-    out, low = [], 0
-    starts = np.flatnonzero(new)
-    while low < len(order):  # whole runs, so many windows at a time
+        return np.zeros(0, "i8"), np.zeros(0, "i8")
+    open_, held = _once_per_content(word, rows, order, min_bytes)
+    open_ = _may_match(word, rows, open_, min_bytes)
+    open_ = open_[np.argsort(run[open_], kind="stable")]
+    n = rows["n"][held].astype("i8")
+    out = [(np.repeat(held, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))]
+    windows, low = np.cumsum(rows["n"][open_]), 0
+    starts = np.flatnonzero(np.diff(run[open_], prepend=-1))
+    while low < len(open_):  # whole runs, so many windows at a time
         limit = (windows[low - 1] if low else 0) + _WINDOWS_PER_SORT
-        high = int(np.searchsorted(windows, limit, "right"))
-        cut = starts[np.searchsorted(starts, high, "right") - 1] if high < len(order) else len(order)
-        if cut <= low:
-            later = np.searchsorted(starts, low, "right")
-            cut = int(starts[later]) if later < len(starts) else len(order)
-        out.append(_compare(word, rows, order[low:cut], run[low:cut], min_bytes))
-        low = int(cut)
+        cut = int(np.append(starts, len(open_))[np.searchsorted(starts, np.searchsorted(windows, limit, "right"), "right") - 1])
+        if windows[-1] <= limit:
+            cut = len(open_)
+        elif cut <= low:
+            cut = int(np.append(starts, len(open_))[np.searchsorted(starts, low, "right")])
+        out.append(_compare(word, rows, open_[low:cut], run[open_[low:cut]], min_bytes))
+        low = cut
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
@@ -288,12 +341,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 8 <
     return texts.mapInArrow(deal, _ROWS).groupBy("bucket").applyInArrow(compare, "doc_id long, spans binary")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, carry: list[str] | None = None) -> DataFrame:
     """Cut from every text what an earlier document holds; see `repeated_spans`.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept binary), kept being the
-    remaining bytes joined. A null text counts as empty. A cut can split a
-    character in two, as matches are made of bytes.
+    remaining bytes joined, and the columns named in `carry`. A null text counts
+    as empty. A cut can split a character in two, as matches are made of bytes.
     """
     spans = repeated_spans(docs, min_bytes).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
@@ -301,7 +354,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         for batch in batches:
             texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch["text"]]
             packed = pa.array([_zstd().compress(t, asbytes=True) for t in texts], pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(map(len, texts), pa.int64()), "packed": packed})
+            sizes = pa.array(map(len, texts), pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "packed": packed, "carried": batch["carried"]})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,10 +368,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
                 rows.append((len(data), len(data) - len(kept), len(start), kept))
             names = ("n_bytes", "n_removed", "n_spans", "kept")
             columns = [pa.array(c, pa.binary() if name == "kept" else pa.int64()) for c, name in zip(zip(*rows) if rows else [()] * 4, names)]
-            yield pa.record_batch([batch["doc_id"], *columns], names=["doc_id", *names])
+            yield pa.record_batch([batch["doc_id"], *columns, batch["carried"]], names=["doc_id", *names, "carried"])
 
     # texts travel compressed to meet their spans
-    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(squeeze, "doc_id long, n_bytes long, packed binary")
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    carried = F.struct(*(carry or [F.lit(0).alias("none")])).alias("carried")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", carried)
+    kind = texts.schema["carried"].dataType.simpleString()
+    texts = texts.mapInArrow(squeeze, f"doc_id long, n_bytes long, packed binary, carried {kind}")
+    kept = texts.join(spans, "doc_id", "left").mapInArrow(
+        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {kind}"
     )
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", *(f"carried.{c}" for c in carry or []))
