@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import language, mixing, packing, simhash, suffix_dedup, token_counts
+from starforge.llm import embedding_dedup, language, licenses, lm_scoring, mixing, neighbours, packing, simhash, suffix_dedup, token_counts
 from starforge.storage import cut_lineage
 
 
@@ -70,3 +70,29 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE tokens of every document, and whether they exceed a context of 1024."""
     counted = token_counts.count_tokens(_documents(spark, folder), token_counts.byte_tokenizer_path())
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings of one label."""
+    return embedding_dedup.embedding_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.98)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document, with their coverage and place."""
+    return licenses.scan_licenses(_documents(spark, folder))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    graph = neighbours.build_graph(vectors)
+    return neighbours.search(graph, vectors, vectors.where("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id")), nearest=5)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    docs = _documents(spark, folder)
+    scores = lm_scoring.score_texts(docs, docs.where(_fold("doc_id", 10) != 0), packing.word_tokenizer_path())
+    return scores.select(
+        "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
