@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,30 +22,32 @@ from tokenizers import Tokenizer
 from starforge.llm.bytelevel import to_byte_letters
 from starforge.storage import cut_lineage
 
-_MEMO = 400_000
+_MEMO = 1_000_000
 #: Words that only need lower-casing: ASCII and Latin-1 letters, with at most one mark after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]?)")
-_MEMBERS = "array<struct<doc_id: long, piece: int, length: int, offset: int>>"
-_SEQUENCES = f"sequence_id long, used int, full boolean, members {_MEMBERS}"
 
 
 class WordIds(dict):
-    """Token ids (little-endian, 32 bits) of white-space separated words, remembered up to a bound."""
+    """Token ids (32 bits each) of white-space separated words, remembered up to a bound."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = {mark: [t.id for t in self.tokenizer.model.tokenize(mark)] for mark in ".,!?;:"}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         if plain := _PLAIN.fullmatch(text):
-            parts = (to_byte_letters(x.lower()) for x in plain.groups() if x)
-            ids = [t.id for part in parts for t in self.tokenizer.model.tokenize(part)]
+            letters, mark = plain.groups()
+            merge = self.tokenizer.model.tokenize
+            ids = [t.id for t in merge(letters.lower() if text.isascii() else to_byte_letters(letters.lower()))]
+            if mark:
+                ids += self.marks[mark]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= _MEMO:
             self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = array("I", ids).tobytes()
         return found
 
 
@@ -118,8 +121,8 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_items: int = 4096, nearly_full: float = 0.995) -> DataFrame:
     """Place (doc_id, piece, length) rows into sequences of at most `capacity` tokens.
 
-    Returns (doc_id, piece, sequence_id, offset); offsets are gapless from 0.
-    Lengths must be 1 to `capacity`. The same rows give the same packing. Groups
+    Returns all columns of the pieces with sequence_id and offset; offsets are
+    gapless from 0. Lengths must be 1 to `capacity`. The same rows give the same packing. Groups
     hold about `group_items` items; rounds end when one group has been packed or
     a round no longer lowers the number of underfull sequences.
     """
@@ -135,12 +138,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_items: int = 4096
                 members += [m | {"offset": m["offset"] + at} for m in items[k]]
                 at += used[k]
             rows.append((level << 56 | group << 24 | n, at, at >= nearly_full * capacity, members))
-        struct = pa.struct({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int32(), "offset": pa.int32()})
-        kinds = {"sequence_id": pa.int64(), "used": pa.int32(), "full": pa.bool_(), "members": pa.list_(struct)}
+        member = pa.struct([pa.field(f.name, f.type) for f in table["members"].type.value_type])
+        kinds = {"sequence_id": pa.int64(), "used": pa.int32(), "full": pa.bool_(), "members": pa.list_(member)}
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
 
-    one = F.struct("doc_id", "piece", F.col("length").cast("int").alias("length"), F.lit(0).alias("offset"))
-    waiting = pieces.select(F.array(one).cast(_MEMBERS).alias("members"))
+    waiting = pieces.select(F.array(F.struct(*pieces.columns, F.lit(0).cast("long").alias("offset"))).alias("members"))
+    sequence = f"sequence_id long, used int, full boolean, members {dict(waiting.dtypes)['members']}"
     left, final, level = waiting.count(), [], 0
     while left:
         groups = -(-left // group_items)
@@ -148,7 +151,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_items: int = 4096
         first = F.col("members")[0]
         bucket = F.pmod(F.xxhash64(first["doc_id"], first["piece"], F.lit(level)), F.lit(groups))
         dealt = waiting.withColumns({"level": F.lit(level), "bucket": bucket})
-        packed = cut_lineage(dealt.groupBy("bucket").applyInArrow(pack, _SEQUENCES))
+        packed = cut_lineage(dealt.groupBy("bucket").applyInArrow(pack, sequence))
         underfull = packed.where("not full").count()
         if groups == 1 or underfull > 0.9 * left:
             final.append(packed)
@@ -156,9 +159,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_items: int = 4096
         final.append(packed.where("full"))
         waiting, left = packed.where("not full").select("members"), underfull
     if not final:
-        return pieces.select("doc_id", "piece", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     sequences = final[0]
     for more in final[1:]:
         sequences = sequences.union(more)
     placed = sequences.select("sequence_id", F.explode("members").alias("m"))
-    return placed.select("m.doc_id", "m.piece", "sequence_id", F.col("m.offset").cast("long").alias("offset"))
+    return placed.select(*(f"m.{c}" for c in pieces.columns), "sequence_id", "m.offset")

@@ -63,7 +63,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 4096."""
     pieces = packing.token_pieces(_documents(spark, folder), packing.word_tokenizer_path(), capacity=4096, end_id=1)
     pieces = cut_lineage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return pieces.join(packing.pack_pieces(pieces, capacity=4096), ["doc_id", "piece"])
+    return packing.pack_pieces(pieces, capacity=4096)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
