@@ -3,9 +3,10 @@
 ``input_folder`` holds the raw inputs as one Parquet file per table
 (``sale_rows``, ``sale_text_rows``, ``category_rows``, ``category_downloads``,
 ``employee_api_calls``). Each function reads what it needs, runs the job and
-returns the result as a DataFrame. Jobs that write tables write them under
-the session's shared folder (``spark.checkpoint.dir``) and return the table
-as read back.
+returns the result as a DataFrame. Jobs that write tables take the warehouse
+they write to as ``wh`` and return the table as read back. Without one they use
+a new warehouse under the session's shared folder (``spark.checkpoint.dir``),
+which suits a trial run; a scheduled job passes its lasting warehouse.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from starforge.catalog import read_table, table_path
 from starforge.functions.dates import as_date, date_parts
 from starforge.operators import approx, quality
-from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension, day_count
-from starforge.operators.keys import bounded_broadcast, lookup_key, with_gap_free_key
+from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension
+from starforge.operators.keys import lookup_key, with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
-from starforge.plans import refresh, reports, text_sales
+from starforge.plans import refresh, reports, text_sales, versions
 from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.sinks.files import write_files
@@ -74,14 +75,14 @@ def recorded_date_keys(spark: SparkSession, folder: str) -> DataFrame:
         dim_key="date_id",
         key_alias="date_id",
         keep=("sale_id", "recorded_at", "date_id"),
-        dim_rows=day_count(RECORDED_CALENDAR_START, RECORDED_CALENDAR_END),
+        calendar=True,
     )
 
 
 # --- fact -------------------------------------------------------------------
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """The sales fact against the standard 2017-2020 calendar.
 
     The landed sales' schema is checked first; a mismatch stops the build.
@@ -90,7 +91,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     replacing earlier content), and the fact is returned as written.
     """
     sales = require_schema(_sales(spark, folder), EXPECTED_SALES_SCHEMA)
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     calendar = wh.land(date_dimension(spark), refresh.DIM_DATE)
     return wh.land(fact_plan.sales_fact_between(sales, calendar=calendar), refresh.FACT_SALES)
 
@@ -143,6 +144,11 @@ def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_share_by_year(_sales(spark, folder))
 
 
+def sales_by_category_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals per category display name."""
+    return reports.sales_by_category_name(_sales(spark, folder), read_table(spark, folder, "category_rows"))
+
+
 def seller_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: first and last sale day, days with sales, sale count and total."""
     return reports.seller_activity(_sales(spark, folder))
@@ -153,7 +159,6 @@ def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_sales_growth(_sales(spark, folder))
 
 
-
 # --- data quality -----------------------------------------------------------
 
 
@@ -187,18 +192,28 @@ LATEST_ORDER = ("recorded_at", "sale_date", "amount", "employee_id", "category_i
 LATEST_COLUMNS = ("employee_id", "category_id", "sale_date", "amount", "recorded_at")
 
 
-def latest_sale_version(spark: SparkSession, folder: str) -> DataFrame:
+def latest_sale_version(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Upsert the sales into gold.sales_latest, keyed by sale number.
 
     Later recordings replace earlier ones (ties broken by date, amount,
     employee, category); rows with a NULL sale number go to quarantine.
     """
     return upsert_latest(
-        _warehouse(spark), "gold.sales_latest", _sales(spark, folder), "sale_rows",
+        wh or _warehouse(spark), "gold.sales_latest", _sales(spark, folder),
         key="sale_id", order=LATEST_ORDER, carry=LATEST_COLUMNS,
     )
 
 
+def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each sale with the time in which it was the valid one."""
+    return versions.sale_version_history(_sales(spark, folder))
+
+
+def restated_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's sales as known at its close and today, split into late and corrected ones."""
+    return versions.restated_monthly_totals(_sales(spark, folder))
+
+
 def category_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Category names equal once case, outer spaces and Unicode form are ignored."""
     return quality.name_collisions(read_table(spark, folder, "category_rows"), "category_name", "category_id")
@@ -227,14 +242,14 @@ def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> Dat
 def category_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Category rows numbered 1..N in name order (code points, NULL first), then id."""
     cats = read_table(spark, folder, "category_rows")
-    keyed = with_gap_free_key(cats, [F.col("category_name").asc_nulls_first(), F.col("category_id").asc_nulls_first()], "category_key")
+    keyed = with_gap_free_key(cats, [F.col("category_name").asc_nulls_first(), F.col("category_id").asc_nulls_first()], "category_key", span=F.substring("category_name", 1, 1))
     return keyed.select("category_key", "category_id", "category_name")
 
 
 def sale_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale row numbered 1..N in arrival order, without gaps."""
     order = ["recorded_at", "sale_id", "sale_date", "amount", "employee_id", "category_id"]
-    keyed = with_gap_free_key(_sales(spark, folder), [F.col(c).asc_nulls_first() for c in order], "row_key")
+    keyed = with_gap_free_key(_sales(spark, folder), [F.col(c).asc_nulls_first() for c in order], "row_key", span=F.to_date("recorded_at"))
     return keyed.select("row_key", "sale_id", "employee_id", "category_id", "sale_date", "amount", "recorded_at")
 
 
@@ -248,7 +263,7 @@ def employee_lookup_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a fresh folder under the session's shared storage."""
+    """For a single run: a warehouse in a fresh folder under the shared storage."""
     return Warehouse.on_folder(spark, new_work_dir(spark, "warehouse"))
 
 
@@ -263,40 +278,40 @@ def file_sources(spark: SparkSession, folder: str) -> refresh.Sources:
     )
 
 
-def land_categories(spark: SparkSession, folder: str) -> DataFrame:
+def land_categories(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Land the category file unchanged as bronze.categories."""
-    return _warehouse(spark).land(file_sources(spark, folder).categories, refresh.BRONZE_CATEGORIES)
+    return (wh or _warehouse(spark)).land(file_sources(spark, folder).categories, refresh.BRONZE_CATEGORIES)
 
 
-def land_employees(spark: SparkSession, folder: str) -> DataFrame:
+def land_employees(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Land one employee name per API call as bronze.employees, failures inline."""
-    return _warehouse(spark).land(file_sources(spark, folder).employees, refresh.BRONZE_EMPLOYEES)
+    return (wh or _warehouse(spark)).land(file_sources(spark, folder).employees, refresh.BRONZE_EMPLOYEES)
 
 
-def dim_category(spark: SparkSession, folder: str) -> DataFrame:
+def dim_category(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """gold.dim_category: an unchanged copy of the landed categories."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     wh.land(file_sources(spark, folder).categories, refresh.BRONZE_CATEGORIES)
     return wh.promote(refresh.BRONZE_CATEGORIES, refresh.DIM_CATEGORY)
 
 
-def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
+def dim_employee(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """gold.dim_employee: an unchanged copy of the landed employee names."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     wh.land(file_sources(spark, folder).employees, refresh.BRONZE_EMPLOYEES)
     return wh.promote(refresh.BRONZE_EMPLOYEES, refresh.DIM_EMPLOYEE)
 
 
-def promote_table(spark: SparkSession, folder: str) -> DataFrame:
+def promote_table(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Land the sales, then promote bronze.sales to gold.sales unchanged."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     wh.land(file_sources(spark, folder).sales, refresh.BRONZE_SALES)
     return wh.promote(refresh.BRONZE_SALES, "gold.sales")
 
 
-def self_promotion_rejected(spark: SparkSession, folder: str) -> DataFrame:
+def self_promotion_rejected(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Promoting bronze.sales onto itself is refused and leaves it intact."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     wh.land(file_sources(spark, folder).sales, refresh.BRONZE_SALES)
     try:
         wh.promote(refresh.BRONZE_SALES, refresh.BRONZE_SALES)
@@ -314,22 +329,24 @@ def parquet_sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*[c for c in back.columns if c != "sale_year"], F.col("sale_year").cast("int").alias("sale_year"))
 
 
-def refresh_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_bronze(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Land all three sources; row count of each landed table."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     return refresh.table_counts(wh, refresh.refresh_bronze(wh, file_sources(spark, folder)))
 
 
-def refresh_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_dimensions(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Rebuild the three dimensions from freshly landed tables; their row counts."""
-    wh = _warehouse(spark)
-    refresh.refresh_bronze(wh, file_sources(spark, folder))
+    wh = wh or _warehouse(spark)
+    sources = file_sources(spark, folder)
+    wh.land(sources.categories, refresh.BRONZE_CATEGORIES)
+    wh.land(sources.employees, refresh.BRONZE_EMPLOYEES)
     return refresh.table_counts(wh, refresh.refresh_dimensions(wh))
 
 
-def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_star(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """The full daily refresh; row count of each of the seven tables."""
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     return refresh.table_counts(wh, refresh.refresh_star(wh, file_sources(spark, folder)))
 
 
@@ -370,7 +387,7 @@ def employee_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
     calls = _calls(spark, folder)
     names = resolve_with_retries(calls).select("employee_id", "employee_name", F.lit(True).alias("called"))
-    return per_key.join(bounded_broadcast(names, bound_from=calls), "employee_id", "left").select(
+    return per_key.join(names, "employee_id", "left").select(
         "employee_id", "employee_name", F.coalesce("called", F.lit(False)).alias("called"), "sale_rows"
     )
 
@@ -392,8 +409,8 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
     calls = _calls(spark, folder)
     names = resolve_with_retries(calls).select("employee_id", "employee_name")
     cats = _category_names(spark, folder)
-    wide = rows.join(bounded_broadcast(names, bound_from=calls), "employee_id", "left").join(
-        bounded_broadcast(cats, bound_from=read_table(spark, folder, "category_rows")), "category_id", "left"
+    wide = rows.join(names, "employee_id", "left").join(
+        cats, "category_id", "left"
     )
     return wide.select(
         "sale_id", "date_id", "calendar_date", "year", "month",
@@ -405,7 +422,7 @@ def top_employees_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ten sellers with the largest sales total per calendar year."""
     calls = _calls(spark, folder)
     names = resolve_with_retries(calls).select("employee_id", "employee_name")
-    return reports.top_employees_by_year(_sales(spark, folder), names, names_bound=calls)
+    return reports.top_employees_by_year(_sales(spark, folder), names)
 
 
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,9 +433,9 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     emp_ids = calls.select(F.col("employee_id").alias("key_value")).distinct()
     cat_ids = cats.select(F.col("category_id").alias("key_value")).distinct()
     out = None
-    for kind, column, ids, source in (("employee", "employee_id", emp_ids, calls), ("category", "category_id", cat_ids, cats)):
+    for kind, column, ids in (("employee", "employee_id", emp_ids), ("category", "category_id", cat_ids)):
         counted = fact.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("fact_rows"))
-        known = bounded_broadcast(ids.where(F.col("key_value").isNotNull()), bound_from=source)
+        known = ids.where(F.col("key_value").isNotNull())
         orphans = counted.join(known, "key_value", "left_anti")
         part = orphans.select(F.lit(kind).alias("key_kind"), F.col("key_value").cast("bigint").alias("key_value"), "fact_rows")
         out = part if out is None else out.unionByName(part)
@@ -445,26 +462,26 @@ EXPORTS = "bronze.sales_exports"
 EXPORTS_QUARANTINE = "bronze.sales_exports_quarantine"
 
 
-def parse_sale_text(spark: SparkSession, folder: str) -> DataFrame:
+def parse_sale_text(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Validate and type the export lines; valid rows land, rejects are quarantined."""
-    valid, _ = text_sales.land_sale_text(_warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
+    valid, _ = text_sales.land_sale_text(wh or _warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
     return valid
 
 
-def quarantine_sale_text(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_sale_text(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Export lines failing validation, with the first failing column and raw cell."""
-    _, rejected = text_sales.land_sale_text(_warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
+    _, rejected = text_sales.land_sale_text(wh or _warehouse(spark), _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
     return rejected
 
 
-def fact_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales_all_sources(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """One fact from the database sales and the valid export lines, tagged by source.
 
     The export lines are checked and landed first (rejects to quarantine);
     the fact then reads the landed valid rows, and both sources share one
     calendar lookup (a single broadcast join over their union).
     """
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     exports, _ = text_sales.land_sale_text(wh, _text_rows(spark, folder), EXPORTS, EXPORTS_QUARANTINE)
     cols = ["sale_id", "employee_id", "category_id", "sale_date", "amount"]
     both = (
@@ -472,21 +489,20 @@ def fact_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(exports.select(*cols, F.lit("export").alias("source")))
     )
     calendar = date_dimension(spark)
-    n = day_count(fact_plan.DEFAULT_CALENDAR_START, fact_plan.DEFAULT_CALENDAR_END)
     fact = lookup_key(
         both, calendar, fact_value=as_date("sale_date"), dim_value="calendar_date", dim_key="date_id",
-        key_alias="date_id", keep=(*fact_plan.FACT_COLUMNS, "source"), dim_rows=n,
+        key_alias="date_id", keep=(*fact_plan.FACT_COLUMNS, "source"), calendar=True,
     )
     return wh.land(fact, "gold.fact_sales_all_sources")
 
 
-def remote_category_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def remote_category_ingest(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
     """Land the union of the latest downloaded category files as bronze.categories.
 
     Fails, writing nothing, when any file's latest fetch failed, is ambiguous
     or does not decode; decoded files are staged before the table is replaced.
     """
-    wh = _warehouse(spark)
+    wh = wh or _warehouse(spark)
     return wh.land(lambda: ingest_category_files(read_table(spark, folder, "category_downloads")), refresh.BRONZE_CATEGORIES)
 
 

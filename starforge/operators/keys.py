@@ -1,15 +1,13 @@
 """Key operators: surrogate-key lookup and gap-free surrogate keys.
 
 ``lookup_key`` swaps a natural value (a date, a code) for a dimension's
-surrogate key with an inner equi-join. The dimension side is broadcast only
-after its row count is proven to be under a bound; beyond it the join is left
-to the planner (sort-merge, or adaptive execution's runtime choice).
+surrogate key with an inner equi-join. Spark chooses the join by the sizes it
+knows. Only a calendar, whose size follows from its two dates, is marked for
+broadcast, because Spark cannot know the size of a generated table.
 
 ``with_gap_free_key`` numbers rows 1..N in a total order without sending all
-rows to one task: rows are range-partitioned on the order (plus a tie-breaker
-so that one heavily repeated value is still split), sorted within partitions,
-materialised once in the shared checkpoint folder, and each partition's
-offset is the sum of the sizes of the partitions before it.
+rows to one task: they are numbered within consecutive stretches of the order,
+and each stretch starts after the rows of those before it.
 """
 
 from __future__ import annotations
@@ -19,34 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.storage import cut_lineage
-
-# Largest dimension (in rows) that is broadcast to every task without asking.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(
-    df: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    known_rows: int | None = None,
-    bound_from: DataFrame | None = None,
-) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
-
-    ``known_rows`` lets a caller that generated the table (a calendar) skip the
-    check. ``bound_from`` is a table with at least as many rows as ``df``
-    (the input ``df`` was grouped or filtered from): counting that plain scan
-    proves the bound without computing ``df`` twice. Otherwise a bounded
-    count of ``df`` itself (at most ``max_rows + 1`` rows) decides.
-    """
-    if known_rows is not None:
-        rows = known_rows
-    else:
-        probe = bound_from if bound_from is not None else df
-        rows = probe.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lookup_key(
     facts: DataFrame,
     dim: DataFrame,
@@ -55,8 +25,7 @@ def lookup_key(
     dim_key: str,
     key_alias: str,
     keep: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    dim_rows: int | None = None,
+    calendar: bool = False,
 ) -> DataFrame:
     """Inner-join facts to ``dim`` on a value and return ``keep`` plus the key.
 
@@ -64,59 +33,38 @@ def lookup_key(
     facts are kept. The dimension is narrowed to its two columns and renamed
     before the join, so fact columns with any names (``id``, ``year``) never
     clash with it. ``keep`` names the output columns in order, with
-    ``key_alias`` among them where the key belongs.
+    ``key_alias`` among them where the key belongs. ``calendar`` says that the
+    dimension is a calendar, one short row per day.
     """
     value_col = "__lookup_value"
     key_col = "__lookup_key"
     narrowed = dim.select(F.col(dim_value).alias(value_col), F.col(dim_key).alias(key_col))
-    narrowed = bounded_broadcast(narrowed, max_broadcast_rows, dim_rows)
+    narrowed = F.broadcast(narrowed) if calendar else narrowed
     fact_cols = [c for c in keep if c != key_alias]
     left = facts.select(*[F.col(c) for c in fact_cols], fact_value.alias(value_col))
     joined = left.join(narrowed, on=value_col, how="inner")
     return joined.select(*[F.col(key_col).alias(c) if c == key_alias else F.col(c) for c in keep])
 
 
-def with_gap_free_key(
-    df: DataFrame,
-    order: Sequence[Column],
-    key: str,
-    partitions: int | None = None,
-) -> DataFrame:
+def with_gap_free_key(df: DataFrame, order: Sequence[Column], key: str, span: Column) -> DataFrame:
     """Add ``key`` = 1..N without gaps, increasing with ``order``.
 
-    Rows equal on every order column take consecutive keys in an unspecified
-    order. The result is deterministic for a given input however it is split,
-    up to the interchange of such equal rows.
+    ``span`` cuts the order into consecutive stretches: it must never fall while
+    the order rises (the day of a leading timestamp, the first letter of a
+    leading name). Stretches are counted, rows are numbered within their
+    stretch, and the rows of earlier stretches are added. Rows equal on every
+    order column take consecutive keys in an unspecified order.
     """
-    spark = df.sparkSession
-    # Range partitions default to at least the input's own split count, so a
-    # partition holds about one input split whatever the table's size.
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    # The tie-breaker lets the range partitioner split a value repeated on a
-    # large share of the rows, instead of sending all its copies to one task.
-    tie = F.monotonically_increasing_id().alias("__tie")
-    ranked = (
-        df.select("*", tie)
-        .repartitionByRange(n_parts, *order, F.col("__tie"))
-        .sortWithinPartitions(*order, F.col("__tie"))
-        .select(
-            "*",
-            F.spark_partition_id().alias("__part"),
-            F.monotonically_increasing_id().alias("__pos"),
-        )
-    )
-    ranked = cut_lineage(ranked)
-    sizes = ranked.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    # One row per partition: the running total runs over a tiny table.
-    offsets = sizes.select(
-        "__part",
-        "__first",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__before"),
-    ).fillna(0, subset=["__before"])
-    out = ranked.join(F.broadcast(offsets), on="__part").withColumn(
-        key, (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("bigint")
+    spanned = df.withColumn("__span", span)
+    sizes = spanned.groupBy("__span").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(F.col("__span").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per stretch: the running total runs over a small table.
+    before = sizes.select(F.col("__span").alias("__of"), F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__span").orderBy(*order))
+    numbered = spanned.withColumn("__within", within).join(before, F.col("__span").eqNullSafe(F.col("__of")))
+    return numbered.withColumn(key, (F.col("__before") + F.col("__within")).cast("bigint")).drop(
+        "__span", "__of", "__before", "__within"
     )
-    return out.drop("__tie", "__part", "__pos", "__first", "__before")
 
 
 # Reference SQL (DuckDB, input tables as views): category rows numbered in

@@ -24,10 +24,9 @@ from starforge.operators.calendar import (
     DEFAULT_CALENDAR_START,
     date_bounds,
     date_dimension,
-    day_count,
     to_date_value,
 )
-from starforge.operators.keys import bounded_broadcast, lookup_key
+from starforge.operators.keys import lookup_key
 
 FACT_COLUMNS = ("sale_id", "employee_id", "category_id", "date_id", "amount")
 
@@ -44,7 +43,7 @@ EXPECTED_SALES_SCHEMA = (
 DROP_REASONS = ("null_date", "before_calendar", "after_calendar")
 
 
-def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+def sales_fact(sales: DataFrame, calendar: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows for ``sales`` against ``calendar`` (calendar_date, date_id).
 
     Keeps repeated sales and repeated sale ids, NULL or unknown employee and
@@ -59,7 +58,7 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, calendar_rows: int | None
         dim_key="date_id",
         key_alias="date_id",
         keep=(*FACT_COLUMNS, *carry),
-        dim_rows=calendar_rows,
+        calendar=True,
     )
 
 
@@ -80,7 +79,7 @@ def sales_fact_between(
     if isinstance(sales.schema["sale_date"].dataType, DateType):
         sales = sales.where(F.col("sale_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end))))
     cal = date_dimension(spark, start, end) if calendar is None else calendar
-    return sales_fact(sales, cal, day_count(start, end))
+    return sales_fact(sales, cal)
 
 
 def drop_reason(sale_date, start, end):
@@ -114,13 +113,12 @@ def reconcile(sales: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALEND
     calendar or has a reason, never both and never neither.
     """
     spark = sales.sparkSession
-    n = day_count(start, end)
     found = date_dimension(spark, start, end).select(
         F.col("calendar_date").alias("__day"), F.lit(True).alias("__in_calendar")
     )
     labelled = sales.select(
         as_date("sale_date").alias("__day"), drop_reason("sale_date", start, end).alias("__reason")
-    ).join(bounded_broadcast(found, known_rows=n), on="__day", how="left")
+    ).join(F.broadcast(found), on="__day", how="left")
     counts = labelled.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.coalesce(F.col("__in_calendar"), F.lit(False))).alias("fact_rows"),
@@ -182,4 +180,4 @@ def covering_sales_fact(sales: DataFrame) -> DataFrame:
     lo, hi = date_bounds(sales, "sale_date")
     if lo is None:
         lo, hi = dt.date(2000, 1, 2), dt.date(2000, 1, 1)
-    return sales_fact(sales, date_dimension(spark, lo, hi), day_count(lo, hi))
+    return sales_fact(sales, date_dimension(spark, lo, hi))

@@ -1,35 +1,36 @@
 """Incremental loads: append only what was recorded since the last load.
 
-Rows are taken in batches by the calendar date of a recording timestamp,
-oldest first. A job takes the next ``days_per_job`` pending dates, writes
-their rows into a folder of its own (named after its first and last date),
-and only then commits: it appends one row per date, with the folder's name,
-to a small commit log. Readers read exactly the committed folders.
+The load remembers the greatest recording time it has landed. A run takes the
+rows recorded after it, in batches by calendar date, oldest first. Each job
+writes the rows of the next ``days_per_job`` dates into a folder of its own and
+only then commits: it appends the folder's name and the greatest recording time
+in it to a small commit log. Readers read exactly the committed folders.
 Consequences:
 
-* dates up to the last committed one are never taken again, so nothing is
-  applied twice, and a run reads only rows recorded after that date;
-* a job that stopped half-way left a folder no commit names; it is never
-  read, and a restart that forms the same batch overwrites it;
-* restarting needs no cleanup: it resumes after the last committed date.
+* rows that arrive later on a day already begun are taken by the next run, for
+  the mark is a time and not a date;
+* nothing recorded up to the mark is taken again, so nothing is applied twice;
+* a job that stopped half-way left a folder that no commit names; it is never
+  read, and a restart needs no cleanup.
 
-One folder per job (not per date) keeps the file count low when a backlog
-of many days is caught up at once; a daily run writes one folder per day.
+Recording times are compared in the column's own type, so the session's time
+zone does not matter for times without a zone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.warehouse import FolderStore
 
 BatchHook = Callable[[list[dt.date]], None]
 
-LOG_SCHEMA = "load_date date, batch string"
+LOG_SCHEMA = "batch string, recorded_to string"
 
 
 class IncrementalLoad:
@@ -55,36 +56,28 @@ class IncrementalLoad:
     def _log(self) -> DataFrame | None:
         return self.store.read(self.log_table) if self.store.exists(self.log_table) else None
 
-    def committed(self) -> set[dt.date]:
+    def recorded_to(self) -> str | None:
+        """The greatest recording time landed so far, as text that sorts by time."""
         log = self._log()
-        return set() if log is None else {r[0] for r in log.select("load_date").distinct().collect()}
+        return None if log is None else log.agg(F.max("recorded_to")).first()[0]
 
-    def last_committed(self) -> dt.date | None:
-        done = self.committed()
-        return max(done) if done else None
+    def _newer(self, source: DataFrame) -> DataFrame:
+        """Rows recorded after the mark; the predicate reaches the scan."""
+        mark = self.recorded_to()
+        return source if mark is None else source.where(F.col(self.recorded_at) > self._time(source, mark))
 
-    def pending_dates(self, source: DataFrame) -> list[dt.date]:
-        """Recorded dates after the last committed one, oldest first.
+    def _time(self, source: DataFrame, text: str) -> Column:
+        return F.lit(text).cast(source.schema[self.recorded_at].dataType)
 
-        Batches commit in date order, so everything up to the last committed
-        date is loaded. The watermark becomes a range predicate on the
-        recording timestamp, which reaches the scan: a daily run reads only
-        the row groups recorded since the previous run, not the whole table.
-        """
-        last = self.last_committed()
-        ts = F.col(self.recorded_at)
-        newer = source if last is None else source.where(ts >= F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
-        dates = newer.select(F.to_date(ts).alias("d")).distinct().collect()
+    def pending_dates(self, source: DataFrame) -> list[dt.date]:
+        """Dates with rows recorded after the mark, oldest first."""
+        dates = self._newer(source).select(F.to_date(self.recorded_at).alias("d")).distinct().collect()
         return sorted(r[0] for r in dates if r[0] is not None)
 
-    def _batch_rows(self, source: DataFrame, dates: list[dt.date]) -> DataFrame:
-        # The range predicate reaches the scan and skips row groups outside the
-        # batch; the date test keeps exactly the batch's own dates.
-        ts = F.col(self.recorded_at)
-        return source.where(
-            (ts >= F.lit(dt.datetime.combine(dates[0], dt.time())))
-            & (ts < F.lit(dt.datetime.combine(dates[-1] + dt.timedelta(days=1), dt.time())))
-            & F.to_date(ts).isin(dates)
+    def _of_dates(self, rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+        when = F.col(self.recorded_at)
+        return rows.where(
+            (when >= self._time(rows, f"{first} 00:00:00")) & (when < self._time(rows, f"{last + dt.timedelta(days=1)} 00:00:00"))
         )
 
     def run(self, source: DataFrame, days_per_job: int = 1, after_write: BatchHook | None = None, max_jobs: int | None = None) -> int:
@@ -94,20 +87,22 @@ class IncrementalLoad:
         is committed (for monitoring); ``max_jobs`` stops early, as a
         scheduler's time budget would.
         """
-        spark = source.sparkSession
-        pending = self.pending_dates(source)
-        applied = 0
+        spark, when = source.sparkSession, F.col(self.recorded_at)
+        newer, pending, applied = self._newer(source), self.pending_dates(source), 0
         for i in range(0, len(pending), days_per_job):
             if max_jobs is not None and i // days_per_job >= max_jobs:
                 break
             dates = pending[i : i + days_per_job]
-            batch = f"b_{dates[0]:%Y%m%d}_{dates[-1]:%Y%m%d}"
-            folder = f"{self.store.location(self.table)}/{batch}"
-            self.transform(self._batch_rows(source, dates)).write.mode("overwrite").format(self.store.format).save(folder)
+            rows = self._of_dates(newer, dates[0], dates[-1])
+            # The mark is taken before the rows are written: rows that reach
+            # the source in between are newer and stay for the next run.
+            mark = rows.agg(F.date_format(F.max(when), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+            batch = f"b_{dates[0]:%Y%m%d}_{dates[-1]:%Y%m%d}_{uuid.uuid4().hex[:12]}"
+            landed = self.transform(rows.where(when <= self._time(source, mark)))
+            landed.write.format(self.store.format).save(f"{self.store.location(self.table)}/{batch}")
             if after_write is not None:
                 after_write(dates)
-            log = spark.createDataFrame([(d, batch) for d in dates], LOG_SCHEMA)
-            self.store.write(log, self.log_table, "append")
+            self.store.write(spark.createDataFrame([(batch, mark)], LOG_SCHEMA), self.log_table, "append")
             applied += len(dates)
         return applied
 

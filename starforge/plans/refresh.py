@@ -5,8 +5,8 @@ source leaves its landed table as it was and does not stop the others; the
 failure is raised once all were tried). ``refresh_dimensions`` rebuilds the
 three dimensions from the raw layer. ``refresh_star`` runs both and then the
 fact, which reads the calendar written in the same run. Every table is
-replaced whole through the warehouse's staged replace, so rerunning after a
-stop needs no cleanup and a finished refresh rerun changes nothing.
+replaced whole, in one step, so rerunning after a stop needs no cleanup and a
+finished refresh rerun changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension, day_count
+from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension
 from starforge.operators.schema import require_schema
 from starforge.plans.fact import EXPECTED_SALES_SCHEMA, ReconciliationError, reconcile, sales_fact
 from starforge.plans.warehouse import Warehouse
@@ -77,7 +77,7 @@ def refresh_dimensions(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_
     _done(on_table, DIM_CATEGORY)
     wh.promote(BRONZE_EMPLOYEES, DIM_EMPLOYEE)
     _done(on_table, DIM_EMPLOYEE)
-    wh.land(date_dimension(wh.read(BRONZE_SALES).sparkSession, start, end), DIM_DATE)
+    wh.land(date_dimension(wh.store.spark, start, end), DIM_DATE)
     _done(on_table, DIM_DATE)
     return [DIM_CATEGORY, DIM_EMPLOYEE, DIM_DATE]
 
@@ -90,7 +90,7 @@ def build_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR
     """
     sales = require_schema(wh.read(BRONZE_SALES), EXPECTED_SALES_SCHEMA)
     calendar = wh.read(DIM_DATE).select("calendar_date", "date_id")
-    wh.land(sales_fact(sales, calendar, day_count(start, end)), FACT_SALES)
+    wh.land(sales_fact(sales, calendar), FACT_SALES)
     check_fact(wh, start, end)
     _done(on_table, FACT_SALES)
     return FACT_SALES
@@ -118,7 +118,7 @@ def refresh_star(wh: Warehouse, sources: Sources, start=DEFAULT_CALENDAR_START,
 
 def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     """One row per table with its row count, counted in a single job."""
-    spark = wh.read(tables[0]).sparkSession
+    spark = wh.store.spark
     labelled = None
     for t in tables:
         part = wh.read(t).select(F.lit(t).alias("table_name"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import parse_amount, parse_date, parse_id, stripped
-from starforge.operators.partitioning import spread_for_cpu
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.files import read_files
 
@@ -34,14 +33,15 @@ _PARSERS = {
 }
 
 
-def read_sale_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_sale_exports(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read export CSV files header-first with the all-text schema.
 
-    Adds what the checks report about a line: ``source_file`` (the file it
+    Files whose cells hold line breaks need ``line_breaks``, which reads each
+    file in one task; others are split. Adds what the checks report about a line: ``source_file`` (the file it
     came from) and a unique ``row_no``. CSV readers do not expose line
     numbers, so ``line_no`` is NULL for lines read this way.
     """
-    df = read_files(spark, path, "csv", EXPORT_SCHEMA, multiLine="true", escape='"')
+    df = read_files(spark, path, "csv", EXPORT_SCHEMA, multiLine=str(line_breaks).lower(), escape='"')
     return df.select(
         F.monotonically_increasing_id().alias("row_no"),
         F.col("_metadata.file_path").alias("source_file"),
@@ -56,7 +56,7 @@ def check_sale_text(rows: DataFrame) -> DataFrame:
     Three projections, each computing its expressions once per row: strip
     every cell, parse the stripped cells, then name the first failure.
     """
-    step1 = spread_for_cpu(rows).select("*", *[stripped(F.col(c)).alias(f"__s_{c}") for c in CELL_COLUMNS])
+    step1 = rows.select("*", *[stripped(F.col(c)).alias(f"__s_{c}") for c in CELL_COLUMNS])
     step2 = step1.select("*", *[_PARSERS[c](F.col(f"__s_{c}")).alias(f"__{c}") for c in CELL_COLUMNS])
     reason = F.lit(None).cast("string")
     for c in reversed(CELL_COLUMNS):

@@ -1,141 +1,123 @@
 """Upserts into a table keyed by one column: later recordings replace earlier ones.
 
-The stored table is split into hash buckets of the key (one folder per
-bucket). A batch touches only the buckets its keys fall in: those buckets are
-read back, unioned with the batch's rows and grouped by key in one
-aggregation whose winner is the greatest row on the ordering columns (a
-partial max over a struct, so a key updated a million times is combined on
-every task first). Untouched buckets are neither read nor written, so the
-cost of a batch follows the batch, not the table.
-
-Crash safety comes from a small redo log:
-
-1. the merged buckets are written to a staging folder (a failure here leaves
-   the table as it was, and the batch is simply run again);
-2. the log records the batch as *staged*, naming that folder;
-3. the staged buckets replace the stored ones (Spark's overwrite save mode
-   with dynamic partition overwrite: only those buckets are replaced);
-4. the log records the batch as *done*.
-
-Before any batch, staged-but-not-done batches are finished by repeating step
-3 from their staged copy (it replaces the same buckets with the same rows), so
-a stop anywhere never loses or doubles a batch. Applying a batch id that is already done changes nothing. Rows with a
-NULL key cannot be merged; they are appended to a quarantine table.
+The table is split into hash buckets of the key. A small manifest names the
+folder that holds each bucket and how many buckets there are, so the count
+cannot differ between batches. A batch reads back only the buckets its keys fall
+in, writes their merged rows once into a folder of its own, and then switches the
+manifest to it in one step. A stop before the switch leaves the table as it was,
+and the batch is simply sent again.
+
+Every bucket keeps the distinct rows it has seen and how often each came in its
+first batch. A row that is sent again, in whatever batch, is recognised by its
+values and changes nothing. Rows with a NULL key cannot be merged; they are
+quarantined in a bucket of their own under the same rules. Folders that the
+manifest no longer names are never read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starforge.operators.quality import latest_versions
 from starforge.plans.warehouse import FolderStore, Warehouse
 
+MANIFEST = "_buckets.json"
 BUCKET = "__bucket"
-LOG_SCHEMA = "batch_id string, state string, staged string"
+COPIES = "copies"
+QUARANTINE = -1
 
 
-def _bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _manifest(store: FolderStore, table: str) -> dict | None:
+    path = f"{store.location(table)}/{MANIFEST}"
+    return json.loads(store.paths.read_text(path)) if store.paths.exists(path) else None
 
 
-def _log(wh: Warehouse, table: str) -> list[tuple[str, str, str]]:
-    log_table = f"{table}__batches"
-    if not wh.exists(log_table):
-        return []
-    return [tuple(r) for r in wh.read(log_table).collect()]
+def _stored(store: FolderStore, table: str, manifest: dict, buckets: Sequence[int]) -> DataFrame:
+    """Rows of the named buckets; a bucket without rows has no folder."""
+    schema = StructType.fromJson(manifest["schema"])
+    paths = [f"{store.location(table)}/{manifest['folders'][str(b)]}/{BUCKET}={b}" for b in buckets if str(b) in manifest["folders"]]
+    if not paths:
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).format(store.format).load(paths)
 
 
-def _finish_staged(wh: Warehouse, table: str) -> None:
-    """Complete the bucket replacement of every batch staged but not done."""
-    store = wh.store
-    entries = _log(wh, table)
-    done = {b for b, state, _ in entries if state == "done"}
-    for batch_id, state, staged in entries:
-        if state != "staged" or batch_id in done:
-            continue
-        _replace_buckets(store, staged, store.location(table))
-        _record(wh, table, batch_id, "done", staged)
-
-
-def _replace_buckets(store: FolderStore, staged: str, target: str) -> None:
-    """Replace the target's buckets present in ``staged`` with the staged rows."""
-    if not store.paths.exists(staged):
-        return
-    try:
-        rows = store.spark.read.format(store.format).load(staged)
-    except AnalysisException:
-        return  # an empty batch staged no files: nothing to replace
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .format(store.format)
-        .save(target)
-    )
-
-
-def _record(wh: Warehouse, table: str, batch_id: str, state: str, staged: str) -> None:
-    spark = wh.store.spark
-    wh.write(spark.createDataFrame([(batch_id, state, staged)], LOG_SCHEMA), f"{table}__batches", "append")
+def read_latest(wh: Warehouse, table: str) -> DataFrame:
+    """One row per key: the values of its latest version and the number of its rows."""
+    manifest = _manifest(wh.store, table)
+    if manifest is None:
+        raise LookupError(f"nothing has been merged into {table} yet")
+    rows = _stored(wh.store, table, manifest, range(manifest["buckets"]))
+    return rows.where("__latest").select(*manifest["columns"], F.col("__versions").alias(manifest["versions"]))
 
 
-def read_latest(wh: Warehouse, table: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return wh.read(table).drop(BUCKET)
+def read_quarantine(wh: Warehouse, table: str) -> DataFrame:
+    """Rows with a NULL key, each once, and how many copies of it came."""
+    manifest = _manifest(wh.store, table)
+    if manifest is None:
+        raise LookupError(f"nothing has been merged into {table} yet")
+    return _stored(wh.store, table, manifest, [QUARANTINE]).select(*manifest["columns"], COPIES)
 
 
 def upsert_latest(
     wh: Warehouse,
     table: str,
     rows: DataFrame,
-    batch_id: str,
     key: str,
     order: Sequence[str],
     carry: Sequence[str],
     versions: str = "versions",
     buckets: int = 64,
 ) -> DataFrame:
-    """Merge ``rows`` into ``table`` as batch ``batch_id``; returns the table afterwards."""
+    """Merge ``rows`` into ``table``; returns the table afterwards.
+
+    The version of a key is its greatest row on the ``order`` columns, NULL
+    lowest. ``buckets`` counts for a new table only.
+    """
     store = wh.store
     if not isinstance(store, FolderStore):
         raise TypeError("bucketed upserts need a folder-backed warehouse")
-    _finish_staged(wh, table)
-    if any(b == batch_id and state == "done" for b, state, _ in _log(wh, table)):
-        return read_latest(wh, table)
-
-    wh.write(rows.where(F.col(key).isNull()).withColumn("batch_id", F.lit(batch_id)), f"{table}__null_keys", "append")
-    fields = list(dict.fromkeys([*carry, *order]))
-    incoming = rows.where(F.col(key).isNotNull()).select(
-        key, *fields, F.lit(1).cast("bigint").alias("__weight"), _bucket_of(key, buckets).alias(BUCKET)
+    manifest = _manifest(store, table)
+    columns = list(dict.fromkeys([key, *carry, *order]))
+    count = manifest["buckets"] if manifest else buckets
+    bucket = F.when(F.col(key).isNull(), QUARANTINE).otherwise(F.pmod(F.xxhash64(key), F.lit(count))).cast("int")
+
+    seen = rows.groupBy(*columns).agg(F.count("*").alias("__new"))
+    seen = seen.select(*columns, F.lit(None).cast("bigint").alias("__old"), "__new")
+    folders = manifest["folders"] if manifest else {}
+    if manifest:
+        touched = [r[0] for r in rows.select(bucket.alias("b")).distinct().collect()]  # at most one value per bucket
+        stored = _stored(store, table, manifest, touched)
+        seen = seen.unionByName(stored.select(*columns, F.col(COPIES).alias("__old"), F.lit(None).cast("bigint").alias("__new")))
+    known = seen.groupBy(*columns).agg(F.coalesce(F.max("__old"), F.max("__new")).alias(COPIES))
+
+    merged = _with_latest(known.where(F.col(key).isNotNull()), key, order).unionByName(
+        known.where(F.col(key).isNull()).select("*", F.lit(None).cast("bigint").alias("__versions"), F.lit(False).alias("__latest"))
     )
-    if wh.exists(table):
-        # At most ``buckets`` values: only the stored buckets this batch
-        # touches are read (partition pruning) and rewritten.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            _record(wh, table, batch_id, "done", "")
-            return read_latest(wh, table)
-        stored = wh.read(table).where(F.col(BUCKET).isin(touched))
-        incoming = incoming.unionByName(stored.select(key, *fields, F.col(versions).alias("__weight"), BUCKET))
-    merged = latest_versions(incoming, key, order, carry, versions, weight="__weight")
-    # Group the merged rows by bucket before writing, so each task writes few
-    # bucket folders; adaptive execution splits an oversized bucket and
-    # coalesces small ones into files of a sensible size.
-    merged = merged.withColumn(BUCKET, _bucket_of(key, buckets)).hint("rebalance", BUCKET)
-
-    staged = f"{store.root}/_staging/{table.strip().lower()}-{uuid.uuid4().hex[:12]}"
-    merged.write.format(store.format).partitionBy(BUCKET).mode("error").save(staged)
-    _record(wh, table, batch_id, "staged", staged)
-    _replace_buckets(store, staged, store.location(table))
-    _record(wh, table, batch_id, "done", staged)
-    # The staging folder was made by this call and is now empty of buckets.
-    store.paths.delete(staged)
-    if not wh.exists(table):
-        # A first batch with no mergeable key leaves nothing stored yet.
-        return merged.drop(BUCKET).limit(0)
+    folder = f"batch-{uuid.uuid4().hex[:12]}"
+    path = f"{store.location(table)}/{folder}"
+    merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.format(store.format).partitionBy(BUCKET).save(path)
+    written = {name.partition("=")[2] for name in store.paths.folders(path)}
+    entry = {
+        "buckets": count,
+        "columns": [key, *carry],
+        "versions": versions,
+        "schema": json.loads(merged.schema.json()),
+        "folders": folders | dict.fromkeys(sorted(written), folder),
+    }
+    store.paths.replace_text(f"{store.location(table)}/{MANIFEST}", json.dumps(entry))
     return read_latest(wh, table)
+
+
+def _with_latest(known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Mark the greatest row of each key and count the key's rows."""
+    latest: list[Column] = [F.col(c).desc_nulls_last() for c in order]
+    return known.select(
+        "*",
+        F.sum(COPIES).over(Window.partitionBy(key)).alias("__versions"),
+        (F.row_number().over(Window.partitionBy(key).orderBy(*latest)) == 1).alias("__latest"),
+    )

@@ -1,35 +1,39 @@
 """The warehouse: named tables in layers, landing, promotion and save modes.
 
 Tables are named ``layer.table`` (``bronze.sales``, ``gold.dim_date``). A
-``FolderStore`` keeps each table as a Parquet folder under a root on shared
-storage; a ``JdbcStore`` keeps them in a database.
-
-Replacing a table is done in two steps so a failing source never touches it:
-the new content is first written to a staging location (this is where a
-failing source raises, with the old table untouched), then the table is
-overwritten from the staged copy with Spark's overwrite save mode. A rerun
-after a stop therefore needs no cleanup and converges to the same tables.
+``FolderStore`` keeps them as folders of files under a root on shared storage;
+a ``JdbcStore`` keeps them in a database. Tables keep their names from run to
+run and from session to session.
+
+A folder-backed table has two slots and a small pointer file. Replacing the
+table writes the slot that is not in use, once, and then switches the pointer.
+A write that fails at any step leaves the pointer, and so the table, as it was.
+The pointer also holds the table's schema, so a text column that the files are
+partitioned by comes back as text.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starforge.sinks import check_mode
 from starforge.sinks.files import write_files
-from starforge.sinks.jdbc import write_jdbc
-from starforge.sources.files import read_files
-from starforge.sources.jdbc import JdbcConnection, read_jdbc
-
+from starforge.sinks.jdbc import run_statements, write_jdbc
+from starforge.sources.jdbc import JdbcConnection, quoted, read_jdbc, read_jdbc_evenly
 
 # How common JDBC drivers word a missing table (Derby, PostgreSQL, H2: "does
 # not exist" / "not found"; MySQL: "doesn't exist").
 MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found")
 
+POINTER = "_current.json"
+SLOTS = ("slot_a", "slot_b")
+
 
 class TableExistsError(RuntimeError):
     """A write in ``error`` mode found the target table already there."""
@@ -44,11 +48,11 @@ def _norm(name: str) -> str:
 
 
 class _HadoopPaths:
-    """Existence checks and removal of folders this library staged, on any
-    Hadoop-compatible file system (local, HDFS, S3A)."""
+    """Small file operations on any Hadoop-compatible file system (local, HDFS, S3A)."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _fs(self, path: str):
@@ -63,6 +67,34 @@ class _HadoopPaths:
         p, fs = self._fs(path)
         fs.delete(p, True)
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders directly under ``path``."""
+        p, fs = self._fs(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file beside ``path`` and rename it over ``path`` in one step."""
+        fresh = f"{path}.{uuid.uuid4().hex[:12]}"
+        p, fs = self._fs(fresh)
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+        rename = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        how = self._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self._conf)
+        context.rename(p, self._jvm.org.apache.hadoop.fs.Path(path), how)
+
 
 class FolderStore:
     """Tables as folders of files (Parquet by default) under ``root``."""
@@ -76,34 +108,55 @@ class FolderStore:
     def location(self, table: str) -> str:
         return f"{self.root}/{_norm(table).replace('.', '/')}"
 
+    def _pointer(self, table: str) -> dict | None:
+        path = f"{self.location(table)}/{POINTER}"
+        return json.loads(self.paths.read_text(path)) if self.paths.exists(path) else None
+
     def exists(self, table: str) -> bool:
-        return self.paths.exists(self.location(table))
+        return self.paths.exists(f"{self.location(table)}/{POINTER}")
+
+    def tables(self) -> list[str]:
+        """Names of all tables that can be read."""
+        names = [f"{layer}.{name}" for layer in self.paths.folders(self.root) for name in self.paths.folders(f"{self.root}/{layer}")]
+        return [name for name in names if self.exists(name)]
 
     def read(self, table: str) -> DataFrame:
-        return read_files(self.spark, self.location(table), self.format)
+        found = self._pointer(table)
+        if found is None:
+            raise LookupError(f"there is no table {table} under {self.root}")
+        schema = StructType.fromJson(found["schema"])
+        return self.spark.read.schema(schema).format(self.format).load(f"{self.location(table)}/{found['slot']}").select(*map(_column, schema.names))
 
     def write(self, df: DataFrame, table: str, mode: str = "append", partition_by: Sequence[str] | None = None) -> None:
         mode = check_mode(mode)
-        if mode == "error" and self.exists(table):
+        found = self._pointer(table)
+        if mode == "error" and found:
             raise TableExistsError(f"table {table} already exists at {self.location(table)}")
-        write_files(df, self.location(table), self.format, mode, partition_by)
+        if mode == "ignore" and found:
+            return
+        if mode == "append" and found:
+            write_files(df, f"{self.location(table)}/{found['slot']}", self.format, "append", partition_by or found["partition_by"])
+            return
+        self.replace(df, table, partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
-        """Stage ``df`` fully, then overwrite ``table`` with the staged copy.
+        """Write ``df`` into the slot not in use, then point the table at it.
 
-        Reading the source (the step that can fail) happens while staging, so
-        a failure leaves the table as it was. The table is then replaced with
-        Spark's overwrite save mode from the staged files, and the staging
-        folder, made by this call, is removed.
+        ``df`` may read the table itself. The slot's earlier content, two
+        versions old, goes with Spark's overwrite save mode.
         """
-        staged = f"{self.root}/_staging/{_norm(table)}-{uuid.uuid4().hex[:12]}"
-        try:
-            write_files(df, staged, self.format, "error", partition_by)
-            write_files(read_files(self.spark, staged, self.format), self.location(table), self.format, "overwrite", partition_by)
-        finally:
-            # The staging folder was made by this call.
-            if self.paths.exists(staged):
-                self.paths.delete(staged)
+        found = self._pointer(table)
+        slot = SLOTS[1] if found and found["slot"] == SLOTS[0] else SLOTS[0]
+        write_files(df, f"{self.location(table)}/{slot}", self.format, "overwrite", partition_by)
+        nullable = StructType.fromJson(json.loads(df.schema.json()))
+        for column in nullable.fields:
+            column.nullable = True
+        entry = {"slot": slot, "partition_by": list(partition_by or []), "schema": json.loads(nullable.json())}
+        self.paths.replace_text(f"{self.location(table)}/{POINTER}", json.dumps(entry))
+
+
+def _column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 class JdbcStore:
@@ -130,7 +183,8 @@ class JdbcStore:
             raise
 
     def read(self, table: str) -> DataFrame:
-        return read_jdbc(self.spark, self.conn, table)
+        """The table, read in parallel slices when it has a whole-number column to slice by."""
+        return read_jdbc_evenly(self.spark, self.conn, table)
 
     def write(self, df: DataFrame, table: str, mode: str = "append", partition_by: Sequence[str] | None = None) -> None:
         mode = check_mode(mode)
@@ -139,10 +193,22 @@ class JdbcStore:
         write_jdbc(df, self.conn, table, mode, self.connections)
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
-        """Stage into ``<table>_staging``, then overwrite the table from it."""
-        staging = f"{table}_staging"
-        write_jdbc(df, self.conn, staging, "overwrite", self.connections)
-        write_jdbc(read_jdbc(self.spark, self.conn, staging), self.conn, table, "overwrite", self.connections, truncate=True)
+        """Replace the table's rows, and its columns if the new ones differ.
+
+        The rows are first written to a staging table, so a failing source
+        leaves the table alone. With equal columns the database then swaps the
+        rows in one transaction; otherwise the table is created anew from the
+        staging table, which is dropped only after that has worked.
+        """
+        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+        write_jdbc(df, self.conn, staging, "error", self.connections)
+        staged = read_jdbc(self.spark, self.conn, staging)
+        if self.exists(table) and read_jdbc(self.spark, self.conn, table).dtypes == staged.dtypes:
+            columns = ", ".join(quoted(c) for c in staged.columns)
+            run_statements(self.spark, self.conn, [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"])
+        else:
+            write_jdbc(self.read(staging), self.conn, table, "overwrite", self.connections)
+        run_statements(self.spark, self.conn, [f"DROP TABLE {staging}"])
 
 
 class Warehouse:
@@ -168,8 +234,7 @@ class Warehouse:
     def land(self, source: DataFrame | Callable[[], DataFrame], table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Copy a source into ``table`` unchanged, replacing the earlier content.
 
-        The source is read while staging; if reading fails, the landed table
-        stays as it was.
+        If reading the source fails, the landed table stays as it was.
         """
         df = source() if callable(source) else source
         self.store.replace(df, table, partition_by)

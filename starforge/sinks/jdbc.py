@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sinks import check_mode
 from starforge.sources.jdbc import JdbcConnection
@@ -39,3 +41,23 @@ def write_jdbc(
     if options:
         writer = writer.options(**options)
     writer.save()
+
+
+def run_statements(spark: SparkSession, conn: JdbcConnection, statements: Sequence[str]) -> None:
+    """Run SQL statements in the database, all in one transaction."""
+    jvm = spark.sparkContext._jvm
+    properties = jvm.java.util.Properties()
+    for name, value in conn.properties.items():
+        properties.setProperty(name, str(value))
+    opened = jvm.java.sql.DriverManager.getConnection(conn.url, properties)
+    try:
+        opened.setAutoCommit(False)
+        statement = opened.createStatement()
+        for sql in statements:
+            statement.executeUpdate(sql)
+        opened.commit()
+    except Exception:
+        opened.rollback()
+        raise
+    finally:
+        opened.close()

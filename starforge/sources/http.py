@@ -15,7 +15,8 @@ The decoders turn a call log into names:
 * ``names_from_calls(on_error="columns")``: the name only on success, with
   separate ``status`` and ``error`` columns;
 * ``resolve_with_retries``: one row per key, first success wins, else the
-  label of the last failure.
+  label of the last failure;
+* ``last_names``: one row per key, the outcome of its last call.
 
 A body is decoded with the charset named in its content type (parameter name
 and value case-insensitive), else UTF-8; invalid bytes become U+FFFD, one per
@@ -24,7 +25,6 @@ maximal invalid subpart. Nothing is trimmed or parsed.
 
 from __future__ import annotations
 
-import codecs
 from concurrent.futures import ThreadPoolExecutor
 import datetime as dt
 import time
@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-CALL_LOG_SCHEMA = (
+CALL_SCHEMA = (
     "employee_id bigint, attempt int, called_at timestamp_ntz, status int, "
     "content_type string, body binary, error string"
 )
@@ -45,6 +45,10 @@ CALL_LOG_SCHEMA = (
 # Statuses worth another attempt: throttling and transient server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+# Charsets that Spark decodes itself.
+UTF8_NAMES = ("utf-8", "utf8")
+LATIN1_NAMES = ("iso-8859-1", "latin-1", "latin1")
+
 Transport = Callable[[str, float], tuple[int, str | None, bytes | None]]
 
 
@@ -63,12 +67,12 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str | None, bytes |
         return err.code, err.headers.get("Content-Type") if err.headers else None, err.read()
 
 
-def _call_with_retries(url: str, transport: Transport, timeout: float, max_attempts: int, backoff: float):
+def _call_with_retries(url: str, transport: Transport, timeout: float, max_attempts: int, backoff: float, until_ok: bool):
     for attempt in range(1, max_attempts + 1):
         try:
             status, ctype, body = transport(url, timeout)
             yield attempt, dt.datetime.now(), int(status), ctype, body, None
-            if int(status) not in RETRY_STATUSES:
+            if int(status) == 200 or not until_ok and int(status) not in RETRY_STATUSES:
                 return
         except Exception as exc:  # the error text is the recorded outcome
             yield attempt, dt.datetime.now(), None, None, None, str(exc)
@@ -86,10 +90,12 @@ def fetch_keys(
     backoff: float = 0.5,
     partitions: int | None = None,
     concurrency: int = 4,
+    until_ok: bool = False,
 ) -> DataFrame:
     """Call ``<base_url>?id=<key>`` for every key row; one output row per attempt.
 
-    Repeated keys are called once per row. Keys are dealt over ``partitions``
+    ``call_id`` grows with the attempts of a key. Exceptions and transient
+    statuses are tried again, with ``until_ok`` every status but 200. Repeated keys are called once per row. Keys are dealt over ``partitions``
     tasks and each task keeps up to ``concurrency`` calls in flight, so the
     remote service sees at most ``partitions * concurrency`` open requests.
     """
@@ -100,7 +106,7 @@ def fetch_keys(
 
     def one_key(item):
         k, url = item
-        return [(k, *outcome) for outcome in _call_with_retries(url, send, timeout, max_attempts, backoff)]
+        return [(k, *outcome) for outcome in _call_with_retries(url, send, timeout, max_attempts, backoff, until_ok)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
@@ -111,7 +117,8 @@ def fetch_keys(
                 frame["attempt"] = frame["attempt"].astype("int32")
                 yield frame
 
-    return urls.repartition(n).mapInPandas(run, CALL_LOG_SCHEMA)
+    calls = urls.repartition(n).mapInPandas(run, CALL_SCHEMA)
+    return calls.select(F.monotonically_increasing_id().alias("call_id"), "*")
 
 
 # --- decoding ---------------------------------------------------------------
@@ -124,15 +131,13 @@ def charset_of(content_type: Column) -> Column:
 
 
 def decode_text(body: bytes | None, charset: str | None) -> str:
-    """Bytes to text with the named charset (UTF-8 if none or unknown)."""
+    """Bytes to text with the named charset (UTF-8 if none, unknown or not one for text)."""
     if body is None:
         return ""
-    name = charset or "utf-8"
     try:
-        codecs.lookup(name)
+        return bytes(body).decode(charset or "utf-8", errors="replace")
     except LookupError:
-        name = "utf-8"
-    return bytes(body).decode(name, errors="replace")
+        return bytes(body).decode("utf-8", errors="replace")
 
 
 @F.pandas_udf(StringType())
@@ -141,6 +146,19 @@ def decoded_body(body: pd.Series, charset: pd.Series) -> pd.Series:
     return pd.Series([decode_text(b, c) for b, c in zip(body, charset)], dtype=object)
 
 
+def body_text(body: Column, charset: Column) -> Column:
+    """A response body as text; only charsets that Spark cannot decode go through Python."""
+    named = F.coalesce(charset, F.lit(UTF8_NAMES[0]))
+    utf8, latin1 = named.isin(*UTF8_NAMES), named.isin(*LATIN1_NAMES)
+    other = decoded_body(F.when(~utf8 & ~latin1, body), named)
+    return (
+        F.when(body.isNull(), F.lit(""))
+        .when(utf8, F.make_valid_utf8(body.cast("string")))
+        .when(latin1, F.decode(body, "ISO-8859-1"))
+        .otherwise(other)
+    )
+
+
 def _success(status: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False))
 
@@ -151,7 +169,7 @@ def failure_label(status: Column, error: Column) -> Column:
 
 
 def _name_on_success(calls: DataFrame) -> Column:
-    return F.when(_success(F.col("status")), decoded_body(F.col("body"), charset_of(F.col("content_type"))))
+    return F.when(_success(F.col("status")), body_text(F.col("body"), charset_of(F.col("content_type"))))
 
 
 class LookupFailedError(RuntimeError):
@@ -217,6 +235,19 @@ def resolve_with_retries(calls: DataFrame, key: str = "employee_id", name: str =
     )
 
 
+def last_names(calls: DataFrame, key: str = "employee_id", name: str = "employee_name") -> DataFrame:
+    """One row per key: the outcome of its last call, and how many were made.
+
+    A failure is stored as the name: ``Error <status>`` or the error text.
+    """
+    ok, order = _success(F.col("status")), F.struct("called_at", "call_id")
+    outcome = F.when(ok, _name_on_success(calls)).otherwise(failure_label(F.col("status"), F.col("error")))
+    named = calls.select(key, order.alias("__order"), outcome.alias("__name"))
+    return named.groupBy(F.col(key).cast("bigint").alias(key)).agg(
+        F.max_by("__name", "__order").alias(name), F.count("*").cast("int").alias("attempts")
+    )
+
+
 # Reference SQL (DuckDB, input tables as views): the lookup URL per employee
 # key found in the sales.
 EMPLOYEE_LOOKUP_URLS_SQL = """

@@ -6,6 +6,9 @@ query per slice; the bounds only decide the stride, they never filter: the
 first slice also takes values below ``lower`` and NULLs, the last one values
 above ``upper``, so every row is read exactly once.
 
+``read_jdbc_evenly`` chooses the slices itself, by how many rows lie where, so
+one extreme value does not leave most rows in one slice.
+
 ``table`` may also be an aliased subquery, ``(SELECT ...) AS t``, which the
 database evaluates.
 """
@@ -15,6 +18,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType
+
+#: A slice of an evenly sliced read holds about this many rows.
+SLICE_ROWS = 1_000_000
+_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ def read_jdbc(
         .option("fetchsize", str(fetchsize))
         .option("preferTimestampNTZ", "true")
     )
-    if column is not None:
+    if column is not None:  # Spark slices by equal ranges
         if lower is None or upper is None or not slices:
             raise ValueError("a sliced read needs column, lower, upper and slices")
         reader = (
@@ -74,3 +82,62 @@ def column_range(spark: SparkSession, conn: JdbcConnection, table: str, column:
     c = quoted(column)
     row = read_jdbc(spark, conn, f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {table}) bounds").first()
     return row[0], row[1]
+
+
+def even_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: str, slices: int) -> list[int]:
+    """Values that cut the rows into about equal slices, counted by the database.
+
+    The range is cut into equal steps and the rows of each step are counted. A
+    step that alone holds more than a slice is cut again, down to single values.
+    """
+    c = quoted(column)
+    lo, hi = column_range(spark, conn, table, column)
+    if lo is None:
+        return []
+    counts: list[tuple[int, int]] = []  # first value of a step, rows in it
+    ranges = [(int(lo), int(hi))]
+    limit = None
+    while ranges:
+        first, last = ranges.pop()
+        width = (last - first) // _STEPS + 1
+        query = (
+            f"(SELECT step, COUNT(*) AS n FROM (SELECT ({c} - {first}) / {width} AS step FROM {table} "
+            f"WHERE {c} >= {first} AND {c} <= {last}) steps GROUP BY step) counted"
+        )
+        steps = [(int(r[0]), int(r[1])) for r in read_jdbc(spark, conn, query).collect()]
+        limit = limit or max(1, sum(n for _, n in steps) // slices)
+        for step, n in steps:
+            start = first + step * width
+            if n > limit and width > 1:
+                ranges.append((start, min(last, start + width - 1)))
+            else:
+                counts.append((start, n))
+    bounds, held = [], 0
+    for start, n in sorted(counts):
+        if held and held + n > limit:
+            bounds.append(start)
+            held = 0
+        held += n
+    return bounds
+
+
+def read_jdbc_evenly(spark: SparkSession, conn: JdbcConnection, table: str, column: str | None = None, slices: int | None = None) -> DataFrame:
+    """Read a table in slices of about equally many rows, every row once.
+
+    ``column`` defaults to the first whole-number column, and ``slices`` to one
+    for each million rows. A table without such a column is read in one task.
+    """
+    plain = read_jdbc(spark, conn, table)
+    if column is None:
+        column = next((f.name for f in plain.schema if isinstance(f.dataType, (IntegerType, LongType))), None)
+    if slices is None:
+        slices = -(-int(read_jdbc(spark, conn, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]) // SLICE_ROWS)
+    if column is None or slices <= 1:
+        return plain
+    c, bounds = quoted(column), even_bounds(spark, conn, table, column, slices)
+    if not bounds:
+        return plain
+    inner = [f"{c} >= {a} AND {c} < {b}" for a, b in zip(bounds, bounds[1:])]
+    predicates = [f"{c} < {bounds[0]} OR {c} IS NULL", *inner, f"{c} >= {bounds[-1]}"]
+    properties = {**conn.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+    return spark.read.jdbc(conn.url, table, predicates=predicates, properties=properties)

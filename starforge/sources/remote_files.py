@@ -1,7 +1,7 @@
 """Remote Parquet files: fetch by URL on the executors, decode with their own types.
 
 ``fetch_urls`` downloads each URL once per row (finite timeout, bounded
-retries) and returns a *download log* (url, fetched_at, status, content_type,
+retries) and returns a *download log* (fetch_id, url, fetched_at, status, content_type,
 payload). ``latest_downloads`` picks, per URL, the fetch that decides it (the
 latest one; identical log rows count once) and refuses the set when any URL's
 deciding fetch failed or is ambiguous. ``decode_parquet_payloads`` turns the
@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 
 from starforge.sources.http import RETRY_STATUSES, Transport, urllib_transport
 
-DOWNLOAD_LOG_SCHEMA = "url string, fetched_at timestamp_ntz, status int, content_type string, payload binary, error string"
+DOWNLOAD_SCHEMA = "url string, fetched_at timestamp_ntz, status int, content_type string, payload binary, error string"
+
+
+# How many failing URLs an error names; it always counts all of them.
+SHOWN_FAILURES = 50
 
 
 class DownloadError(RuntimeError):
@@ -82,7 +86,9 @@ def fetch_urls(
                 data = {c: [r[i] for r in rows] for i, c in enumerate(columns)}
                 yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
-    return urls.select(F.col(url).alias("url")).repartition(n).mapInArrow(run, DOWNLOAD_LOG_SCHEMA)
+    return urls.select(F.col(url).alias("url")).repartition(n).mapInArrow(run, DOWNLOAD_SCHEMA).select(
+        F.monotonically_increasing_id().alias("fetch_id"), "*"
+    )
 
 
 def latest_downloads(log: DataFrame, url: str = "url", time_col: str = "fetched_at") -> DataFrame:
@@ -92,22 +98,26 @@ def latest_downloads(log: DataFrame, url: str = "url", time_col: str = "fetched_
     or is shared by two different log rows. Only one row per URL reaches the
     driver-side check, as counts.
     """
-    distinct = log.select(url, time_col, "status", "payload").distinct()
-    latest = distinct.groupBy(F.col(url).alias("__url")).agg(F.max(time_col).alias("__latest"))
-    deciding = distinct.join(
-        latest, (F.col(url) == F.col("__url")) & (F.col(time_col) == F.col("__latest"))
-    ).select(url, time_col, "status", "payload")
-    outcome = deciding.groupBy(url).agg(
+    # Payloads stay where they are: fetches are compared by digest, and only
+    # the deciding rows' ids go back to the log.
+    fetches = log.select("fetch_id", F.col(url).alias("__url"), time_col, "status", F.sha2("payload", 256).alias("__digest"))
+    by_content = fetches.groupBy("__url", time_col, "status", "__digest").agg(F.min("fetch_id").alias("fetch_id"))
+    latest = by_content.groupBy(F.col("__url").alias("__of")).agg(F.max(time_col).alias("__latest"))
+    deciding = by_content.join(latest, (F.col("__url") == F.col("__of")) & (F.col(time_col) == F.col("__latest")))
+    outcome = deciding.groupBy("__url").agg(
         F.count(F.lit(1)).alias("__fetches"),
         F.max(F.coalesce(F.col("status") != 200, F.lit(True)).cast("int")).alias("__failed"),
+        F.min("fetch_id").alias("fetch_id"),
     )
-    bad = outcome.where((F.col("__fetches") > 1) | (F.col("__failed") == 1)).limit(50).collect()
-    if bad:
+    bad = outcome.where((F.col("__fetches") > 1) | (F.col("__failed") == 1))
+    if shown := bad.orderBy("__url").limit(SHOWN_FAILURES).collect():
         detail = ", ".join(
-            f"{r[url]} ({'ambiguous latest fetch' if r['__fetches'] > 1 else 'latest fetch failed'})" for r in bad
+            f"{r['__url']} ({'ambiguous latest fetch' if r['__fetches'] > 1 else 'latest fetch failed'})" for r in shown
         )
-        raise DownloadError(f"cannot ingest: {detail}")
-    return deciding
+        total = bad.count()
+        more = f" and {total - len(shown)} more" if total > len(shown) else ""
+        raise DownloadError(f"cannot ingest {total} files: {detail}{more}")
+    return log.join(outcome.select("fetch_id"), "fetch_id", "left_semi").select(url, time_col, "status", "payload")
 
 
 def _field_ok(schema: pa.Schema, name: str, check) -> bool:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension, day_count
+from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension
 from starforge.plans.fact import sales_fact
 from starforge.plans.warehouse import FolderStore
 
@@ -42,7 +42,7 @@ def start_fact_stream(
 ) -> StreamingQuery:
     """Append the fact rows of every arriving sale to the Parquet ``sink``."""
     spark = sales.sparkSession
-    fact = sales_fact(sales, date_dimension(spark, start, end), day_count(start, end))
+    fact = sales_fact(sales, date_dimension(spark, start, end))
     writer = fact.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

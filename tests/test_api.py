@@ -172,7 +172,6 @@ def test_fetch_keys_with_injected_transport(spark):
 
     keys = spark.createDataFrame([(k,) for k in [1, 2, 3, 5, 7, 7]], "employee_id bigint")
     calls = fetch_keys(keys, "employee_id", "http://names.invalid/api", transport, timeout=1.0, max_attempts=2, backoff=0)
-    calls = calls.withColumn("call_id", calls.attempt.cast("bigint"))
     inline = Counter(tuple(r) for r in names_from_calls(calls).collect())
     assert inline == Counter(
         {(1, "Name 1\n"): 1, (2, "Name 2\n"): 1, (3, "Error 404"): 1, (5, "João"): 1, (7, "timed out"): 4}
@@ -197,7 +196,7 @@ def test_land_api_names_over_a_key_range(spark, scratch):
         "bronze.employees", transport, backoff=0,
     )
     got = sorted(tuple(r) for r in names.collect())
-    assert got == [(k, "Error 404" if k == 3 else f"Employee {k}") for k in range(1, 10)]
+    assert got == [(k, "Error 404" if k == 3 else f"Employee {k}", 1) for k in range(1, 10)]
     assert wh.read("bronze.employee_calls").count() == 9
 
 
@@ -264,13 +263,47 @@ def test_retries_are_bounded_and_stop_on_success(spark):
 
     keys = spark.createDataFrame([(1,), (2,)], "employee_id bigint")
     calls = fetch_keys(keys, "employee_id", "http://names.invalid/api", transport, max_attempts=3, backoff=0, partitions=1)
-    calls = calls.withColumn("call_id", calls.attempt.cast("bigint"))
     attempts = sorted((r.employee_id, r.attempt, r.status) for r in calls.collect())
     assert attempts == [(1, 1, 503), (1, 2, 503), (1, 3, 503), (2, 1, 503), (2, 2, 200)]
     resolved = {r.employee_id: (r.employee_name, r.calls, r.failure) for r in resolve_with_retries(calls).collect()}
     assert resolved == {1: (None, 3, "Error 503"), 2: ("Bia", 2, None)}
 
 
+def test_calls_until_success_give_one_name_per_key(spark, scratch):
+    # A made-up transport: every key answers 404 first, and key 2 always does.
+    from starforge.plans.landing import key_range, land_api_names
+    from starforge.plans.warehouse import Warehouse
+
+    seen = {}
+
+    def transport(url, timeout):
+        key = int(url.rsplit("=", 1)[1])
+        seen[key] = seen.get(key, 0) + 1
+        return (404, None, None) if key == 2 or seen[key] == 1 else (200, "text/plain", f"Employee {key}".encode())
+
+    wh = Warehouse.on_folder(spark, scratch)
+    names = land_api_names(
+        wh, key_range(spark, 1, 4), "employee_id", "http://names.invalid/api", "bronze.calls", "bronze.employees",
+        transport, backoff=0, max_attempts=3, until_ok=True,
+    )
+    assert sorted(tuple(r) for r in names.collect()) == [(1, "Employee 1", 2), (2, "Error 404", 3), (3, "Employee 3", 2)]
+    resolved = {r.employee_id: (r.employee_name, r.failure) for r in resolve_with_retries(wh.read("bronze.calls")).collect()}
+    assert resolved == {1: ("Employee 1", None), 2: (None, "Error 404"), 3: ("Employee 3", None)}
+
+
+def test_charsets_that_are_not_for_text_count_as_unknown(spark):
+    # Made-up bodies.
+    calls = spark.createDataFrame(
+        [
+            (1, 1, 200, "text/plain; charset=hex", "Zoë".encode(), None),
+            (2, 2, 200, "text/plain; charset=nonsense", "Zoë".encode(), None),
+            (3, 3, 200, "text/plain; charset=windows-1252", "Zoë €".encode("cp1252"), None),
+        ],
+        "call_id bigint, employee_id bigint, status int, content_type string, body binary, error string",
+    )
+    assert dict(tuple(r) for r in names_from_calls(calls).collect()) == {1: "Zoë", 2: "Zoë", 3: "Zoë €"}
+
+
 def test_employee_api_fixture_table(spark):
     # Made-up responses, one per key, covering each failure and body shape.
     responses = {
@@ -292,7 +325,6 @@ def test_employee_api_fixture_table(spark):
 
     keys = spark.createDataFrame([(k,) for k in range(1, 10)], "employee_id bigint")
     calls = fetch_keys(keys, "employee_id", "http://names.invalid/api", transport, max_attempts=2, backoff=0)
-    calls = calls.withColumn("call_id", calls.attempt.cast("bigint"))
     resolved = {r.employee_id: (r.employee_name, r.failure) for r in resolve_with_retries(calls).collect()}
     assert resolved == {
         1: ("Ana Lima", None),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starforge.plans.landing import land_jdbc_table
 from starforge.plans.warehouse import FolderStore, JdbcStore, TableExistsError, Warehouse
 from starforge.sinks.jdbc import write_jdbc
-from starforge.sources.jdbc import JdbcConnection, read_jdbc
+from starforge.sources.jdbc import JdbcConnection, read_jdbc, read_jdbc_evenly
 from starforge.streaming.sales_stream import read_sales_stream, start_daily_totals_stream, start_fact_stream
 
 SALES_SCHEMA = "sale_id bigint, employee_id bigint, category_id bigint, sale_date date, amount decimal(18,2), recorded_at timestamp_ntz"
@@ -47,6 +47,27 @@ def test_sliced_read_returns_every_row_once(spark, scratch):
     assert dict(sliced.dtypes)["recorded_at"] == "timestamp_ntz"
 
 
+def test_one_extreme_id_does_not_fill_one_slice(spark, scratch):
+    conn = _derby(scratch)
+    ids = spark.range(1, 4001).selectExpr("id", "'x' AS v").union(spark.sql("SELECT 900000000000L, 'far'")).union(spark.sql("SELECT NULL, 'none'"))
+    write_jdbc(ids, conn, "src.ids", "overwrite")
+    sliced = read_jdbc_evenly(spark, conn, "src.ids", "id", slices=8)
+    assert _rows(sliced) == _rows(ids)
+    sizes = [r["count"] for r in sliced.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 4002 / 4
+
+
+def test_a_replaced_database_table_may_change_its_columns(spark, scratch):
+    store = JdbcStore(spark, _derby(scratch))
+    store.replace(spark.createDataFrame([(1, "a")], "id bigint, v string"), "gold.t")
+    store.replace(spark.createDataFrame([(2, "b")], "id bigint, v string"), "gold.t")
+    assert _rows(store.read("gold.t")) == [(2, "b")]
+    store.replace(spark.createDataFrame([(3, "c", 1)], "id bigint, v string, n int"), "gold.t")
+    assert _rows(store.read("gold.t")) == [(3, "c", 1)]
+    tables = read_jdbc(spark, store.conn, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t")
+    assert [r[0] for r in tables.collect()] == ["T"]
+
+
 def test_land_jdbc_table_and_jdbc_store(spark, scratch):
     conn = _derby(scratch)
     write_jdbc(_sales(spark), conn, "src.sales", "overwrite")
@@ -107,7 +128,6 @@ def test_daily_totals_stream_counts_late_rows_once(spark, scratch):
 
 def test_bronze_refresh_with_a_sliced_database_source(spark, scratch):
     from starforge.plans import refresh
-    from starforge.plans.landing import sliced_jdbc_source
 
     conn = _derby(scratch)
     sales = _sales(spark)
@@ -117,7 +137,7 @@ def test_bronze_refresh_with_a_sliced_database_source(spark, scratch):
     wh = Warehouse.on_folder(spark, f"{scratch}/wh")
     sources = refresh.Sources(
         categories=lambda: categories,
-        sales=lambda: sliced_jdbc_source(spark, conn, "src.sales", "sale_id", 4),
+        sales=lambda: read_jdbc_evenly(spark, conn, "src.sales", "sale_id", 4),
         employees=lambda: employees,
     )
     assert refresh.refresh_star(wh, sources) == list(refresh.STAR_TABLES)

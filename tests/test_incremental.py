@@ -8,10 +8,13 @@ from decimal import Decimal
 
 import pytest
 
-from starforge.operators.calendar import date_dimension, day_count
+from starforge import jobs
+from starforge.operators.calendar import date_dimension
+from starforge.operators.quality import latest_versions
 from starforge.plans.fact import sales_fact, sales_fact_between
 from starforge.plans.incremental import IncrementalLoad
-from starforge.plans.warehouse import FolderStore
+from starforge.plans.upsert import read_latest, read_quarantine, upsert_latest
+from starforge.plans.warehouse import FolderStore, Warehouse
 
 SCHEMA = "sale_id bigint, employee_id bigint, category_id bigint, sale_date date, amount decimal(18,2), recorded_at timestamp_ntz"
 
@@ -43,14 +46,36 @@ def test_landing_equals_source_and_reruns_add_nothing(spark, scratch, days_per_j
     assert _bag(load.read()) == _bag(sales)
     assert load.run(sales, days_per_job) == 0
     assert _bag(load.read()) == _bag(sales)
-    assert load.last_committed() == dt.date(2018, 1, 12)
+    assert load.recorded_to() == "2018-01-12 12:00:00.000000"
+
+
+def test_rows_that_arrive_later_on_a_begun_day_are_loaded(spark, scratch):
+    sales = _sales(spark)
+    load = IncrementalLoad(FolderStore(spark, scratch), "bronze.sales", "recorded_at")
+    noon = sales.where("recorded_at < timestamp_ntz'2018-01-07 10:30:00'")
+    load.run(noon, 2)
+    assert 0 < noon.count() < sales.count()
+    load.run(sales, 2)
+    assert _bag(load.read()) == _bag(sales)
+
+
+def test_the_session_time_zone_does_not_matter(spark, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        sales = _sales(spark)
+        load = IncrementalLoad(FolderStore(spark, scratch), "bronze.sales", "recorded_at")
+        load.run(sales, 1, max_jobs=5)
+        load.run(sales, 1)
+        assert _bag(load.read()) == _bag(sales)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_fact_resumes_after_a_stop_between_write_and_commit(spark, scratch):
     sales = _sales(spark)
     calendar = date_dimension(spark)
-    n = day_count("2017-01-01", "2020-12-31")
-    load = IncrementalLoad(FolderStore(spark, scratch), "gold.fact_sales", "recorded_at", lambda rows: sales_fact(rows, calendar, n))
+    load = IncrementalLoad(FolderStore(spark, scratch), "gold.fact_sales", "recorded_at", lambda rows: sales_fact(rows, calendar))
     calls = []
 
     def stop_second(dates):
@@ -60,7 +85,7 @@ def test_fact_resumes_after_a_stop_between_write_and_commit(spark, scratch):
 
     with pytest.raises(Stop):
         load.run(sales, 3, after_write=stop_second)
-    assert len(load.committed()) == 3
+    assert load.recorded_to().startswith("2018-01-03")
     load.run(sales, 3)
     assert _bag(load.read()) == _bag(sales_fact_between(sales))
 
@@ -75,63 +100,49 @@ def test_new_arrivals_form_new_batches(spark, scratch):
     assert _bag(load.read()) == _bag(sales)
 
 
+ARGS = dict(key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
+NULL_KEY = (None, 1, 1, dt.date(2018, 1, 2), Decimal("9.00"), dt.datetime(2018, 1, 2))
+
+
+def _halves(sales):
+    cut = "timestamp_ntz'2018-01-06 00:00:00'"
+    return sales.where(f"recorded_at < {cut}"), sales.where(f"recorded_at >= {cut}")
+
+
 def test_upsert_in_batches_equals_one_merge(spark, scratch):
-    from starforge import jobs
-    from starforge.operators.quality import latest_versions
-    from starforge.plans.upsert import upsert_latest
-    from starforge.plans.warehouse import Warehouse
-
-    sales = _sales(spark).unionByName(
-        spark.createDataFrame([(None, 1, 1, dt.date(2018, 1, 2), Decimal("9.00"), dt.datetime(2018, 1, 2))], SCHEMA)
-    )
+    sales = _sales(spark).unionByName(spark.createDataFrame([NULL_KEY], SCHEMA))
     wh = Warehouse.on_folder(spark, scratch)
-    args = dict(key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
-    first = sales.where("recorded_at < timestamp_ntz'2018-01-06 00:00:00'")
-    rest = sales.where("recorded_at >= timestamp_ntz'2018-01-06 00:00:00'")
-    upsert_latest(wh, "gold.latest", first, "b1", **args)
-    after = upsert_latest(wh, "gold.latest", rest, "b2", **args)
-    expected = latest_versions(sales, **args)
-    assert _bag(after) == _bag(expected)
-    again = upsert_latest(wh, "gold.latest", rest, "b2", **args)
-    assert _bag(again) == _bag(expected)
-    assert wh.read("gold.latest__null_keys").count() == 1
-
-
-def test_upsert_survives_a_stop_between_staging_and_swapping(spark, scratch, monkeypatch):
-    from starforge import jobs
-    from starforge.operators.quality import latest_versions
-    from starforge.plans import upsert
-    from starforge.plans.warehouse import Warehouse
-
-    sales = _sales(spark)
+    first, rest = _halves(sales)
+    expected = _bag(latest_versions(sales, **ARGS))
+    upsert_latest(wh, "gold.latest", first, **ARGS, buckets=8)
+    assert _bag(upsert_latest(wh, "gold.latest", rest, **ARGS, buckets=64)) == expected
+    # the same rows again, alone and among others, change nothing
+    assert _bag(upsert_latest(wh, "gold.latest", rest, **ARGS)) == expected
+    new = spark.createDataFrame([(999, 1, 1, None, None, dt.datetime(2019, 1, 1))], SCHEMA)
+    after = upsert_latest(wh, "gold.latest", sales.unionByName(new), **ARGS)
+    assert _bag(after.where("sale_id <> 999")) == expected and after.where("sale_id = 999").count() == 1
+    assert [tuple(r)[1:] for r in read_quarantine(wh, "gold.latest").collect()] == [(*NULL_KEY[1:], 1)]
+
+
+def test_upsert_survives_a_stop_before_the_switch(spark, scratch, monkeypatch):
+    sales = _sales(spark).unionByName(spark.createDataFrame([NULL_KEY], SCHEMA))
     wh = Warehouse.on_folder(spark, scratch)
-    args = dict(key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS, buckets=8)
-    first = sales.where("recorded_at < timestamp_ntz'2018-01-06 00:00:00'")
-    rest = sales.where("recorded_at >= timestamp_ntz'2018-01-06 00:00:00'")
-    upsert.upsert_latest(wh, "gold.latest", first, "b1", **args)
-
-    real_replace = upsert._replace_buckets
+    first, rest = _halves(sales)
+    before = _bag(upsert_latest(wh, "gold.latest", first, **ARGS, buckets=8))
 
-    def stop_before_swapping(store, staged, target):
+    def stop(path, text):
         raise Stop()
 
-    monkeypatch.setattr(upsert, "_replace_buckets", stop_before_swapping)
-    with pytest.raises(Stop):
-        upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
-    monkeypatch.setattr(upsert, "_replace_buckets", real_replace)
-    after = upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)
-    expected = latest_versions(sales, key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
-    assert _bag(after) == _bag(expected)
-    assert _bag(upsert.upsert_latest(wh, "gold.latest", rest, "b2", **args)) == _bag(expected)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh.store.paths, "replace_text", stop)
+        with pytest.raises(Stop):
+            upsert_latest(wh, "gold.latest", rest, **ARGS)
+    assert _bag(read_latest(wh, "gold.latest")) == before
+    assert _bag(upsert_latest(wh, "gold.latest", rest, **ARGS)) == _bag(latest_versions(sales, **ARGS))
+    assert read_quarantine(wh, "gold.latest").count() == 1
 
 
 def test_upsert_of_only_null_keys_into_a_new_table(spark, scratch):
-    from starforge import jobs
-    from starforge.plans.upsert import upsert_latest
-    from starforge.plans.warehouse import Warehouse
-
-    rows = spark.createDataFrame([(None, 1, 1, dt.date(2018, 1, 2), Decimal("9.00"), dt.datetime(2018, 1, 2))], SCHEMA)
     wh = Warehouse.on_folder(spark, scratch)
-    out = upsert_latest(wh, "gold.latest", rows, "b1", key="sale_id", order=jobs.LATEST_ORDER, carry=jobs.LATEST_COLUMNS)
-    assert out.count() == 0
-    assert wh.read("gold.latest__null_keys").count() == 1
+    assert upsert_latest(wh, "gold.latest", spark.createDataFrame([NULL_KEY, NULL_KEY], SCHEMA), **ARGS).count() == 0
+    assert [r.copies for r in read_quarantine(wh, "gold.latest").collect()] == [2]

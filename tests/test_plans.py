@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from starforge import jobs
 from starforge.operators.calendar import date_dimension
 from starforge.plans import reports
 from starforge.plans.fact import sales_fact_between
 from starforge.plans.incremental import IncrementalLoad
 from starforge.plans.warehouse import FolderStore
-from tests.conftest import data_dir
+from tests.conftest import data_dir, inputs
 
 
 def _plan(df, capsys) -> str:
@@ -48,12 +50,25 @@ def test_top_sellers_limit_each_task_before_the_shuffle(spark, capsys):
     names = spark.createDataFrame([(1, "x")], "employee_id bigint, employee_name string")
     plan = _plan(reports.top_employees_by_year(_sales(spark), names), capsys)
     assert "WindowGroupLimit" in plan and "row_number(), 10, Partial" in plan
-    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("limit, join", [("10MB", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_spark_joins_dimensions_by_their_size(spark, limit, join):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        view = jobs.star_view(spark, inputs("sf0.001"))
+        view.collect()
+        final = view._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        assert f"{join} [employee_id" in final and f"{join} [category_id" in final
+        assert "BroadcastHashJoin [calendar_date" in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_incremental_batch_predicate_reaches_the_scan(spark, scratch, capsys):
     load = IncrementalLoad(FolderStore(spark, scratch), "bronze.sales", "recorded_at")
-    rows = load._batch_rows(_sales(spark), [dt.date(2018, 1, 1), dt.date(2018, 1, 2)])
+    rows = load._of_dates(_sales(spark), dt.date(2018, 1, 1), dt.date(2018, 1, 2))
     plan = _plan(rows, capsys)
     assert "GreaterThanOrEqual(recorded_at" in plan and "LessThan(recorded_at" in plan
 
@@ -65,14 +80,13 @@ def test_key_lookup_never_shuffles_the_facts(spark, capsys):
 
 
 def test_streaming_fact_is_a_broadcast_stream_static_join(spark, scratch, capsys):
-    from starforge.operators.calendar import day_count
     from starforge.plans.fact import sales_fact
     from starforge.streaming.sales_stream import read_sales_stream
 
     source = os.path.join(scratch, "in")
     _sales(spark).limit(10).write.parquet(source)
     stream = read_sales_stream(spark, source, _sales(spark).schema)
-    fact = sales_fact(stream, date_dimension(spark), day_count("2017-01-01", "2020-12-31"))
+    fact = sales_fact(stream, date_dimension(spark))
     plan = _plan(fact, capsys)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starforge import jobs
 from starforge.operators.keys import with_gap_free_key
-from starforge.operators.partitioning import spread_for_cpu
 from starforge.operators.schema import SchemaMismatchError, compare_schema, require_schema
 from tests.conftest import data_dir
 
@@ -114,7 +113,7 @@ def test_gap_free_key_with_a_hot_value(spark):
     # One value repeated on a third of the rows, plus NULLs, must still get 1..N.
     rows = [(i % 7 if i % 3 else 3, None if i % 11 == 0 else f"n{i % 5}") for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, name string")
-    keyed = with_gap_free_key(df, [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()], "key", partitions=16)
+    keyed = with_gap_free_key(df, [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()], "key", span=F.substring("name", 1, 2))
     got = [(r["key"], r["name"], r["k"]) for r in keyed.collect()]
     assert sorted(g[0] for g in got) == list(range(1, 3001))
     ordered = [(g[1], g[2]) for g in sorted(got)]
@@ -124,7 +123,7 @@ def test_gap_free_key_with_a_hot_value(spark):
 
 def test_gap_free_key_of_empty_input(spark):
     df = spark.createDataFrame([], "k int")
-    assert with_gap_free_key(df, [F.col("k")], "key").count() == 0
+    assert with_gap_free_key(df, [F.col("k")], "key", span=F.col("k")).count() == 0
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -132,13 +131,6 @@ def test_gap_free_key_of_empty_input(spark):
 def test_gap_free_key_equals_row_number(spark, rows):
     df = spark.createDataFrame(rows, "k int, name string")
     order = [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()]
-    got = sorted((r["key"], r["name"], r["k"]) for r in with_gap_free_key(df, order, "key", partitions=4).collect())
+    got = sorted((r["key"], r["name"], r["k"]) for r in with_gap_free_key(df, order, "key", span=F.substring("name", 1, 1)).collect())
     expected = df.select(F.row_number().over(Window.orderBy(*order)).alias("key"), "name", "k").collect()
     assert got == sorted(tuple(r) for r in expected)
-
-
-def test_spread_for_cpu_only_widens_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread_for_cpu(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 100, 1, 8)
-    assert spread_for_cpu(wide, 4) is wide

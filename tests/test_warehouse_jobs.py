@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge import jobs
 from starforge.plans import refresh
@@ -110,3 +111,53 @@ def test_refresh_fails_when_the_fact_does_not_reconcile(spark, scratch):
     wh.write(wh.read("gold.fact_sales").limit(1), "gold.fact_sales", "append")
     with pytest.raises(ReconciliationError):
         refresh.check_fact(wh)
+
+
+def test_a_failed_write_leaves_the_table_readable(spark, scratch):
+    wh = Warehouse.on_folder(spark, scratch)
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    wh.land(old, "bronze.t")
+    failing = old.select(F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="lost"):
+            wh.land(failing, "bronze.t")
+        assert _rows(wh.read("bronze.t")) == [(1, "a"), (2, "b")]
+    # a table can be rebuilt from itself, with other columns
+    wh.land(wh.read("bronze.t").withColumn("n", F.lit(1)), "bronze.t")
+    assert _rows(Warehouse.on_folder(spark, scratch).read("bronze.t")) == [(1, "a", 1), (2, "b", 1)]
+
+
+def test_a_switch_that_fails_leaves_the_table_readable(spark, scratch, monkeypatch):
+    wh = Warehouse.on_folder(spark, scratch)
+    wh.land(spark.range(3), "bronze.t")
+
+    def stop(path, text):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(wh.store.paths, "replace_text", stop)
+    with pytest.raises(OSError):
+        wh.land(spark.range(9), "bronze.t")
+    assert wh.read("bronze.t").count() == 3
+
+
+def test_partitioned_text_keeps_its_type(spark, scratch):
+    wh = Warehouse.on_folder(spark, scratch)
+    rows = [("007", 1), ("7", 2), (None, 3)]
+    landed = wh.land(spark.createDataFrame(rows, "code string, n int"), "bronze.codes", partition_by=["code"])
+    assert sorted(map(tuple, landed.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_dimensions_need_no_sales(spark, scratch):
+    wh = Warehouse.on_folder(spark, scratch)
+    wh.land(spark.createDataFrame([(1, "Books")], "category_id bigint, category_name string"), refresh.BRONZE_CATEGORIES)
+    wh.land(spark.createDataFrame([(1, "Ana")], "employee_id bigint, employee_name string"), refresh.BRONZE_EMPLOYEES)
+    refresh.refresh_dimensions(wh)
+    assert wh.store.tables() == ["bronze.categories", "bronze.employees", "gold.dim_category", "gold.dim_date", "gold.dim_employee"]
+
+
+def test_a_job_run_twice_keeps_one_table(spark, scratch):
+    folder = os.path.join(data_dir(), "sf0.001")
+    wh = Warehouse.on_folder(spark, scratch)
+    first = jobs.fact_sales(spark, folder, wh).count()
+    assert jobs.fact_sales(spark, folder, wh).count() == first
+    assert wh.store.tables() == ["gold.dim_date", "gold.fact_sales"]
