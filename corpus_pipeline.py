@@ -8,6 +8,9 @@ last return the columns of `documents`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,23 @@ from starforge.storage import cut_lineage, new_work_dir
 MIN_COVERAGE = 0.3
 
 
+#: Texts are long rows: Spark hands this many to a Python worker at a time.
+TEXTS_PER_BATCH = 1000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Keep the batches of a stage small, also when its result is computed after it returns."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _stored(df: DataFrame, label: str) -> DataFrame:
     """Write to the shared folder and read again; Spark then knows the size."""
     path = new_work_dir(df.sparkSession, label)
@@ -25,6 +45,7 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters or in no language that the labels teach; name the language where it is missing."""
     found = language.identify_language(docs, language.fit_language_filters(docs))
@@ -36,6 +57,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return named.join(_stored(found.where("rejected").select("doc_id"), "rejected"), "doc_id", "left_anti")
 
 
+@_in_small_batches
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
     groups = simhash.simhash_groups(docs, shingle_words=4, max_distance=4)
@@ -43,6 +65,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(copies, "doc_id", "left_anti")
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop texts of which nothing but white space is left."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
@@ -53,6 +76,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@_in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop whole documents so that sources come near their target weights.
 
@@ -68,6 +92,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return repeated.select(*docs.columns)
 
 
+@_in_small_batches
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4096."""
     pieces = packing.token_pieces(docs, packing.word_tokenizer_path(), capacity=4096, end_id=1)

@@ -2,8 +2,9 @@
 
 Each vector keeps its best neighbours found so far. A round joins every vector
 with the neighbours on both sides of its links and compares these with each
-other, for a neighbour's neighbour is likely a neighbour. The first links come
-from random cuts of the space. Queries then walk the graph greedily: the best
+other, for a neighbour's neighbour is likely a neighbour. Pairs that an earlier
+round has compared are left out. The first links come from random cuts of the
+space. Queries then walk the graph greedily: the best
 vectors seen so far are opened, and what they link to is scored.
 """
 
@@ -21,38 +22,51 @@ from pyspark.sql import functions as F
 from starforge.llm.embedding_dedup import matrix, unit, usable
 from starforge.storage import cut_lineage
 
-_LISTS = "vec_id long, near binary, scores binary"
+_LISTS = "vec_id long, near binary, scores binary, fresh binary"
+_PARCELS = "parcel long, vec_id binary, near binary, scores binary, fresh binary"
+_KINDS = ("<i8", "<i8", "<f4", "u1")
 _HELD = 1 << 21
 
 
-def best_links(a: np.ndarray, b: np.ndarray, score: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """The `keep` best distinct partners b of each a, ties to the smaller b."""
+def best_links(a: np.ndarray, b: np.ndarray, score: np.ndarray, fresh: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+    """The `keep` best distinct partners b of each a, ties to the smaller b; a link known before is not fresh."""
+    order = np.lexsort((fresh, b, a))
+    a, b, score, fresh = a[order], b[order], score[order], fresh[order]
+    once = np.ones(len(a), bool)
+    once[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    a, b, score, fresh = a[once], b[once], score[once], fresh[once]
     order = np.lexsort((b, -score, a))
-    a, b, score = a[order], b[order], score[order]
-    if len(a):  # equal pairs have nearly equal scores: find them by a second sort
-        by = np.lexsort((b, a))
-        again = np.zeros(len(a), bool)
-        again[by[1:]] = (a[by][1:] == a[by][:-1]) & (b[by][1:] == b[by][:-1])
-        a, b, score = a[~again], b[~again], score[~again]
+    a, b, score, fresh = a[order], b[order], score[order], fresh[order]
     new = np.concatenate(([True], a[1:] != a[:-1])) if len(a) else np.zeros(0, bool)
-    rank = np.arange(len(a)) - np.maximum.accumulate(np.where(new, np.arange(len(a)), 0))
-    return a[rank < keep], b[rank < keep], score[rank < keep]
+    best = np.arange(len(a)) - np.maximum.accumulate(np.where(new, np.arange(len(a)), 0)) < keep
+    return a[best], b[best], score[best], fresh[best]
 
 
-def _lists(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> pa.Table:
+def _lists(a: np.ndarray, *links: np.ndarray) -> pa.Table:
     """One row per a; links of one a stand together."""
     cuts = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1]))) if len(a) else np.zeros(0, int)
-    near, scores = b.astype("<i8"), score.astype("<f4")
     spans = list(zip(cuts.tolist(), np.append(cuts[1:], len(a)).tolist()))
-    packed = [pa.array([x[i:j].tobytes() for i, j in spans], pa.binary()) for x in (near, scores)]
-    return pa.table([pa.array(a[cuts], pa.int64()), *packed], names=["vec_id", "near", "scores"])
+    columns = [x.astype(kind) for x, kind in zip(links, _KINDS[1:])]
+    packed = [pa.array([x[i:j].tobytes() for i, j in spans], pa.binary()) for x in columns]
+    return pa.table([pa.array(a[cuts], pa.int64()), *packed], names=["vec_id", "near", "scores", "fresh"])
 
 
 def _links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Back from lists to links."""
-    near = [np.frombuffer(x.as_py(), "<i8") for x in table["near"]]
-    score = np.frombuffer(b"".join(x.as_py() for x in table["scores"]), "<f4")
-    return np.repeat(table["vec_id"].to_numpy(), [len(x) for x in near]), np.concatenate([*near, np.zeros(0, "i8")]), score
+    sizes = [len(x.as_py()) for x in table["fresh"]]
+    columns = [np.frombuffer(b"".join(x.as_py() for x in table[c]), kind) for c, kind in (("near", "<i8"), ("scores", "<f4"), ("fresh", "u1"))]
+    return np.repeat(table["vec_id"].to_numpy(), sizes), *columns
+
+
+def _parcels(parcels: int, *links: np.ndarray) -> pa.Table:
+    """Links packed by a hash of their first vector, so few rows travel."""
+    to = ((links[0].astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parcels)
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(parcels + 1, dtype="u8")).tolist()
+    full = [k for k in range(parcels) if cuts[k] < cuts[k + 1]]
+    columns = [x[order].astype(kind) for x, kind in zip(links, _KINDS)]
+    packed = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in full], pa.binary()) for x in columns]
+    return pa.table([pa.array(full, pa.int64()), *packed], names=["parcel", "vec_id", "near", "scores", "fresh"])
 
 
 def _codes(table: pa.Table) -> np.ndarray:
@@ -68,16 +82,21 @@ class NeighbourGraph:
     neighbours: int
     blocks: int
 
+    @property
+    def parcels(self) -> int:
+        return 8 * self.blocks
+
     def both_ways(self, salt: int = 0) -> DataFrame:
-        """(vec_id, member): links and reversed links; vectors linked very often keep a random share of those."""
+        """(vec_id, member, fresh): links and reversed links; vectors linked very often keep a random share of those."""
 
         def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                a, b, _ = _links(batch)
+                a, b, _, fresh = _links(batch)
                 own = np.arange(2 * len(a)) < len(a)
-                yield pa.record_batch({"vec_id": np.concatenate((a, b)), "member": np.concatenate((b, a)), "own": pa.array(own)})
+                columns = [np.concatenate(x) for x in ((a, b), (b, a), (fresh > 0, fresh > 0))]
+                yield pa.record_batch([pa.array(c) for c in (*columns, own)], names=["vec_id", "member", "fresh", "own"])
 
-        links = self.lists.mapInArrow(turn, "vec_id long, member long, own boolean")
+        links = self.lists.mapInArrow(turn, "vec_id long, member long, fresh boolean, own boolean")
         by = Window.partitionBy("vec_id").orderBy(F.desc("own"), F.xxhash64("member", F.lit(salt)), "member")
         return links.withColumn("rank", F.row_number().over(by)).where(F.col("rank") <= 3 * self.neighbours).drop("rank", "own")
 
@@ -102,20 +121,17 @@ def _indexed(vectors: DataFrame) -> DataFrame:
     return cut_lineage(found.mapInArrow(encode, "vec_id long, code binary").dropDuplicates(["vec_id"]))
 
 
-def _merge(lists: DataFrame, keep: int) -> DataFrame:
-    """Join several lists of one vector into its best links."""
+def _merge(parcels: DataFrame, keep: int) -> DataFrame:
+    """Each vector's best links of all that travelled."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch["found"].flatten()
-            counts = [len(x) for x in batch["found"]]
-            rows = pa.table([np.repeat(batch["vec_id"].to_numpy(), counts), *flat.flatten()], names=["vec_id", "near", "scores"])
-            yield from _lists(*best_links(*_links(rows), keep)).combine_chunks().to_batches()
+    def merge(table: pa.Table) -> pa.Table:
+        columns = [np.frombuffer(b"".join(x.as_py() for x in table[c]), k) for c, k in zip(("vec_id", "near", "scores", "fresh"), _KINDS)]
+        return _lists(*best_links(*columns, keep))
 
-    return lists.groupBy("vec_id").agg(F.collect_list(F.struct("near", "scores")).alias("found")).mapInArrow(merge, _LISTS)
+    return parcels.groupBy("parcel").applyInArrow(merge, _LISTS)
 
 
-def _first_links(items: DataFrame, n: int, keep: int, starts: int, cell_rows: int) -> DataFrame:
+def _first_links(items: DataFrame, n: int, keep: int, parcels: int, starts: int, cell_rows: int) -> DataFrame:
     """Links within cells of several random cuts; a cell holds about `cell_rows` vectors."""
     bits = max(0, math.ceil(math.log2(max(n, 1) / cell_rows)))
 
@@ -135,18 +151,20 @@ def _first_links(items: DataFrame, n: int, keep: int, starts: int, cell_rows: in
             score[np.arange(len(score)), np.arange(at, at + len(score))] = -2
             best = np.argpartition(-score, min(keep, len(ids) - 1), axis=1)[:, : min(keep, len(ids) - 1)]
             found.append((np.repeat(ids[at : at + 512], best.shape[1]), ids[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
-        return _lists(*best_links(*(np.concatenate(x) for x in zip(*found)), keep))
+        a, b, score = (np.concatenate(x) for x in zip(*found))
+        return _parcels(parcels, *best_links(a, b, score, np.ones(len(a), "u1"), keep))
 
     cells = items.mapInArrow(cut, "cell long, vec_id long, code binary")
     parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("parts"))
     dealt = cells.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", "cell"), "parts")).drop("parts")
-    return _merge(dealt.groupBy("cell", "part").applyInArrow(compare, _LISTS), keep)
+    return _merge(dealt.groupBy("cell", "part").applyInArrow(compare, _PARCELS), keep)
 
 
 def _descend(graph: NeighbourGraph, salt: int) -> DataFrame:
     """One round: compare all members around each vector, and keep what improves their lists."""
-    keep = graph.neighbours
+    keep, parcels = graph.neighbours, graph.parcels
     around = graph.both_ways(salt).withColumn("block", graph.block("vec_id"))
+    around = around.withColumn("any", F.max("fresh").over(Window.partitionBy("vec_id"))).where("any").drop("any")
     last = F.substring("scores", -4, 4).alias("bar")  # the weakest link that a better one would replace
     full = F.when(F.length("near") >= 8 * keep, last)
     known = graph.items.join(graph.lists.select("vec_id", full.alias("bar")), "vec_id", "left")
@@ -159,33 +177,45 @@ def _descend(graph: NeighbourGraph, salt: int) -> DataFrame:
         bar = np.array([-2.0 if x is None else np.frombuffer(x, "<f4")[0] for x in members["bar"].to_pylist()], "f4")
         centre, member = (np.searchsorted(ids, around[c].to_numpy()) for c in ("vec_id", "member"))
         order = np.argsort(centre, kind="stable")
-        cuts = np.flatnonzero(np.diff(centre[order], prepend=-1))
-        held, size, found = [], 0, (np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "f4"))
+        centre, member, fresh = centre[order], member[order], around["fresh"].to_numpy()[order]
+        cuts = np.flatnonzero(np.diff(centre, prepend=-1))
+        held, size, found = [], 0, tuple(np.zeros(0, kind) for kind in ("i8", "i8", "f4", "u1"))
+
+        def best() -> tuple[np.ndarray, ...]:
+            a, b, score = (np.concatenate(x) for x in zip(found[:3], *held))
+            return best_links(a, b, score, np.ones(len(a), "u1"), keep)
+
         for low, high in zip(cuts.tolist(), np.append(cuts[1:], len(order)).tolist()):
-            near = np.unique(np.append(member[order[low:high]], centre[order[low]]))
-            score = rows[near] @ rows[near].T
-            np.fill_diagonal(score, -3)
-            i, j = np.nonzero(score > bar[near][:, None])
-            held.append((near[i], near[j], score[i, j]))
-            size += len(i)
+            near = np.unique(np.append(member[low:high], centre[low]))
+            new = np.unique(member[low:high][fresh[low:high]])
+            score = rows[new] @ rows[near].T
+            score[new[:, None] == near] = -3
+            for mine, (i, j) in ((True, np.nonzero(score > bar[new][:, None])), (False, np.nonzero(score > bar[near]))):
+                held.append((new[i], near[j], score[i, j]) if mine else (near[j], new[i], score[i, j]))
+                size += len(i)
             if size > _HELD:
-                found = best_links(*(np.concatenate(x) for x in zip(found, *held)), keep)
-                held, size = [], 0
-        a, b, score = best_links(*(np.concatenate(x) for x in zip(found, *held)), keep)
-        return _lists(ids[a], ids[b], score)
+                found, held, size = best(), [], 0
+        a, b, score, fresh = best()
+        return _parcels(parcels, ids[a], ids[b], score, fresh)
+
+    def known_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, score, fresh = _links(batch)
+            yield from _parcels(parcels, a, b, score, np.zeros_like(fresh)).to_batches()
 
-    better = around.groupBy("block").cogroup(members.groupBy("place")).applyInArrow(compare, _LISTS)
-    return _merge(graph.lists.union(better), keep)
+    better = around.groupBy("block").cogroup(members.groupBy("place")).applyInArrow(compare, _PARCELS)
+    return _merge(graph.lists.mapInArrow(known_links, _PARCELS).union(better), keep)
 
 
 def build_graph(
-    vectors: DataFrame, neighbours: int = 32, rounds: int = 4, starts: int = 6, cell_rows: int = 1024, block_rows: int = 8192
+    vectors: DataFrame, neighbours: int = 48, rounds: int = 4, starts: int = 6, cell_rows: int = 1024, block_rows: int = 8192
 ) -> NeighbourGraph:
     """Link every usable (vec_id, embedding) row to about its `neighbours` nearest others."""
     items = _indexed(vectors)
     n = items.count()
-    lists = cut_lineage(_first_links(items, n, neighbours, starts, cell_rows))
-    graph = NeighbourGraph(items, lists, neighbours, max(1, -(-n // block_rows)))
+    blocks = max(1, -(-n // block_rows))
+    lists = cut_lineage(_first_links(items, n, neighbours, 8 * blocks, starts, cell_rows))
+    graph = NeighbourGraph(items, lists, neighbours, blocks)
     for salt in range(rounds):
         graph = NeighbourGraph(items, cut_lineage(_descend(graph, salt)), neighbours, graph.blocks)
     return graph
@@ -211,7 +241,7 @@ def _scored(graph: NeighbourGraph, pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("block").cogroup(rows.groupBy("place")).applyInArrow(score, schema)
 
 
-def search(graph: NeighbourGraph, vectors: DataFrame, queries: DataFrame, nearest: int = 5, beam: int = 48, opened: int = 12, hops: int = 2) -> DataFrame:
+def search(graph: NeighbourGraph, vectors: DataFrame, queries: DataFrame, nearest: int = 5, beam: int = 96, opened: int = 24, hops: int = 2) -> DataFrame:
     """The nearest other vectors of indexed ones, by greedy search from their own links.
 
     queries: (query_id), ids of indexed vectors; others give no row. Every hop
@@ -219,7 +249,7 @@ def search(graph: NeighbourGraph, vectors: DataFrame, queries: DataFrame, neares
     best found are scored again in double precision on the original vectors.
     Returns (query_id, rank, vec_id, score), ties to the smaller vec_id.
     """
-    links = cut_lineage(graph.both_ways())
+    links = cut_lineage(graph.both_ways().drop("fresh"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     queries = queries.select(F.col("query_id").cast("long")).distinct()
     first = queries.join(links, F.col("query_id") == F.col("vec_id")).select("query_id", F.col("member").alias("vec_id"))

@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from starforge.llm.bytelevel import to_byte_letters
 from starforge.storage import cut_lineage
 
 _MEMO = 1_000_000
+_KEPT = 200_000
 #: Words that only need lower-casing: ASCII and Latin-1 letters, with at most one mark after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]?)")
 
@@ -46,11 +48,18 @@ class WordIds(dict):
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= _MEMO:
-            self.clear()
+            self.trim()
         self[word] = found = array("I", ids).tobytes()
         return found
 
 
+    def trim(self) -> None:
+        """Forget all but the words met first, which are the frequent ones."""
+        kept = dict(islice(self.items(), _KEPT))
+        self.clear()
+        self.update(kept)
+
+
 @cache
 def _word_ids(path: str) -> WordIds:
     return WordIds(path)
@@ -83,6 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
                     yield _batch(rows)
                     rows = []
             yield _batch(rows)
+        words.trim()  # the worker process outlives the task
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         tokenise, "doc_id long, piece int, start long, length long, ids binary"
