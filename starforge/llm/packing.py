@@ -52,7 +52,6 @@ class WordIds(dict):
         self[word] = found = array("I", ids).tobytes()
         return found
 
-
     def trim(self) -> None:
         """Forget all but the words met first, which are the frequent ones."""
         kept = dict(islice(self.items(), _KEPT))

@@ -276,14 +276,15 @@ def _rows(buckets: list[int], docs: list[int | None], payloads: list[bytes]) ->
     return {"bucket": pa.array(buckets, pa.int32()), "doc_id": pa.array(docs, pa.int64()), "payload": pa.array(payloads, pa.binary())}
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 8 << 20, splitter_docs: int = 2000) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 << 20, splitter_docs: int = 2000) -> DataFrame:
     """Spans of every text that repeat an earlier document.
 
     Takes (doc_id, text). Returns (doc_id, spans) rows, a document having any
     number of rows; spans are pairs of 64-bit byte positions. A byte is in a span
     if a string of `min_bytes` (24 to 255) UTF-8 bytes around it also starts in a
     document with a smaller id. About `splitter_docs` documents set the bounds of
-    the buckets, which affects their sizes only.
+    the buckets, which affects their sizes only. A bucket stands for `bucket_bytes`
+    of text; its sections overlap, so it holds about four times as much.
     """
     spark = docs.sparkSession
     texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -334,6 +335,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 8 <
         if not parts:
             return known
         found = Sections.join([*parts, Sections(np.zeros(8, "u1"), np.zeros(0, _SECTION))])
+        del parts  # the joined copy is enough
         rows = list(_span_rows(found, *repeated_windows(found, min_bytes), min_bytes))
         new = pa.table({"doc_id": pa.array([d for d, _ in rows], pa.int64()), "spans": pa.array([s for _, s in rows], pa.binary())})
         return pa.concat_tables([known, new]).combine_chunks()
