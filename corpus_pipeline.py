@@ -94,9 +94,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 @_in_small_batches
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
+    """Place every document's tokens in sequences of 4096.
+
+    Returns (doc_id, piece, start, length, ids, sequence_id, offset), ids being
+    the tokens as 32-bit little-endian numbers. Only lengths travel while packing;
+    the tokens join their places once, by a number of their own, as a document
+    can appear several times.
+    """
     pieces = packing.token_pieces(docs, packing.word_tokenizer_path(), capacity=4096, end_id=1)
-    return packing.pack_pieces(cut_lineage(pieces.drop("ids")), capacity=4096)
+    pieces = _stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    places = _stored(packing.pack_pieces(pieces.drop("ids"), capacity=4096), "places")
+    filled = places.join(pieces.select("number", "ids"), "number")
+    return filled.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 STAGES = [

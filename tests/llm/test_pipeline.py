@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import corpus_pipeline
+from starforge.llm import packing
 from tests.llm.samples import SCHEMA, documents
 
 
@@ -29,8 +30,11 @@ def test_stages_keep_clean_documents_and_pack_them(spark, scratch):
         path = f"{scratch}/{name}"
         kept.write.parquet(path)
         kept = spark.read.parquet(path)
-    ends = defaultdict(int)
+    ends, packed = defaultdict(int), []
     for r in sorted(corpus_pipeline.run(spark, scratch).collect(), key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
+        packed.append((r.doc_id, r.piece, r.length, bytes(r.ids)))
+    pieces = packing.token_pieces(kept, packing.word_tokenizer_path()).collect()
+    assert sorted(packed) == sorted((r.doc_id, r.piece, len(r.ids) // 4, bytes(r.ids)) for r in pieces)
     assert ends and max(ends.values()) <= 4096
