@@ -10,11 +10,16 @@ splitters taken from a sample. Each bucket sorts by leading bytes, then sorts
 the windows of anchors that several documents share word by word, as multikey
 quicksort does: only runs still equal go on to the next word. A bucket first
 sorts what one task holds, so passages repeated within a task travel once.
+
+An anchor that many documents hold in differing surroundings would fill one
+bucket alone. Its windows are dealt by more of their text: by the anchor and the
+bytes on its longer side, and where even those are common, by the whole window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +129,77 @@ def sections(docs: list[tuple[int, bytes]], min_bytes: int) -> Sections:
     return Sections(data, rows)
 
 
+def _digest(word: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` bytes (eight or more) from each place on."""
+    digest = np.zeros(len(at), "u8")
+    for shift in [*range(0, size - 8, 8), size - 8]:
+        digest = (digest ^ word[at + shift]) * _MIX[0]
+        digest ^= digest >> np.uint64(29)
+    return digest
+
+
+def _cut_windows(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Windows low to high of each section, as sections of their own."""
+    rows = rows.copy()
+    rows["at"] += low
+    rows["start"] += low
+    rows["anchor"] -= low
+    rows["n"] = high - low
+    return rows
+
+
+def halves(found: Sections, rows: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sections split by the longer side of their windows, and a hash of what a half's windows share.
+
+    First come the halves whose windows reach further right of the anchor, then
+    the others, some without any window. Equal windows are in halves of equal hash.
+    """
+    word, half = _words(found.data), (min_bytes - _K) // 2
+    split = np.clip(rows["anchor"] - (min_bytes - _K - half), 0, rows["n"])
+    right, left = _cut_windows(rows, split, rows["n"]), _cut_windows(rows, np.zeros_like(split), split)
+    anchor = rows["at"] + rows["anchor"]
+    shared = _digest(word, np.where(right["n"] > 0, anchor, 0), _K + half), _digest(word, np.where(left["n"] > 0, anchor - half, 0), _K + half)
+    return np.concatenate((right, left)), np.concatenate(shared)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """splitters: bounds of the leading bytes; anchors, halves: leading bytes and hashes that fill a bucket alone."""
+
+    splitters: np.ndarray
+    anchors: np.ndarray
+    halves: np.ndarray
+
+    @classmethod
+    def from_sample(cls, leads: np.ndarray, shared: np.ndarray, n_buckets: int) -> Buckets:
+        """leads: leading bytes of sampled sections; shared: hashes of their halves that hold windows."""
+        leads = np.sort(leads)
+        at = np.linspace(0, len(leads) - 1, n_buckets + 1).astype(int)[1:-1]
+        common = []
+        for values in (leads, shared):
+            value, n = np.unique(values, return_counts=True)
+            common.append(value[n > max(1, len(leads) / n_buckets)])
+        return cls(np.unique(leads[at]) if len(leads) else leads, *common)
+
+    def deal(self, found: Sections, chosen: np.ndarray, min_bytes: int) -> tuple[Sections, np.ndarray]:
+        """The chosen sections, those of common anchors in parts, and the bucket of each."""
+        rows = found.rows[chosen]
+        lead = leading_bytes(Sections(found.data, rows))
+        common = np.isin(lead, self.anchors)
+        parts, buckets = [rows[~common]], [np.searchsorted(self.splitters, lead[~common], "right")]
+        if common.any():
+            n_buckets = np.uint64(len(self.splitters) + 1)
+            half, shared = halves(found, rows[common], min_bytes)
+            single = np.isin(shared, self.halves)
+            whole = ~single & (half["n"] > 0)
+            n = half["n"][single].astype("i8")
+            low = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            windows = _cut_windows(np.repeat(half[single], n), low, low + 1)
+            parts += [half[whole], windows]
+            buckets += [(h % n_buckets).astype("i8") for h in (shared[whole], _digest(_words(found.data), windows["at"], min_bytes))]
+        return Sections(found.data, np.concatenate(parts)), np.concatenate(buckets)
+
+
 def leading_bytes(found: Sections) -> np.ndarray:
     """The anchor's first eight bytes, ordered as text."""
     return _words(found.data)[found.rows["at"] + found.rows["anchor"]].byteswap()
@@ -179,10 +255,7 @@ def _may_match(word: np.ndarray, rows: np.ndarray, chosen: np.ndarray, min_bytes
         mine = np.flatnonzero(there)
         if not len(mine):
             continue
-        digest = np.zeros(len(mine), "u8")
-        for shift in [*range(0, _K + half - 8, 8), _K + half - 8]:
-            digest = (digest ^ word[at[mine] + low + shift]) * _MIX[0]
-            digest ^= digest >> np.uint64(29)
+        digest = _digest(word, at[mine] + low, _K + half)
         order = np.argsort(digest)
         order, _ = _shared(order, np.concatenate(([True], digest[order][1:] != digest[order][:-1])), doc[mine])
         possible[mine[order]] = True
@@ -209,20 +282,31 @@ def repeated_windows(found: Sections, min_bytes: int) -> tuple[np.ndarray, np.nd
     out = [(np.repeat(held, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))]
     windows, low = np.cumsum(rows["n"][open_]), 0
     starts = np.flatnonzero(np.diff(run[open_], prepend=-1))
-    while low < len(open_):  # whole runs, so many windows at a time
+    while low < len(open_):  # whole runs, so many windows at a time; longer runs by the anchor's distance
         limit = (windows[low - 1] if low else 0) + _WINDOWS_PER_SORT
         cut = int(np.append(starts, len(open_))[np.searchsorted(starts, np.searchsorted(windows, limit, "right"), "right") - 1])
         if windows[-1] <= limit:
             cut = len(open_)
         elif cut <= low:
             cut = int(np.append(starts, len(open_))[np.searchsorted(starts, low, "right")])
-        out.append(_compare(word, rows, open_[low:cut], run[open_[low:cut]], min_bytes))
+        part = open_[low:cut]
+        if windows[cut - 1] <= limit:
+            out.append(_compare(word, rows, part, run[part], min_bytes))
+        else:
+            for distance in range(min_bytes - _K + 1):
+                window = rows["anchor"][part] - distance
+                there = (window >= 0) & (window < rows["n"][part])
+                single = _cut_windows(rows[part[there]], window[there], window[there] + 1)
+                again, _ = _compare(word, single, np.arange(len(single)), run[part[there]], min_bytes)
+                out.append((part[there][again], window[there][again].astype("i8")))
         low = cut
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
 def _compare(word: np.ndarray, rows: np.ndarray, chosen: np.ndarray, run: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the windows of some sections word by word; runs of equal windows belong to their smallest document."""
+    if not len(chosen):
+        return np.zeros(0, "i8"), np.zeros(0, "i8")
     n = rows["n"][chosen].astype("i8")
     section = np.repeat(chosen, n)
     window = np.arange(len(section)) - np.repeat(np.cumsum(n) - n, n)
@@ -294,13 +378,19 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 <
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                values = np.sort(leading_bytes(sections([(doc, text.encode("utf-8", "replace"))], min_bytes)))
-                yield pa.record_batch({"lead": values[:: max(1, len(values) // 64)].view("i8")})
+                found = sections([(doc, text.encode("utf-8", "replace"))], min_bytes)
+                values = leading_bytes(found)
+                chosen = np.argsort(values)[:: max(1, len(values) // 64)]
+                half, shared = halves(found, found.rows[chosen], min_bytes)
+                shared = shared[half["n"] > 0]
+                values = np.concatenate((values[chosen], shared)).view("i8")
+                yield pa.record_batch({"value": values, "is_lead": pa.array(np.arange(len(values)) < len(chosen))})
 
     share = round(1_000_000 * min(1.0, splitter_docs / max(n_docs, 1)))
     sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("splitters")), F.lit(1_000_000)) < share)
-    leads = np.sort(np.array([r.lead for r in sample.mapInArrow(lead, "lead long").collect()], "i8").view("u8"))
-    splitters = np.unique(leads[np.linspace(0, len(leads) - 1, n_buckets + 1).astype(int)[1:-1]]) if len(leads) else leads
+    sampled = sample.mapInArrow(lead, "value long, is_lead boolean").collect()
+    leads, shared = (np.array([r.value for r in sampled if r.is_lead == kind], "i8").view("u8") for kind in (True, False))
+    buckets = Buckets.from_sample(leads, shared, n_buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -311,11 +401,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 <
             spans = list(_span_rows(found, section, window, min_bytes))
             # a section travels unless all of its windows belong to smaller documents here
             open_ = np.flatnonzero(np.bincount(section, minlength=len(found.rows)) < found.rows["n"])
-            bucket = np.searchsorted(splitters, leading_bytes(Sections(found.data, found.rows[open_])), "right")
+            dealt, bucket = buckets.deal(found, open_, min_bytes)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(len(splitters) + 2))
-            full = [b for b in range(len(splitters) + 1) if cuts[b] < cuts[b + 1]]
-            packed = [found.pick(open_[order[cuts[b] : cuts[b + 1]]], min_bytes).pack() for b in full]
+            cuts = np.searchsorted(bucket[order], np.arange(len(buckets.splitters) + 2))
+            full = [b for b in range(len(buckets.splitters) + 1) if cuts[b] < cuts[b + 1]]
+            packed = [dealt.pick(order[cuts[b] : cuts[b + 1]], min_bytes).pack() for b in full]
             return pa.record_batch(_rows([*full, *(d % n_buckets for d, _ in spans)], [*[None] * len(full), *(d for d, _ in spans)], [*packed, *(s for _, s in spans)]))
 
         for batch in batches:
