@@ -59,15 +59,17 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn the filters from (doc_id, text, lang) rows whose text and lang are not null.
 
-    About `fit_docs` rows, chosen by a hash of their id, are used; this bounds
-    the fit on any table. An n-gram belongs to each language in which it is at
-    least `typical` times as frequent as in the language where it is most
-    frequent; rarer than `min_count` it belongs to none. The most frequent
-    `max_ngrams` entries are kept, which bounds what reaches the driver.
+    About `fit_docs` rows of each language, chosen by a hash of their id, are
+    used, so a rare language is learned as well in a large table as in a small
+    one. An n-gram belongs to each language in which it is at least `typical`
+    times as frequent as in the language where it is most frequent; rarer than
+    `min_count` it belongs to none. Each language keeps its most frequent
+    `max_ngrams`. Only the finished filters reach the driver.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, fit_docs / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < round(share * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.col("docs")) < fit_docs
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,24 +84,31 @@ def fit_language_filters(
     counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rate = F.col("n") / F.col("total")
-    kept = (
+    typical_counts = (
         counts.join(F.broadcast(totals), "lang")
         .withColumn("rate", rate)
         .withColumn("most", F.max("rate").over(Window.partitionBy("gram")))
         .where((F.col("n") >= min_count) & (F.col("rate") >= typical * F.col("most")))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(max_ngrams)
-        .select("lang", "gram")
-        .toPandas()
+        .select("lang", "gram", "n")
     )
+
+    def fill(table: pa.Table) -> pa.Table:
+        gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+        grams = gram[np.lexsort((gram, -n))[:max_ngrams]].astype("u4")
+        lane = np.zeros(1 << _SLOT_BITS, bool)
+        for h in _HASHES:
+            lane[(grams * h) >> np.uint32(32 - _SLOT_BITS)] = True
+        return pa.table({"lang": table["lang"][:1], "lane": pa.array([np.packbits(lane).tobytes()], pa.binary())})
+
+    lanes = {r.lang: r.lane for r in typical_counts.groupBy("lang").applyInArrow(fill, "lang string, lane binary").collect()}
     languages = [r.lang for r in totals.orderBy(F.desc("total"), "lang").collect()]
     slots = np.zeros((max(1, -(-len(languages) // 8)), 1 << _SLOT_BITS), np.uint8)
     filled = np.zeros(len(languages))
     for k, lang in enumerate(languages):
-        grams = kept.gram[kept.lang == lang].to_numpy().astype("u4")
-        at = np.concatenate([(grams * h) >> np.uint32(32 - _SLOT_BITS) for h in _HASHES])
-        slots[k // 8, at] |= np.uint8(1 << k % 8)
-        filled[k] = len(np.unique(at)) / (1 << _SLOT_BITS)
+        if lang in lanes:
+            lane = np.unpackbits(np.frombuffer(lanes[lang], np.uint8))
+            slots[k // 8] |= lane << np.uint8(k % 8)
+            filled[k] = lane.mean()
     return LanguageFilters(languages, slots, filled ** len(_HASHES))
 
 
