@@ -69,10 +69,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop texts of which nothing but white space is left."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = suffix_dedup.remove_repeats(docs, min_bytes=50, carry=others)
-    # a cut through a character leaves half of it, which decodes to U+FFFD
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = cut.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    cut = suffix_dedup.remove_repeats(docs, min_bytes=50, carry=others, whole_characters=True)
+    cut = cut.withColumn("text", F.col("kept").cast("string")).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

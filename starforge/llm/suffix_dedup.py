@@ -433,12 +433,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 <
     return texts.mapInArrow(deal, _ROWS).groupBy("bucket").applyInArrow(compare, "doc_id long, spans binary")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, carry: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, carry: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """Cut from every text what an earlier document holds; see `repeated_spans`.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept binary), kept being the
     remaining bytes joined, and the columns named in `carry`. A null text counts
-    as empty. A cut can split a character in two, as matches are made of bytes.
+    as empty. A cut can split a character in two, as matches are made of bytes;
+    with `whole_characters` what is left of it goes too.
     """
     spans = repeated_spans(docs, min_bytes).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
@@ -456,7 +457,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, carry: list[str] | None
                 data = _zstd().decompress(packed.as_py(), size, asbytes=True) if size else b""
                 pairs = np.frombuffer(b"".join(found.as_py() or ()), "<i8").reshape(-1, 2)
                 start, end = merge_spans(pairs[:, 0], pairs[:, 1])
-                kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)]))
+                pieces = [data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)])]
+                if whole_characters and len(start):
+                    pieces = [p.decode("utf-8", "ignore").encode("utf-8") for p in pieces]
+                kept = b"".join(pieces)
                 rows.append((len(data), len(data) - len(kept), len(start), kept))
             names = ("n_bytes", "n_removed", "n_spans", "kept")
             columns = [pa.array(c, pa.binary() if name == "kept" else pa.int64()) for c, name in zip(zip(*rows) if rows else [()] * 4, names)]

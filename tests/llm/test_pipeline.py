@@ -38,3 +38,13 @@ def test_stages_keep_clean_documents_and_pack_them(spark, scratch):
     pieces = packing.token_pieces(kept, packing.word_tokenizer_path()).collect()
     assert sorted(packed) == sorted((r.doc_id, r.piece, len(r.ids) // 4, bytes(r.ids)) for r in pieces)
     assert ends and max(ends.values()) <= 4096
+
+
+def test_cuts_remove_half_characters_only(spark, scratch):
+    # made up for the test: texts with replacement characters, and a repeat that ends inside a character
+    shared = "a passage of more than fifty bytes that two of the texts hold, "
+    texts = [f"{shared}é one", f"\ufffd two {shared}è \ufffd", "three \ufffd"]
+    rows = [(k, t, "en", "a", len(t)) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert got == {0: texts[0], 1: "\ufffd two  \ufffd", 2: texts[2]}
