@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import embedding_dedup, language, licenses, lm_scoring, mixing, neighbours, packing, simhash, suffix_dedup, token_counts
+from starforge.llm import embedding_dedup, language, licenses, lm_scoring, mixing, neighbours, packing, phrases, sharding, simhash, source_audit, suffix_dedup, token_counts
 from starforge.storage import cut_lineage
 
 
@@ -96,3 +96,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document dealt to one of 16 shards, which differ by one document at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, folder).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.shuffle_to_shards(rows, 16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the wording of each source departs from that of others in its language, and by which terms."""
+    return source_audit.audit_sources(_documents(spark, folder), min_docs=30, top_terms=50)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_collocations(_documents(spark, folder), min_count=30, top=2000)
