@@ -60,3 +60,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it again.
+
+    Takes less room than a checkpoint, and Spark then knows the table's size.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
