@@ -9,14 +9,14 @@ that they hold: where both lack a term, the difference is the same for all terms
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.storage import cut_lineage
+from starforge.storage import cut_lineage, write_and_read
 
 #: Shares are whole numbers: parts of this many.
 SHARE_UNIT = 1_000_000_000
@@ -27,9 +27,8 @@ _HELD_COUNTS = 500_000
 #: Term counts of one language that are compared at a time.
 _BLOCK_COUNTS = 200_000
 
-_COUNTS = "lang string, source string, term string, count long, docs long"
+_COUNTS = "lang string, term string, docs long, counts array<struct<source: string, count: long>>"
 _PAIRS = "lang string, source string, item string, value long"
-_COUNTS_ARROW = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
 _PAIRS_ARROW = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
 # ASCII letters in lower case and all bytes of other characters stay; anything else parts terms.
@@ -50,23 +49,17 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top_terms: int = 50) -> D
     pairs of value 0, and an empty table gives no rows.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = collapse_copies(docs).mapInArrow(_count_terms, _COUNTS)
-    counts = cut_lineage(counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-
-    terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("total"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    terms = terms.select("lang", "term", "total")
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_size"))
-    held = counts.join(terms, ["lang", "term"]).select("lang", "source", "term", "count", "total")
+    held = write_and_read(_common_terms(collapse_copies(docs).mapInArrow(_count_terms, _COUNTS), min_docs), "terms")
+    languages = held.groupBy("lang", "term").agg(F.first("total").alias("total"))
+    languages = languages.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_size"))
     sizes = held.groupBy("lang", "source").agg(F.sum("count").alias("size"))
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
     groups = cut_lineage(groups.na.fill(0, ["size", "terms", "lang_size"]))
 
-    shares = cut_lineage(
-        held.join(groups, ["lang", "source"]).select(
-            "lang", "source", "term", _share("count", "size").alias("share"), _share("total", "lang_size").alias("lang_share")
-        )
+    shares = held.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", _share("count", "size").alias("share"), _share("total", "lang_size").alias("lang_share")
     )
-    pairs = _pair_differences(shares, groups).withColumn("part", F.lit("pair"))
+    pairs = _pair_differences(shares, groups, blocks=max(1, held.count() // _BLOCK_COUNTS)).withColumn("part", F.lit("pair"))
     typical = shares.where("share > lang_share").select(
         "lang", "source", F.col("term").alias("item"), (F.col("share") - F.col("lang_share")).alias("value"), F.lit("term").alias("part")
     )
@@ -89,6 +82,19 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
     return texts.join(copies, ["lang", "digest"]).select("lang", F.col("text").cast("binary").alias("text"), "copies")
 
 
+def _common_terms(counted: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, source, term, count, total) of the terms that enough documents hold; `total` counts all sources.
+
+    The counts of a term travel together, and are added up where they arrive.
+    """
+    counted = counted.repartition("lang", "term").select("lang", "term", "docs", F.posexplode("counts").alias("at", "c"))
+    docs = F.when(F.col("at") == 0, F.col("docs")).otherwise(0)
+    counted = counted.groupBy("lang", "term", F.col("c.source").alias("source")).agg(F.sum("c.count").alias("count"), F.sum(docs).alias("docs"))
+    whole = Window.partitionBy("lang", "term")
+    counted = counted.select("lang", "source", "term", "count", F.sum("count").over(whole).alias("total"), F.sum("docs").over(whole).alias("docs"))
+    return counted.where(F.col("docs") >= min_docs).drop("docs")
+
+
 def _share(count: str, size: str) -> Column:
     """A smoothed share as a whole number; products pass 64 bits, so they are decimals."""
     scaled = f"cast({count} + {SMOOTHING} as decimal(19, 0)) * cast({SHARE_UNIT} as decimal(10, 0))"
@@ -96,46 +102,55 @@ def _share(count: str, size: str) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Term and document counts of each source, added up over as many texts as memory allows."""
-    counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+    """Terms with their documents and their count in each source, added up over as many texts as memory allows."""
+    documents: dict[str, Counter] = defaultdict(Counter)
+    counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
     held = 0  # at least the number of counts held
     for batch in batches:
         for lang, text, copies in zip(*(column.to_pylist() for column in batch.columns)):
-            words = text.translate(_TERM_BYTES).split()
-            once = set(words)
+            terms = Counter(text.translate(_TERM_BYTES).split())
+            _add(documents[lang], terms.keys(), sum(copy["n"] for copy in copies))
             for copy in copies:
-                occurrences, documents = counts[lang, copy["source"]]
-                if copy["n"] == 1:
-                    occurrences.update(words)
-                    documents.update(once)
-                else:
-                    for term, n in Counter(words).items():
-                        occurrences[term] += n * copy["n"]
-                        documents[term] += copy["n"]
-                held += len(once)
-                if held > _HELD_COUNTS:
-                    held = sum(len(terms) for terms, _ in counts.values())
-                    if 2 * held > _HELD_COUNTS:
-                        yield from _as_batches(counts)
-                        counts.clear()
-                        held = 0
-    yield from _as_batches(counts)
-
-
-def _as_batches(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    for (lang, source), (occurrences, documents) in counts.items():
-        n = len(occurrences)
-        terms = pa.array(occurrences.keys(), pa.binary()).cast(pa.string())
-        numbers = [pa.array(list(occurrences.values()), pa.int64()), pa.array([documents[t] for t in occurrences], pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), terms, *numbers], schema=_COUNTS_ARROW)
-
-
-def _pair_differences(shares: DataFrame, groups: DataFrame) -> DataFrame:
+                _add(counts[lang, copy["source"]], terms, copy["n"])
+                held += len(terms)
+            if held > _HELD_COUNTS:
+                held = sum(map(len, counts.values()))
+                if 2 * held > _HELD_COUNTS:
+                    yield from _as_batches(documents, counts)
+                    documents.clear()
+                    counts.clear()
+                    held = 0
+    yield from _as_batches(documents, counts)
+
+
+def _add(total: Counter, terms: Iterable[bytes], times: int) -> None:
+    if times == 1:
+        total.update(terms)
+    else:
+        for term, n in Counter(terms).items():
+            total[term] += n * times
+
+
+def _as_batches(documents: dict[str, Counter], counts: dict[tuple[str, str], Counter]) -> Iterator[pa.RecordBatch]:
+    """One row for each term of a language, with the counts of all sources that hold it."""
+    for lang, docs in documents.items():
+        of = {source: terms for (its, source), terms in counts.items() if its == lang}
+        number = {term: k for k, term in enumerate(docs)}
+        term = np.array([number[t] for terms in of.values() for t in terms], "i8")
+        order = np.argsort(term, kind="stable")
+        source = pa.DictionaryArray.from_arrays(pa.array(np.repeat(np.arange(len(of)), [len(t) for t in of.values()])), pa.array(list(of), pa.string()))
+        count = pa.array([n for terms in of.values() for n in terms.values()], pa.int64())
+        pairs = pa.StructArray.from_arrays([source.cast(pa.string()).take(pa.array(order)), count.take(pa.array(order))], ["source", "count"])
+        ends = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(docs)))]).astype("i4")
+        columns = [pa.repeat(pa.scalar(lang), len(docs)), pa.array(docs.keys(), pa.binary()).cast(pa.string()), pa.array(docs.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), pairs)], names=["lang", "term", "docs", "counts"])
+
+
+def _pair_differences(shares: DataFrame, groups: DataFrame, blocks: int) -> DataFrame:
     """(lang, source, item, value): summed difference between each two sources of a language.
 
     The terms of a language are compared in blocks, each against all its sources.
     """
-    blocks = max(1, shares.count() // _BLOCK_COUNTS)
     shares = shares.select("lang", "source", "term", "share", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"))
     absent = groups.select(
         "lang", "source", "terms", _share("0", "size").alias("absent"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")

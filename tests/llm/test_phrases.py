@@ -45,9 +45,10 @@ def rows():
     return rows + [(600, "to be or not " * 4000, "fr", None, 1, "clash", None)] + rows[:3]
 
 
-@pytest.mark.parametrize("share, chunk", [(0.2, 8_000_000), (0.0, 2000), (1.0, 2000)])
+@pytest.mark.parametrize("share, chunk", [(0.2, 8_000_000), (0.0, 2000), (0.5, 2000), (1.0, 2000)])
 def test_collocations_match_brute_force_whatever_the_sample(spark, rows, monkeypatch, share, chunk):
     monkeypatch.setattr(phrases, "_CHUNK_BYTES", chunk)
+    monkeypatch.setattr(phrases, "_HELD_HASHES", chunk)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     got = phrases.mine_collocations(docs, min_count=5, top=40, sample_share=share)
     want = brute_force(rows, 5, 40)
