@@ -1,15 +1,16 @@
 """Mine phrases whose words belong together, by sampling and an exact full pass.
 
 A sample proposes phrases that may be frequent. One pass over all texts then
-counts every phrase whose two shorter parts (without its first, and without its
-last word) were proposed: the proposals and all phrases just beyond them. If a
-phrase beyond them proves frequent, phrases around it may have been missed, and a
-further pass counts those. When nothing new is frequent, every frequent phrase
-has been counted exactly, whatever the sample held.
+counts the proposals and their border: phrases that were not proposed, though
+their parts (without the first, and without the last word) were. If a phrase of
+the border proves frequent, others around it may have been missed, and a further
+pass counts these. When no border phrase is frequent, every frequent phrase has
+been counted exactly, whatever the sample held.
 
 Proposals are kept as marks in a bitmap of fixed size, which is all that the
-driver and the tasks hold. Two phrases with one mark only cause some more
-phrases to be counted.
+driver and the tasks hold. The first border is large and nearly all of it rare,
+so its phrases travel as hashes; those that may be frequent are counted by name in
+the next pass. Phrases that share a mark or a hash only cause more to be counted.
 """
 
 from __future__ import annotations
@@ -24,20 +25,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.storage import cut_lineage
+from starforge.storage import write_and_read
 
 #: The bitmap of proposals has 2 to this power bits (8 MB).
 _BITMAP_POWER = 26
 #: Text that a task counts at a time, in bytes.
-_CHUNK_BYTES = 8_000_000
+_CHUNK_BYTES = 2_000_000
+#: Hashes whose counts a task adds up before it hands them on.
+_HELD_HASHES = 500_000
 #: Copies of each count that spread the phrases starting or ending with one word.
 _SPREAD = 16
 
-_COUNTED = "lang string, phrase string, words int, hash long, proposed boolean, count long"
-_COUNTED_ARROW = pa.schema(
-    [("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("hash", pa.int64()), ("proposed", pa.bool_()), ("count", pa.int64())]
-)
-_HASHED_ARROW = pa.schema([("hash", pa.int64()), ("count", pa.int64())])
+_COUNTED = "lang string, phrase string, hash long, count long"
+_COUNTED_ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("count", pa.int64())])
 
 # ASCII letters in lower case, marks that end a piece as full stops, tabs as spaces.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -45,7 +45,7 @@ _LETTERS = bytes(46 if b in _PIECE_ENDS else 32 if b == 9 else b + 32 if 65 <= b
 
 
 def mine_collocations(
-    docs: DataFrame, min_count: int = 30, top: int = 2000, max_words: int = 4, absorbed_percent: int = 80, sample_share: float = 0.2
+    docs: DataFrame, min_count: int = 30, top: int = 2000, max_words: int = 4, absorbed_percent: int = 80, sample_share: float = 0.1
 ) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the `top` phrases of each language.
 
@@ -75,19 +75,20 @@ def count_frequent_phrases(texts: DataFrame, min_count: int, max_words: int, sam
 
     A row with 0 words holds the number of words of each language.
     """
-    spark = texts.sparkSession
     sample = texts.sample(sample_share, seed=0).mapInArrow(_sample_counter(max_words), "hash long, count long")
-    likely = max(1, int(min_count * sample_share / 2))
+    likely = max(2, int(min_count * sample_share / 2))
     before, proposed = None, _mark(sample.groupBy("hash").agg(F.sum("count").alias("n")).where(F.col("n") >= likely))
     found = None
     while True:
-        passed = texts.mapInArrow(_phrase_counter(spark, max_words, before, proposed), _COUNTED)
-        counted = passed.groupBy("lang", "phrase", "words", "hash", "proposed").agg(F.sum("count").alias("count"))
-        counted = cut_lineage(counted.where((F.col("count") >= min_count) | (F.col("words") == 0)))
+        passed = texts.mapInArrow(_phrase_counter(texts.sparkSession, max_words, before, proposed), _COUNTED)
+        counted = passed.groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
+        words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+        counted = counted.where((F.col("count") >= min_count) | (F.col("phrase") == "")).withColumn("words", words)
+        counted = write_and_read(counted, "phrases")
         found = counted if found is None else found.union(counted)
-        beyond = _mark(counted.where(~F.col("proposed") & F.col("words").between(1, max_words - 1)))
+        beyond = _mark(counted.where(F.col("phrase").isNull() | F.col("words").between(1, max_words - 1))) & ~proposed
         if not beyond.any():
-            return found
+            return found.where("phrase is not null").select("lang", "phrase", "words", "count").distinct()
         before, proposed = proposed, proposed | beyond
 
 
@@ -161,13 +162,42 @@ class _Words:
             yield words, hashes, counts, parts
 
 
+class _HashCounts:
+    """Counts of hashes, added up over the chunks of a task."""
+
+    def __init__(self) -> None:
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        self.held.append((hashes, counts))
+
+    def take(self, at_least: int = 1) -> tuple[np.ndarray, np.ndarray] | None:
+        """Hand on all counts once there are `at_least` many; less if equal hashes took up half of the room."""
+        if sum(len(hashes) for hashes, _ in self.held) < at_least:
+            return None
+        hashes, counts = (np.concatenate(part) for part in zip(*self.held))
+        order = np.argsort(hashes)
+        first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        hashes, counts = hashes[order[first]], np.add.reduceat(counts[order], first)
+        if 2 * len(hashes) < at_least:
+            self.held = [(hashes, counts)]
+            return None
+        self.held = []
+        return hashes.view("i8"), counts
+
+
 def _sample_counter(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count all phrases that can be parts of others, by their hashes alone."""
+    """Count all phrases by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _HashCounts()
         for lang, data in _chunks(batches):
-            for _, hashes, counts, _ in _Words(lang, data).phrases(max_words - 1, lambda h: np.ones(len(h), bool)):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view("i8")), pa.array(counts)], schema=_HASHED_ARROW)
+            for _, hashes, counts, _ in _Words(lang, data).phrases(max_words, lambda h: np.ones(len(h), bool)):
+                found.add(hashes, counts)
+            if full := found.take(_HELD_HASHES):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, full)], names=["hash", "count"])
+        if rest := found.take():
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rest)], names=["hash", "count"])
 
     return count
 
@@ -175,32 +205,43 @@ def _sample_counter(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def _phrase_counter(
     spark: SparkSession, max_words: int, before: np.ndarray | None, proposed: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases whose parts are proposed, without those that were counted `before`."""
+    """Count the phrases whose parts are proposed.
+
+    The first pass counts proposed phrases by name and the border by hash. Later
+    ones count by name what is new since the pass `before`: the phrases whose
+    parts were not all proposed then, and those that have been proposed since.
+    """
     bitmaps = spark.sparkContext.broadcast((before, proposed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, proposed = bitmaps.value
+        border = _HashCounts()
         for lang, data in _chunks(batches):
             words = _Words(lang, data)
-            known = None  # which of the phrases one word shorter could be parts before
+            known = None  # which of the phrases one word shorter were proposed before, with all their parts
             for numbers, hashes, counts, parts in words.phrases(max_words, lambda h: _marked(proposed, h)):
-                length, fresh = numbers.shape[1], np.ones(len(hashes), bool)
-                if before is not None:
-                    fresh = ~known[parts].all(axis=1) if length > 1 else ~fresh
-                    known = ~fresh & _marked(before, hashes)
-                elif length == 1:
-                    yield _counted(lang, pa.array([""]), 0, np.zeros(1, "u8"), np.ones(1, bool), counts.sum(keepdims=True))
-                columns = [words.names.take(pa.array(column)) for column in numbers[fresh].T]
+                named = _marked(proposed, hashes)
+                if before is None:
+                    border.add(hashes[~named], counts[~named])
+                else:
+                    counted = known[parts].all(axis=1) if known is not None else np.ones(len(hashes), bool)
+                    known = counted & _marked(before, hashes)
+                    named = ~counted | named & ~known
+                columns = [words.names.take(pa.array(column)) for column in numbers[named].T]
                 phrases = columns[0] if len(columns) == 1 else pc.binary_join_element_wise(*columns, b" ")
-                yield _counted(lang, phrases.cast(pa.string()), length, hashes[fresh], _marked(proposed, hashes[fresh]), counts[fresh])
+                yield _counted(lang, phrases.cast(pa.string()), hashes[named].view("i8"), counts[named])
+                if before is None and len(columns) == 1:
+                    yield _counted(lang, pa.array([""]), np.zeros(1, "i8"), counts.sum(keepdims=True))
+            if full := border.take(_HELD_HASHES):
+                yield _counted(None, pa.nulls(len(full[0]), pa.string()), *full)
+        if rest := border.take():
+            yield _counted(None, pa.nulls(len(rest[0]), pa.string()), *rest)
 
     return count
 
 
-def _counted(lang: str, phrases: pa.Array, words: int, hashes: np.ndarray, proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    columns = [pa.array([lang] * n, pa.string()), phrases, pa.array(np.full(n, words, "i4")), pa.array(hashes.view("i8")), pa.array(proposed), pa.array(counts)]
-    return pa.RecordBatch.from_arrays(columns, schema=_COUNTED_ARROW)
+def _counted(lang: str | None, phrases: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases, pa.array(hashes), pa.array(counts)], schema=_COUNTED_ARROW)
 
 
 def _drop_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
