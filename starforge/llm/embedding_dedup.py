@@ -65,7 +65,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
 
 
 def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs of two blocks of turned unit vectors whose product is at least `threshold`.
+    """Row pairs of two blocks of turned unit vectors whose product is at least `threshold`, or less by rounding errors.
 
     same: both blocks are one, and each pair is wanted once.
     """
@@ -102,7 +102,7 @@ def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             roots = roots[roots]
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2048) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 16_384) -> DataFrame:
     """Link vectors of one label whose cosine is at least `threshold`, and group what links connect.
 
     Takes (vec_id, embedding, label). Returns (vec_id, n_links, component_id,
@@ -150,14 +150,16 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, tile_rows: int
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        ids, turned = table["vec_id"].to_numpy(), unit(matrix(table["embedding"]))
-        turned = turned @ axes[turned.shape[1]]
+        ids, units = table["vec_id"].to_numpy(), unit(matrix(table["embedding"]))
+        turned = units @ axes[units.shape[1]]
         same = not table["across"][0].as_py() and table["a"][0].as_py() == table["b"][0].as_py()
         side = table["side"].to_numpy()
         left, right = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
         roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for i, j in similar_pairs(turned[left], turned[right], threshold, same):
             i, j = left[i], right[j]
+            exact = np.einsum("ij,ij->i", units[i], units[j]) >= threshold
+            i, j = i[exact], j[exact]
             links += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
             roots = join_roots(roots, i, j)
         linked = links > 0

@@ -40,6 +40,19 @@ def test_stages_keep_clean_documents_and_pack_them(spark, scratch):
     assert ends and max(ends.values()) <= 4096
 
 
+def test_documents_without_any_labels_and_empty_tables(spark, scratch):
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    docs = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in documents(30)], SCHEMA).select(columns)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in documents(30) if any(map(str.isalpha, r[1] or ""))}
+    for name, rows in (("unlabelled", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(f"{scratch}/{name}/documents.parquet")
+        setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        assert (packed.count() > 0) == (name == "unlabelled")
+        assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
+
+
 def test_cuts_remove_half_characters_only(spark, scratch):
     # made up for the test: texts with replacement characters, and a repeat that ends inside a character
     shared = "a passage of more than fifty bytes that two of the texts hold, "

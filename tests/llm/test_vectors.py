@@ -47,6 +47,12 @@ def vectors(spark, data):
     return spark.createDataFrame(data, SCHEMA).repartition(3).cache()
 
 
+def test_cosines_just_below_the_threshold_do_not_link(spark):
+    rows = [(2 * k + at, v, k) for k, c in enumerate((0.98 - 5e-10, 0.98 + 5e-10)) for at, v in enumerate(([1.0, 0.0], [c, math.sqrt(1 - c * c)]))]
+    groups = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id, r.n_links) for r in groups.collect()) == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("tile_rows", [16, 2048])
 def test_embedding_groups_match_all_pairs(vectors, data, tile_rows):
     good = [r for r in data if usable(r[1]) and r[2] is not None]
