@@ -23,6 +23,7 @@ MIN_COVERAGE = 0.3
 
 #: Texts are long rows: Spark hands this many to a Python worker at a time.
 TEXTS_PER_BATCH = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -32,7 +33,7 @@ def _in_small_batches(stage: Stage) -> Stage:
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+        spark.conf.set(_BATCH_ROWS, TEXTS_PER_BATCH)
         return stage(spark, docs, sf_dir)
 
     return run_stage
@@ -47,8 +48,14 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 @_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or in no language that the labels teach; name the language where it is missing."""
-    found = language.identify_language(docs, language.fit_language_filters(docs))
+    """Drop texts without letters or in no language that the labels teach; name the language where it is missing.
+
+    Without any labels no language is known, and all texts with letters stay.
+    """
+    filters = language.fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, filters)
     rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("coverage") < MIN_COVERAGE)
     found = _stored(found.select("doc_id", "lang_pred", rejected.alias("rejected")), "languages")
     unnamed = found.join(docs.where("lang is null").select("doc_id"), "doc_id", "left_semi").where("not rejected")
@@ -117,7 +124,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
+    batch_rows = spark.conf.get(_BATCH_ROWS)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = _stored(stage(spark, docs, sf_dir), name)
+    try:
+        for name, stage in STAGES:
+            docs = _stored(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(_BATCH_ROWS, batch_rows)
     return docs
