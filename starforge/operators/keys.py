@@ -6,8 +6,8 @@ knows. Only a calendar, whose size follows from its two dates, is marked for
 broadcast, because Spark cannot know the size of a generated table.
 
 ``with_gap_free_key`` numbers rows 1..N in a total order without sending all
-rows to one task: they are numbered within consecutive stretches of the order,
-and each stretch starts after the rows of those before it.
+rows to one task: they are dealt to tasks by sampled ranges of the whole order,
+numbered there, and shifted by the rows of the ranges before.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.storage import write_and_read
+
+
 def lookup_key(
     facts: DataFrame,
     dim: DataFrame,
@@ -46,25 +49,34 @@ def lookup_key(
     return joined.select(*[F.col(key_col).alias(c) if c == key_alias else F.col(c) for c in keep])
 
 
-def with_gap_free_key(df: DataFrame, order: Sequence[Column], key: str, span: Column) -> DataFrame:
+def rank_in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``__range`` and ``__place``: rows lie in ranges of the order, numbered from 0 in each.
+
+    Spark samples the order to make ranges of about equally many rows. Rows that
+    are equal on every order column may be split between ranges, so a value
+    repeated on very many rows fills no range of its own. The ranked rows are
+    stored: range bounds are sampled anew each time a plan runs.
+    """
+    numbered = df.withColumn("__at", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(*order, "__at").sortWithinPartitions(*order, "__at")
+    # The upper bits of the generated number are the task's, the lower 33 count its rows.
+    placed = write_and_read(ranged.withColumn("__at", F.monotonically_increasing_id()), "ranked")
+    return placed.select(*df.columns, F.shiftright("__at", 33).alias("__range"), F.col("__at").bitwiseAND((1 << 33) - 1).alias("__place"))
+
+
+def with_gap_free_key(df: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
     """Add ``key`` = 1..N without gaps, increasing with ``order``.
 
-    ``span`` cuts the order into consecutive stretches: it must never fall while
-    the order rises (the day of a leading timestamp, the first letter of a
-    leading name). Stretches are counted, rows are numbered within their
-    stretch, and the rows of earlier stretches are added. Rows equal on every
-    order column take consecutive keys in an unspecified order.
+    Rows equal on every order column take consecutive keys in an unspecified
+    order.
     """
-    spanned = df.withColumn("__span", span)
-    sizes = spanned.groupBy("__span").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy(F.col("__span").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per stretch: the running total runs over a small table.
-    before = sizes.select(F.col("__span").alias("__of"), F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    within = F.row_number().over(Window.partitionBy("__span").orderBy(*order))
-    numbered = spanned.withColumn("__within", within).join(before, F.col("__span").eqNullSafe(F.col("__of")))
-    return numbered.withColumn(key, (F.col("__before") + F.col("__within")).cast("bigint")).drop(
-        "__span", "__of", "__before", "__within"
-    )
+    ranked = rank_in_ranges(df, order)
+    sizes = ranked.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per range: the running total runs over a small table.
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    keyed = ranked.join(before, "__range").withColumn(key, (F.col("__before") + F.col("__place") + 1).cast("bigint"))
+    return keyed.drop("__range", "__place", "__before")
 
 
 # Reference SQL (DuckDB, input tables as views): category rows numbered in

@@ -14,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.operators.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_dimension
 from starforge.operators.schema import require_schema
-from starforge.plans.fact import EXPECTED_SALES_SCHEMA, ReconciliationError, reconcile, sales_fact
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.fact import EXPECTED_SALES_SCHEMA, ReconciliationError, drop_reason, reconcile, sales_fact
+from starforge.plans.warehouse import FolderStore, Warehouse
 
 BRONZE_CATEGORIES = "bronze.categories"
 BRONZE_SALES = "bronze.sales"
@@ -85,27 +85,36 @@ def refresh_dimensions(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_
 def build_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END, on_table: StepHook | None = None) -> str:
     """Rebuild the fact from the landed sales and the calendar just written.
 
-    The landed sales' columns and types are checked first; a mismatch stops
-    the build before the fact is touched.
+    The landed sales' columns and types are checked first. Sales and fact rows
+    are counted while the fact is written; if they do not agree, the build stops
+    and the earlier fact stays.
     """
     sales = require_schema(wh.read(BRONZE_SALES), EXPECTED_SALES_SCHEMA)
     calendar = wh.read(DIM_DATE).select("calendar_date", "date_id")
-    wh.land(sales_fact(sales, calendar), FACT_SALES)
-    check_fact(wh, start, end)
+    if isinstance(wh.store, FolderStore):
+        # Spark counts the sales as they pass on their way into the fact.
+        landed, written = Observation("landed sales"), Observation("fact rows")
+        belongs = F.count_if(drop_reason("sale_date", start, end).isNull())
+        fact = sales_fact(sales.observe(landed, F.count(F.lit(1)).alias("sales"), belongs.alias("belong")), calendar)
+        fact = fact.observe(written, F.count(F.lit(1)).alias("rows"))
+        wh.land(fact, FACT_SALES, check=lambda: compare_counts(written.get["rows"], landed.get["belong"], landed.get["sales"]))
+    else:
+        wh.land(sales_fact(sales, calendar), FACT_SALES)
+        check_fact(wh, start, end)
     _done(on_table, FACT_SALES)
     return FACT_SALES
 
 
-def check_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> None:
-    """Fail the refresh unless the written fact reconciles with the landed sales.
+def compare_counts(rows: int, belong: int, sales: int) -> None:
+    """Fail unless the fact has a row for each sale whose date lies in the calendar."""
+    if rows != belong:
+        raise ReconciliationError(f"{FACT_SALES} has {rows} rows, but {belong} of {sales} landed sales belong in it")
 
-    ``reconcile`` proves input = kept + dropped over the landed sales; the
-    written fact must then hold exactly the kept rows.
-    """
+
+def check_fact(wh: Warehouse, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> None:
+    """Compare a stored fact with the landed sales, reading both again."""
     counts = dict(tuple(r) for r in reconcile(wh.read(BRONZE_SALES), start, end).collect())
-    written = wh.read(FACT_SALES).count()
-    if written != counts["fact_rows"]:
-        raise ReconciliationError(f"{FACT_SALES} holds {written} rows but {counts['fact_rows']} sales belong in it ({counts})")
+    compare_counts(wh.row_count(FACT_SALES), counts["fact_rows"], counts["input_rows"])
 
 
 def refresh_star(wh: Warehouse, sources: Sources, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END, on_table: StepHook | None = None) -> list[str]:

@@ -24,13 +24,16 @@ from pyspark.sql.types import StructType
 
 from starforge.sinks import check_mode
 from starforge.sinks.files import write_files
-from starforge.sinks.jdbc import run_statements, write_jdbc
+from starforge.sinks.jdbc import rename_statement, run_statements, write_jdbc
 from starforge.sources.jdbc import JdbcConnection, quoted, read_jdbc, read_jdbc_evenly
 
 # How common JDBC drivers word a missing table (Derby, PostgreSQL, H2: "does
 # not exist" / "not found"; MySQL: "doesn't exist").
 MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found")
 
+#: Called when new content is written and before it replaces the old.
+Check = Callable[[], None]
+
 POINTER = "_current.json"
 SLOTS = ("slot_a", "slot_b")
 
@@ -139,15 +142,18 @@ class FolderStore:
             return
         self.replace(df, table, partition_by)
 
-    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
+    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None, check: Check | None = None) -> None:
         """Write ``df`` into the slot not in use, then point the table at it.
 
+        ``check`` runs in between; if it raises, the table stays as it was.
         ``df`` may read the table itself. The slot's earlier content, two
         versions old, goes with Spark's overwrite save mode.
         """
         found = self._pointer(table)
         slot = SLOTS[1] if found and found["slot"] == SLOTS[0] else SLOTS[0]
         write_files(df, f"{self.location(table)}/{slot}", self.format, "overwrite", partition_by)
+        if check is not None:
+            check()
         nullable = StructType.fromJson(json.loads(df.schema.json()))
         for column in nullable.fields:
             column.nullable = True
@@ -192,23 +198,35 @@ class JdbcStore:
             raise TableExistsError(f"table {table} already exists")
         write_jdbc(df, self.conn, table, mode, self.connections)
 
-    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
+    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] | None = None, check: Check | None = None) -> None:
         """Replace the table's rows, and its columns if the new ones differ.
 
-        The rows are first written to a staging table, so a failing source
-        leaves the table alone. With equal columns the database then swaps the
-        rows in one transaction; otherwise the table is created anew from the
-        staging table, which is dropped only after that has worked.
+        The rows are first written to a staging table; ``check`` runs next. With
+        equal columns the database then swaps the rows in one transaction, which
+        keeps the table's definition; otherwise it swaps the tables by name. If any
+        step fails, the old table stays and the staging table goes.
         """
-        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-        write_jdbc(df, self.conn, staging, "error", self.connections)
-        staged = read_jdbc(self.spark, self.conn, staging)
-        if self.exists(table) and read_jdbc(self.spark, self.conn, table).dtypes == staged.dtypes:
-            columns = ", ".join(quoted(c) for c in staged.columns)
-            run_statements(self.spark, self.conn, [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"])
-        else:
-            write_jdbc(self.read(staging), self.conn, table, "overwrite", self.connections)
-        run_statements(self.spark, self.conn, [f"DROP TABLE {staging}"])
+        layer, _, name = table.rpartition(".")
+        staging, old = (f"{name}_{kind}_{uuid.uuid4().hex[:12]}" for kind in ("staging", "old"))
+        place = lambda name: f"{layer}.{name}" if layer else name
+        try:
+            write_jdbc(df, self.conn, place(staging), "error", self.connections)
+            if check is not None:
+                check()
+            staged = read_jdbc(self.spark, self.conn, place(staging))
+            if not self.exists(table):
+                swap = [rename_statement(self.conn, place(staging), name)]
+            elif read_jdbc(self.spark, self.conn, table).dtypes == staged.dtypes:
+                columns = ", ".join(quoted(c) for c in staged.columns)
+                swap = [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {place(staging)}", f"DROP TABLE {place(staging)}"]
+            else:
+                renamed = [rename_statement(self.conn, table, old), rename_statement(self.conn, place(staging), name)]
+                swap = [*renamed, f"DROP TABLE {place(old)}"]
+            run_statements(self.spark, self.conn, swap)
+        except Exception:
+            if self.exists(place(staging)):
+                run_statements(self.spark, self.conn, [f"DROP TABLE {place(staging)}"])
+            raise
 
 
 class Warehouse:
@@ -231,13 +249,16 @@ class Warehouse:
         """Write with a save mode: append (default), overwrite, ignore or error."""
         self.store.write(df, table, mode, partition_by)
 
-    def land(self, source: DataFrame | Callable[[], DataFrame], table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    def land(
+        self, source: DataFrame | Callable[[], DataFrame], table: str, partition_by: Sequence[str] | None = None, check: Check | None = None
+    ) -> DataFrame:
         """Copy a source into ``table`` unchanged, replacing the earlier content.
 
-        If reading the source fails, the landed table stays as it was.
+        If reading the source fails, or ``check`` does once the rows are written,
+        the landed table stays as it was.
         """
         df = source() if callable(source) else source
-        self.store.replace(df, table, partition_by)
+        self.store.replace(df, table, partition_by, check)
         return self.read(table)
 
     def promote(self, source_table: str, target_table: str) -> DataFrame:

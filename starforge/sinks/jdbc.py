@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.sinks import check_mode
 from starforge.sources.jdbc import JdbcConnection
 
+# Databases that rename with RENAME TABLE instead of ALTER TABLE.
+RENAME_TABLE_URLS = ("jdbc:derby:", "jdbc:db2:")
+
 
 def write_jdbc(
     df: DataFrame,
@@ -43,6 +46,12 @@ def write_jdbc(
     writer.save()
 
 
+def rename_statement(conn: JdbcConnection, table: str, name: str) -> str:
+    """SQL that gives ``table`` another ``name`` in its schema."""
+    form = "RENAME TABLE {} TO {}" if conn.url.startswith(RENAME_TABLE_URLS) else "ALTER TABLE {} RENAME TO {}"
+    return form.format(table, name)
+
+
 def run_statements(spark: SparkSession, conn: JdbcConnection, statements: Sequence[str]) -> None:
     """Run SQL statements in the database, all in one transaction."""
     jvm = spark.sparkContext._jvm

@@ -52,6 +52,14 @@ LATIN1_NAMES = ("iso-8859-1", "latin-1", "latin1")
 Transport = Callable[[str, float], tuple[int, str | None, bytes | None]]
 
 
+class CallFailed(Exception):
+    """Raised by a transport that has its own text for a failure, or none at all."""
+
+    def __init__(self, text: str | None = None):
+        super().__init__(text)
+        self.text = text
+
+
 def lookup_url(base: str, key: Column) -> Column:
     """``<base>?id=<key>`` with the key in plain decimal, URL-encoded."""
     return F.concat(F.lit(base), F.lit("?id="), F.url_encode(key.cast("string")))
@@ -75,7 +83,7 @@ def _call_with_retries(url: str, transport: Transport, timeout: float, max_attem
             if int(status) == 200 or not until_ok and int(status) not in RETRY_STATUSES:
                 return
         except Exception as exc:  # the error text is the recorded outcome
-            yield attempt, dt.datetime.now(), None, None, None, str(exc)
+            yield attempt, dt.datetime.now(), None, None, None, exc.text if isinstance(exc, CallFailed) else str(exc)
         if attempt < max_attempts and backoff > 0:
             time.sleep(backoff * 2 ** (attempt - 1))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge import jobs
-from starforge.operators.keys import with_gap_free_key
+from starforge.operators.keys import rank_in_ranges, with_gap_free_key
 from starforge.operators.schema import SchemaMismatchError, compare_schema, require_schema
 from tests.conftest import data_dir
 
@@ -113,7 +113,7 @@ def test_gap_free_key_with_a_hot_value(spark):
     # One value repeated on a third of the rows, plus NULLs, must still get 1..N.
     rows = [(i % 7 if i % 3 else 3, None if i % 11 == 0 else f"n{i % 5}") for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, name string")
-    keyed = with_gap_free_key(df, [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()], "key", span=F.substring("name", 1, 2))
+    keyed = with_gap_free_key(df, [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()], "key")
     got = [(r["key"], r["name"], r["k"]) for r in keyed.collect()]
     assert sorted(g[0] for g in got) == list(range(1, 3001))
     ordered = [(g[1], g[2]) for g in sorted(got)]
@@ -121,9 +121,26 @@ def test_gap_free_key_with_a_hot_value(spark):
     assert ordered == expected
 
 
+def test_rows_of_one_busy_day_are_spread_over_tasks(spark):
+    # a third of the rows are equal in every column, and all share one day
+    day = dt.datetime(2020, 5, 1)
+    rows = [(day if k % 3 == 0 else day + dt.timedelta(seconds=k), k % 3 * k) for k in range(6000)]
+    df = spark.createDataFrame(rows, "recorded_at timestamp_ntz, sale_id long").repartition(4)
+    order = [F.col("recorded_at").asc_nulls_first(), F.col("sale_id").asc_nulls_first()]
+    with_setting = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in rank_in_ranges(df, order).groupBy("__range").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_setting)
+    assert len(sizes) == 8 and max(sizes) < 1.5 * 6000 / 8
+    keyed = sorted((r.row_key, r.recorded_at, r.sale_id) for r in with_gap_free_key(df, order, "row_key").collect())
+    assert [k[1:] for k in keyed] == sorted(rows) and [k[0] for k in keyed] == list(range(1, 6001))
+
+
 def test_gap_free_key_of_empty_input(spark):
     df = spark.createDataFrame([], "k int")
-    assert with_gap_free_key(df, [F.col("k")], "key", span=F.col("k")).count() == 0
+    assert with_gap_free_key(df, [F.col("k")], "key").count() == 0
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -131,6 +148,6 @@ def test_gap_free_key_of_empty_input(spark):
 def test_gap_free_key_equals_row_number(spark, rows):
     df = spark.createDataFrame(rows, "k int, name string")
     order = [F.col("name").asc_nulls_first(), F.col("k").asc_nulls_first()]
-    got = sorted((r["key"], r["name"], r["k"]) for r in with_gap_free_key(df, order, "key", span=F.substring("name", 1, 1)).collect())
+    got = sorted((r["key"], r["name"], r["k"]) for r in with_gap_free_key(df, order, "key").collect())
     expected = df.select(F.row_number().over(Window.orderBy(*order)).alias("key"), "name", "k").collect()
     assert got == sorted(tuple(r) for r in expected)

@@ -113,6 +113,19 @@ def test_refresh_fails_when_the_fact_does_not_reconcile(spark, scratch):
         refresh.check_fact(wh)
 
 
+def test_a_fact_that_loses_rows_is_not_published(spark, scratch, monkeypatch):
+    from starforge.plans.fact import ReconciliationError
+
+    wh = Warehouse.on_folder(spark, scratch)
+    refresh.refresh_star(wh, jobs.file_sources(spark, os.path.join(data_dir(), "sf0.001")))
+    before = _rows(wh.read("gold.fact_sales"))
+    build = refresh.sales_fact
+    monkeypatch.setattr(refresh, "sales_fact", lambda sales, calendar: build(sales, calendar).where("date_id <> 1000"))
+    with pytest.raises(ReconciliationError, match="landed sales belong"):
+        refresh.build_fact(wh)
+    assert _rows(wh.read("gold.fact_sales")) == before
+
+
 def test_a_failed_write_leaves_the_table_readable(spark, scratch):
     wh = Warehouse.on_folder(spark, scratch)
     old = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
