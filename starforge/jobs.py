@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from starforge.catalog import read_table, table_path
 from starforge.functions.dates import as_date, date_parts
-from starforge.operators import approx, quality
+from starforge.operators import approx, quality, sketches
 from starforge.operators.calendar import covering_date_dimension, covering_date_series, date_dimension
+from starforge.operators.changes import table_changes
 from starforge.operators.keys import lookup_key, with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
-from starforge.plans import refresh, reports, text_sales, versions
+from starforge.plans import api_history, refresh, reports, text_sales, versions
 from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.sinks.files import write_files
@@ -149,6 +150,35 @@ def sales_by_category_name(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_category_name(_sales(spark, folder), read_table(spark, folder, "category_rows"))
 
 
+def rolling_distinct_sales(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Rows, distinct sales and active sellers of the last 30 days, for every calendar day.
+
+    The daily summaries are kept as gold.daily_sales_summaries and answer other
+    spans, too.
+    """
+    summaries = sketches.daily_summaries(_sales(spark, folder), "sale_date", ["sale_id", "employee_id"])
+    stored = (wh or _warehouse(spark)).land(summaries, "gold.daily_sales_summaries")
+    counted = sketches.rolling_counts(stored, date_dimension(spark), days=30)
+    return counted.select(
+        "calendar_date", F.col("row_count").alias("sale_count"), F.col("sale_id").alias("distinct_sales"), F.col("employee_id").alias("active_sellers")
+    )
+
+
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and active sellers by month and category, with all subtotals and the grand total."""
+    return reports.sales_subtotals(_sales(spark, folder))
+
+
+def sales_with_name_at_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale with the seller name that was known when it was recorded."""
+    return api_history.sales_with_name_at_time(_sales(spark, folder), read_table(spark, folder, "employee_api_calls"))
+
+
+def api_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which the name API kept failing, and the sales recorded meanwhile."""
+    return api_history.api_outages(read_table(spark, folder, "employee_api_calls"), _sales(spark, folder))
+
+
 def seller_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: first and last sale day, days with sales, sale count and total."""
     return reports.seller_activity(_sales(spark, folder))
@@ -214,6 +244,20 @@ def restated_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return versions.restated_monthly_totals(_sales(spark, folder))
 
 
+REFRESHED_BEFORE = "2020-07-01 00:00:00"
+
+
+def refresh_changes(spark: SparkSession, folder: str, since: str = REFRESHED_BEFORE) -> DataFrame:
+    """Sales rows added to or removed from the source's table since an earlier refresh."""
+    sales = _sales(spark, folder)
+    return table_changes(versions.sales_known_at(sales, since), versions.sales_known_at(sales))
+
+
+def suspicious_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose amount is over 100 times the typical one of their category."""
+    return quality.amounts_out_of_range(_sales(spark, folder))
+
+
 def category_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Category names equal once case, outer spaces and Unicode form are ignored."""
     return quality.name_collisions(read_table(spark, folder, "category_rows"), "category_name", "category_id")

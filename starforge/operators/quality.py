@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import folded_name
@@ -159,3 +159,30 @@ SELECT sale_id, employee_id, category_id, sale_date, amount, recorded_at, versio
   FROM sale_rows WHERE sale_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+def amounts_out_of_range(sales: DataFrame, times: int = 100) -> DataFrame:
+    """Sales whose amount, without its sign, is over ``times`` the typical one of their category.
+
+    The typical amount is the smallest that at least half of the category's rows
+    don't exceed. Rows are counted per amount before amounts are put in order, so a
+    hot category costs its distinct amounts and not its rows.
+    """
+    known = sales.where(F.col("amount").isNotNull())
+    counts = known.groupBy("category_id", F.abs("amount").alias("size")).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("category_id")
+    reached = counts.select("category_id", "size", F.sum("n").over(whole.orderBy("size")).alias("up_to"), F.sum("n").over(whole).alias("rows"))
+    typical = reached.where(F.col("up_to") * 2 >= F.col("rows")).groupBy(F.col("category_id").alias("__of")).agg(F.min("size").alias("typical_amount"))
+    joined = known.join(typical.where("typical_amount > 0"), F.col("category_id").eqNullSafe(F.col("__of")))
+    return joined.where(F.abs("amount") > F.col("typical_amount") * times).drop("__of")
+
+
+# Reference SQL: sales over 100 times the typical amount of their category.
+SUSPICIOUS_AMOUNTS_SQL = """
+WITH typical AS (
+  SELECT category_id, quantile_disc(abs(amount), 0.5) AS typical_amount FROM sale_rows WHERE amount IS NOT NULL GROUP BY category_id
+)
+SELECT s.*, CAST(t.typical_amount AS DECIMAL(18,2)) AS typical_amount
+FROM sale_rows s JOIN typical t ON s.category_id IS NOT DISTINCT FROM t.category_id
+WHERE typical_amount > 0 AND abs(s.amount) > 100 * typical_amount
+"""

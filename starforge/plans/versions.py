@@ -40,6 +40,18 @@ def sale_version_history(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_known_at(sales: DataFrame, time: str | None = None) -> DataFrame:
+    """The source's sales table as it was before ``time`` (all rows by default).
+
+    One row per sale number with its latest values, and every row without a
+    number, repeats included.
+    """
+    known = sales if time is None else sales.where(F.col("recorded_at") < F.lit(time).cast("timestamp_ntz"))
+    state = F.max(F.struct("recorded_at", "sale_date", "amount", "employee_id", "category_id")).alias("s")
+    latest = known.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(state)
+    return latest.select("sale_id", *[F.col(f"s.{c}").alias(c) for c in VALUES]).union(known.where(F.col("sale_id").isNull()).select("sale_id", *VALUES))
+
+
 def restated_monthly_totals(sales: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> DataFrame:
     """Each calendar month's sales as known when it closed and as known now.
 
@@ -131,3 +143,20 @@ SELECT CAST(year(first_day) AS INTEGER) AS year, CAST(month(first_day) AS INTEGE
        CAST(coalesce(b.amount, 0) - coalesce(a.amount, 0) - coalesce(b.late, 0) AS DECIMAL(28,2)) AS corrected_amount
 FROM months LEFT JOIN a USING (first_day) LEFT JOIN b USING (first_day)
 """
+
+# Reference SQL: sales rows that came or went since 1 July 2020.
+REFRESH_CHANGES_SQL = """
+WITH states AS (SELECT TIMESTAMP '2020-07-01' AS until, -1 AS sign UNION ALL SELECT TIMESTAMP '9999-01-01', 1),
+latest AS (
+  SELECT sign, sale_id, employee_id, category_id, sale_date, amount FROM states JOIN sale_rows ON recorded_at < until
+  WHERE sale_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sign, sale_id ORDER BY recorded_at DESC, sale_date DESC NULLS LAST,
+          amount DESC NULLS LAST, employee_id DESC NULLS LAST, category_id DESC NULLS LAST) = 1
+  UNION ALL
+  SELECT sign, sale_id, employee_id, category_id, sale_date, amount FROM states JOIN sale_rows ON recorded_at < until
+  WHERE sale_id IS NULL
+)
+SELECT sale_id, employee_id, category_id, sale_date, amount,
+       CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(sign)) AS BIGINT) AS copies
+FROM latest GROUP BY sale_id, employee_id, category_id, sale_date, amount HAVING sum(sign) <> 0
+"""

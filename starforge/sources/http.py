@@ -57,7 +57,7 @@ class CallFailed(Exception):
 
     def __init__(self, text: str | None = None):
         super().__init__(text)
-        self.text = text
+        self.failure_text = text
 
 
 def lookup_url(base: str, key: Column) -> Column:
@@ -75,7 +75,8 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str | None, bytes |
         return err.code, err.headers.get("Content-Type") if err.headers else None, err.read()
 
 
-def _call_with_retries(url: str, transport: Transport, timeout: float, max_attempts: int, backoff: float, until_ok: bool):
+def call_with_retries(url: str, transport: Transport, timeout: float, max_attempts: int, backoff: float, until_ok: bool) -> Iterator[tuple]:
+    """Call ``url`` until it answers; yields (attempt, called_at, status, content_type, body, error) of each attempt."""
     for attempt in range(1, max_attempts + 1):
         try:
             status, ctype, body = transport(url, timeout)
@@ -83,7 +84,8 @@ def _call_with_retries(url: str, transport: Transport, timeout: float, max_attem
             if int(status) == 200 or not until_ok and int(status) not in RETRY_STATUSES:
                 return
         except Exception as exc:  # the error text is the recorded outcome
-            yield attempt, dt.datetime.now(), None, None, None, exc.text if isinstance(exc, CallFailed) else str(exc)
+            # Looked up by name: executors get their own copy of the class.
+            yield attempt, dt.datetime.now(), None, None, None, getattr(exc, "failure_text", str(exc))
         if attempt < max_attempts and backoff > 0:
             time.sleep(backoff * 2 ** (attempt - 1))
 
@@ -114,7 +116,7 @@ def fetch_keys(
 
     def one_key(item):
         k, url = item
-        return [(k, *outcome) for outcome in _call_with_retries(url, send, timeout, max_attempts, backoff, until_ok)]
+        return [(k, *outcome) for outcome in call_with_retries(url, send, timeout, max_attempts, backoff, until_ok)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
@@ -206,9 +208,19 @@ def names_from_calls(calls: DataFrame, key: str = "employee_id", name: str = "em
     raise ValueError(f"on_error must be 'inline', 'columns' or 'raise', not {on_error!r}")
 
 
+def successful_names(calls: DataFrame, key: str = "employee_id", name: str = "employee_name") -> DataFrame:
+    """The calls that gave a name, with their time and id."""
+    return calls.where(_success(F.col("status"))).select(key, "called_at", "call_id", _name_on_success(calls).alias(name))
+
+
+def is_failed() -> Column:
+    """Whether a call's status is not 200; a call that raised has none."""
+    return ~_success(F.col("status"))
+
+
 def failed_calls(calls: DataFrame) -> DataFrame:
     """Every call whose status is not 200 (a call that raised counts), labelled."""
-    return calls.where(~_success(F.col("status"))).select(
+    return calls.where(is_failed()).select(
         "call_id", "employee_id", "attempt", "status", "error", failure_label(F.col("status"), F.col("error")).alias("label")
     )
 

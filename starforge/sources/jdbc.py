@@ -15,14 +15,18 @@ database evaluates.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 #: A slice of an evenly sliced read holds about this many rows.
 SLICE_ROWS = 1_000_000
 _STEPS = 1000
+# Text that agrees in this many characters is not told apart when slices are cut.
+_LONGEST_PREFIX = 200
 
 
 @dataclass(frozen=True)
@@ -121,20 +125,85 @@ def even_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: s
     return bounds
 
 
+def _literal(value: str | dt.date) -> str:
+    return f"{{d '{value}'}}" if isinstance(value, dt.date) else "'" + value.replace("'", "''") + "'"
+
+
+def _day_counts(spark: SparkSession, conn: JdbcConnection, table: str, column: str) -> list[tuple[dt.date, int]]:
+    query = f"(SELECT {quoted(column)} AS v, COUNT(*) AS n FROM {table} WHERE {quoted(column)} IS NOT NULL GROUP BY {quoted(column)}) counted"
+    return [(r[0], int(r[1])) for r in read_jdbc(spark, conn, query).collect()]
+
+
+def _prefix_counts(spark: SparkSession, conn: JdbcConnection, table: str, column: str, slices: int) -> list[tuple[str, int]]:
+    """Rows by the first characters of a text column; a prefix with more than a slice's rows is split further."""
+    c, found, limit = quoted(column), [], None
+    pending = [("", 1)]
+    while pending:
+        start, length = pending.pop()
+        inside = f"AND SUBSTR({c}, 1, {len(start)}) = {_literal(start)}" if start else ""
+        query = (
+            f"(SELECT p, COUNT(*) AS n, MIN(v) AS lo, MAX(v) AS hi FROM (SELECT SUBSTR({c}, 1, {length}) AS p, {c} AS v FROM {table} "
+            f"WHERE {c} IS NOT NULL {inside}) prefixes GROUP BY p) counted"
+        )
+        groups = [(r[0], int(r[1]), commonprefix([r[2], r[3]])) for r in read_jdbc(spark, conn, query).collect()]
+        limit = limit or max(1, sum(n for _, n, _ in groups) // slices // 2)
+        for prefix, n, common in groups:
+            if n > limit and len(common) >= len(prefix) == length and len(common) < _LONGEST_PREFIX:
+                pending.append((common, len(common) + 1))
+            found.append((prefix, n))
+    return found
+
+
+def value_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: str, slices: int) -> list[str]:
+    """SQL literals of a text or date column that cut the rows into about equal slices.
+
+    The database counts the rows below each candidate, so bounds are in its own
+    order whatever its collation is.
+    """
+    dates = isinstance(read_jdbc(spark, conn, table).schema[column].dataType, DateType)
+    counts = _day_counts(spark, conn, table, column) if dates else _prefix_counts(spark, conn, table, column, slices)
+    values = sorted({value for value, _ in counts})
+    if not values:
+        return []
+    below: dict[int, str] = {}
+    for at in range(0, len(values), _STEPS):
+        part = [_literal(v) for v in values[at : at + _STEPS]]
+        sums = ", ".join(f"SUM(CASE WHEN {quoted(column)} < {v} THEN 1 ELSE 0 END) AS b{k}" for k, v in enumerate(part))
+        below |= {int(n): v for n, v in zip(read_jdbc(spark, conn, f"(SELECT {sums} FROM {table}) counted").first(), part)}
+    ranks, total = sorted(below), int(read_jdbc(spark, conn, f"(SELECT COUNT({quoted(column)}) AS n FROM {table}) counted").first()[0])
+    chosen = {min(ranks, key=lambda r: abs(r - total * k // slices)) for k in range(1, slices)}
+    return [below[r] for r in sorted(chosen) if r > 0]
+
+
+def slicing_column(spark: SparkSession, conn: JdbcConnection, table: str) -> str | None:
+    """The first whole-number column, else the date or text column with the most values."""
+    schema = read_jdbc(spark, conn, table).schema
+    whole = [f.name for f in schema if isinstance(f.dataType, (IntegerType, LongType))]
+    others = [f.name for f in schema if isinstance(f.dataType, (DateType, StringType))]
+    if whole or not others:
+        return whole[0] if whole else None
+    return max((_distinct_values(spark, conn, table, c), c) for c in others)[1]
+
+
+def _distinct_values(spark: SparkSession, conn: JdbcConnection, table: str, column: str) -> int:
+    return int(read_jdbc(spark, conn, f"(SELECT COUNT(DISTINCT {quoted(column)}) AS n FROM {table}) counted").first()[0])
+
+
 def read_jdbc_evenly(spark: SparkSession, conn: JdbcConnection, table: str, column: str | None = None, slices: int | None = None) -> DataFrame:
     """Read a table in slices of about equally many rows, every row once.
 
-    ``column`` defaults to the first whole-number column, and ``slices`` to one
-    for each million rows. A table without such a column is read in one task.
+    ``column`` may hold whole numbers, dates or text that the database can compare;
+    by default ``slicing_column`` finds one. ``slices`` defaults to one for each
+    million rows. Rows that share one value of the column stay in one slice.
     """
     plain = read_jdbc(spark, conn, table)
-    if column is None:
-        column = next((f.name for f in plain.schema if isinstance(f.dataType, (IntegerType, LongType))), None)
     if slices is None:
         slices = -(-int(read_jdbc(spark, conn, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]) // SLICE_ROWS)
+    column = column or (slicing_column(spark, conn, table) if slices > 1 else None)
     if column is None or slices <= 1:
         return plain
-    c, bounds = quoted(column), even_bounds(spark, conn, table, column, slices)
+    numbers = isinstance(plain.schema[column].dataType, (IntegerType, LongType))
+    c, bounds = quoted(column), (even_bounds if numbers else value_bounds)(spark, conn, table, column, slices)
     if not bounds:
         return plain
     inner = [f"{c} >= {a} AND {c} < {b}" for a, b in zip(bounds, bounds[1:])]

@@ -1,6 +1,6 @@
 """The sales fact and per-day totals, kept up to date from a stream of sales.
 
-Sales arrive as files in a folder (one or more files per delivery). Both
+Sales arrive as files in a folder (one or more files per delivery). All
 queries save their progress in a checkpoint folder on shared storage, so a
 restart resumes after the last committed micro-batch: nothing is repeated
 and nothing lost.
@@ -9,6 +9,8 @@ and nothing lost.
   stream-static join against the broadcast calendar and appends it to a
   Parquet sink (exactly-once through the sink's own commit log). A late
   sale is never dropped: there is no watermark on the fact.
+* ``start_distinct_stream`` takes in deliveries that may repeat and keeps each
+  row once, remembering rows for a limited time.
 * ``start_daily_totals_stream`` keeps a running count and sum per sale date
   in the state store; a late row updates its own day however late it comes.
   Each micro-batch replaces the totals table with the complete, current
@@ -48,6 +50,24 @@ def start_fact_stream(
     return writer.start()
 
 
+def start_distinct_stream(sales: DataFrame, sink: str, checkpoint: str, remember: str = "1 day", available_now: bool = True) -> StreamingQuery:
+    """Append every distinct sale row once, though deliveries may repeat.
+
+    Rows are copies when all columns are equal, NULLs included. Copies carry one
+    recording time, so a row is remembered only until the stream is ``remember``
+    past it; rows that arrive later than that are dropped as copies.
+    """
+    timed = sales.withColumn("__time", F.col("recorded_at").cast("timestamp")).withWatermark("__time", remember)
+    distinct = timed.dropDuplicates().drop("__time")
+    writer = distinct.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+# Reference SQL (DuckDB, input tables as views): each sale row once.
+DISTINCT_SALES_SQL = "SELECT DISTINCT * FROM sale_rows"
+
+
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Count and sum of amounts per non-NULL sale date (works on a stream)."""
     return (
