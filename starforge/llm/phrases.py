@@ -33,7 +33,9 @@ _BITMAP_POWER = 26
 _CHUNK_BYTES = 2_000_000
 #: Hashes whose counts a task adds up before it hands them on.
 _HELD_HASHES = 500_000
-#: Copies of each count that spread the phrases starting or ending with one word.
+#: Bits of a border phrase's hash that travel; they include those of its mark.
+_BORDER_BITS = np.uint64(0xFFFFFFFFFF000000)
+#: Copies of a word's count, which spread the phrases that start or end with it.
 _SPREAD = 16
 
 _COUNTED = "lang string, phrase string, hash long, count long"
@@ -76,7 +78,7 @@ def count_frequent_phrases(texts: DataFrame, min_count: int, max_words: int, sam
     A row with 0 words holds the number of words of each language.
     """
     sample = texts.sample(sample_share, seed=0).mapInArrow(_sample_counter(max_words), "hash long, count long")
-    likely = max(2, int(min_count * sample_share / 2))
+    likely = max(2, round(min_count * sample_share))
     before, proposed = None, _mark(sample.groupBy("hash").agg(F.sum("count").alias("n")).where(F.col("n") >= likely))
     found = None
     while True:
@@ -193,7 +195,7 @@ def _sample_counter(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         found = _HashCounts()
         for lang, data in _chunks(batches):
             for _, hashes, counts, _ in _Words(lang, data).phrases(max_words, lambda h: np.ones(len(h), bool)):
-                found.add(hashes, counts)
+                found.add(hashes & _BORDER_BITS, counts)
             if full := found.take(_HELD_HASHES):
                 yield pa.RecordBatch.from_arrays([*map(pa.array, full)], names=["hash", "count"])
         if rest := found.take():
@@ -222,7 +224,7 @@ def _phrase_counter(
             for numbers, hashes, counts, parts in words.phrases(max_words, lambda h: _marked(proposed, h)):
                 named = _marked(proposed, hashes)
                 if before is None:
-                    border.add(hashes[~named], counts[~named])
+                    border.add(hashes[~named] & _BORDER_BITS, counts[~named])
                 else:
                     counted = known[parts].all(axis=1) if known is not None else np.ones(len(hashes), bool)
                     known = counted & _marked(before, hashes)
@@ -257,22 +259,24 @@ def _drop_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
 def _score_weakest_cut(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
     """(lang, phrase, a, l, r, score) at the cut with the lowest score.
 
-    A common word starts or ends very many phrases, so each count is looked up
-    in several copies.
+    A common word starts or ends very many phrases, so counts of single words are
+    looked up in several copies.
     """
     words = phrases.select("lang", "phrase", F.col("count").alias("a"), "words", F.split("phrase", " ").alias("w"))
     cuts = words.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
+    copy = F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int")
     cuts = cuts.select(
         "lang", "phrase", "a", "k",
         F.array_join(F.slice("w", F.lit(1), F.col("k")), " ").alias("left"),
+        F.when(F.col("k") == 1, copy).otherwise(0).alias("left_copy"),
         F.array_join(F.slice("w", F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("right"),
-        F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int").alias("copy"),
-    )
-    copies = frequent.select(
-        "lang", F.col("phrase").alias("part"), F.col("count").alias("f"), F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("copy")
+        F.when(F.col("k") == F.col("words") - 1, copy).otherwise(0).alias("right_copy"),
     )
+    copies = F.explode(F.sequence(F.lit(0), F.when(F.col("words") == 1, _SPREAD - 1).otherwise(0)))
+    counts = frequent.select("lang", "phrase", "count", copies.alias("copy"))
     for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(copies.select("lang", "copy", F.col("part").alias(side), F.col("f").alias(count)), ["lang", "copy", side])
+        part = counts.select("lang", F.col("phrase").alias(side), F.col("copy").alias(f"{side}_copy"), F.col("count").alias(count))
+        cuts = cuts.join(part, ["lang", side, f"{side}_copy"])
     score = F.expr("cast(2000000 as decimal(7, 0)) * cast(a as decimal(19, 0)) div (l + r)")
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     return weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
