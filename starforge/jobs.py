@@ -23,6 +23,7 @@ from starforge.operators.keys import lookup_key, with_gap_free_key
 from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
 from starforge.plans import api_history, refresh, reports, text_sales, versions
+from starforge.plans.reporting_star import build_reporting_star
 from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.sinks.files import write_files
@@ -234,6 +235,13 @@ def latest_sale_version(spark: SparkSession, folder: str, wh: Warehouse | None =
     )
 
 
+def reporting_star(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Write the reporting star; returns its fact, each sale once with keys that all have one dimension row."""
+    wh = wh or _warehouse(spark)
+    calls, categories = (read_table(spark, folder, name) for name in ("employee_api_calls", "category_rows"))
+    return build_reporting_star(wh, latest_sale_version(spark, folder, wh), categories, calls)
+
+
 def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each sale with the time in which it was the valid one."""
     return versions.sale_version_history(_sales(spark, folder))

@@ -1,9 +1,8 @@
 """Incremental loads: append only what was recorded since the last load.
 
 The load remembers the greatest recording time it has landed. A run takes the
-rows recorded after it, in batches by calendar date, oldest first. Each job
-writes the rows of the next ``days_per_job`` dates into a folder of its own and
-only then commits: it appends the folder's name and the greatest recording time
+rows recorded after it, by calendar date, oldest first. Each job writes the rows
+of all pending dates, or of some, into a folder of its own and only then commits: it appends the folder's name and the greatest recording time
 in it to a small commit log. Readers read exactly the committed folders.
 Consequences:
 
@@ -23,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.plans.warehouse import FolderStore
@@ -80,29 +79,30 @@ class IncrementalLoad:
             (when >= self._time(rows, f"{first} 00:00:00")) & (when < self._time(rows, f"{last + dt.timedelta(days=1)} 00:00:00"))
         )
 
-    def run(self, source: DataFrame, days_per_job: int = 1, after_write: BatchHook | None = None, max_jobs: int | None = None) -> int:
+    def run(self, source: DataFrame, days_per_job: int | None = None, after_write: BatchHook | None = None, max_jobs: int | None = None) -> int:
         """Apply every pending batch; returns the number of dates committed.
 
-        ``after_write`` is called after a job's data is written and before it
-        is committed (for monitoring); ``max_jobs`` stops early, as a
-        scheduler's time budget would.
+        One job takes all pending dates, or ``days_per_job`` of them. ``after_write``
+        is called after a job's data is written and before it is committed (for
+        monitoring); ``max_jobs`` stops early, as a scheduler's time budget would.
         """
         spark, when = source.sparkSession, F.col(self.recorded_at)
         newer, pending, applied = self._newer(source), self.pending_dates(source), 0
-        for i in range(0, len(pending), days_per_job):
-            if max_jobs is not None and i // days_per_job >= max_jobs:
+        step = days_per_job or max(1, len(pending))
+        for i in range(0, len(pending), step):
+            if max_jobs is not None and i // step >= max_jobs:
                 break
-            dates = pending[i : i + days_per_job]
-            rows = self._of_dates(newer, dates[0], dates[-1])
-            # The mark is taken before the rows are written: rows that reach
-            # the source in between are newer and stay for the next run.
-            mark = rows.agg(F.date_format(F.max(when), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+            dates = pending[i : i + step]
+            # The mark is that of the rows as they are written: rows that reach the
+            # source later are newer and stay for the next run.
+            taken = Observation()
+            mark = F.date_format(F.max(when), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark")
+            rows = self._of_dates(newer, dates[0], dates[-1]).observe(taken, mark)
             batch = f"b_{dates[0]:%Y%m%d}_{dates[-1]:%Y%m%d}_{uuid.uuid4().hex[:12]}"
-            landed = self.transform(rows.where(when <= self._time(source, mark)))
-            landed.write.format(self.store.format).save(f"{self.store.location(self.table)}/{batch}")
+            self.transform(rows).write.format(self.store.format).save(f"{self.store.location(self.table)}/{batch}")
             if after_write is not None:
                 after_write(dates)
-            self.store.write(spark.createDataFrame([(batch, mark)], LOG_SCHEMA), self.log_table, "append")
+            self.store.write(spark.createDataFrame([(batch, taken.get["mark"])], LOG_SCHEMA), self.log_table, "append")
             applied += len(dates)
         return applied
 
