@@ -22,7 +22,7 @@ MIN_COVERAGE = 0.3
 
 
 #: Texts are long rows: Spark hands this many to a Python worker at a time.
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 250
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
