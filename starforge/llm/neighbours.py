@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by cosine, over a graph built with NN-descent.
 
-Each vector keeps its best neighbours found so far. A round joins every vector
-with the neighbours on both sides of its links and compares these with each
-other, for a neighbour's neighbour is likely a neighbour. Pairs that an earlier
-round has compared are left out. The first links come from random cuts of the
-space. Queries then walk the graph greedily: the best
-vectors seen so far are opened, and what they link to is scored.
+Each vector keeps its best neighbours found so far. A round brings vectors that
+lie together into one cell, with their links, and compares each vector with the
+neighbours of its neighbours there, for these are likely neighbours too. Every
+round cuts the space anew, so pairs parted in one round meet in another, and a
+vector travels to a fixed number of cells however many vectors there are. The
+first links come from smaller cells. Queries then walk the graph greedily: the
+best vectors seen so far are opened, and what they link to is scored.
 """
 
 from __future__ import annotations
@@ -18,28 +19,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.llm.embedding_dedup import matrix, unit, usable
 from starforge.storage import cut_lineage
 
-_LISTS = "vec_id long, near binary, scores binary, fresh binary"
-_PARCELS = "parcel long, vec_id binary, near binary, scores binary, fresh binary"
-_KINDS = ("<i8", "<i8", "<f4", "u1")
-_HELD = 1 << 21
+_LISTS = "vec_id long, near binary, scores binary"
+_PARCELS = "parcel long, vec_id binary, near binary, scores binary"
+_KINDS = ("<i8", "<i8", "<f4")
+#: Cosines of equal vectors in single precision reach this; no link can be better.
+_EQUAL = 1 - 1e-6
 
 
-def best_links(a: np.ndarray, b: np.ndarray, score: np.ndarray, fresh: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """The `keep` best distinct partners b of each a, ties to the smaller b; a link known before is not fresh."""
-    order = np.lexsort((fresh, b, a))
-    a, b, score, fresh = a[order], b[order], score[order], fresh[order]
+def best_links(a: np.ndarray, b: np.ndarray, score: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+    """The `keep` best distinct partners b of each a, ties to the smaller b."""
+    order = np.lexsort((b, a))
+    a, b, score = a[order], b[order], score[order]
     once = np.ones(len(a), bool)
     once[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    a, b, score, fresh = a[once], b[once], score[once], fresh[once]
+    a, b, score = a[once], b[once], score[once]
     order = np.lexsort((b, -score, a))
-    a, b, score, fresh = a[order], b[order], score[order], fresh[order]
+    a, b, score = a[order], b[order], score[order]
     new = np.concatenate(([True], a[1:] != a[:-1])) if len(a) else np.zeros(0, bool)
     best = np.arange(len(a)) - np.maximum.accumulate(np.where(new, np.arange(len(a)), 0)) < keep
-    return a[best], b[best], score[best], fresh[best]
+    return a[best], b[best], score[best]
 
 
 def _lists(a: np.ndarray, *links: np.ndarray) -> pa.Table:
@@ -48,14 +51,18 @@ def _lists(a: np.ndarray, *links: np.ndarray) -> pa.Table:
     spans = list(zip(cuts.tolist(), np.append(cuts[1:], len(a)).tolist()))
     columns = [x.astype(kind) for x, kind in zip(links, _KINDS[1:])]
     packed = [pa.array([x[i:j].tobytes() for i, j in spans], pa.binary()) for x in columns]
-    return pa.table([pa.array(a[cuts], pa.int64()), *packed], names=["vec_id", "near", "scores", "fresh"])
+    return pa.table([pa.array(a[cuts], pa.int64()), *packed], names=["vec_id", "near", "scores"])
+
+
+def _joined(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
+    """The numbers of all lists, one after the other."""
+    return np.frombuffer(b"".join(x.as_py() or b"" for x in column), kind)
 
 
 def _links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Back from lists to links."""
-    sizes = [len(x.as_py()) for x in table["fresh"]]
-    columns = [np.frombuffer(b"".join(x.as_py() for x in table[c]), kind) for c, kind in (("near", "<i8"), ("scores", "<f4"), ("fresh", "u1"))]
-    return np.repeat(table["vec_id"].to_numpy(), sizes), *columns
+    sizes = [len(x.as_py()) // 8 for x in table["near"]]
+    return np.repeat(table["vec_id"].to_numpy(), sizes), _joined(table["near"], "<i8"), _joined(table["scores"], "<f4")
 
 
 def _parcels(parcels: int, *links: np.ndarray) -> pa.Table:
@@ -66,7 +73,7 @@ def _parcels(parcels: int, *links: np.ndarray) -> pa.Table:
     full = [k for k in range(parcels) if cuts[k] < cuts[k + 1]]
     columns = [x[order].astype(kind) for x, kind in zip(links, _KINDS)]
     packed = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in full], pa.binary()) for x in columns]
-    return pa.table([pa.array(full, pa.int64()), *packed], names=["parcel", "vec_id", "near", "scores", "fresh"])
+    return pa.table([pa.array(full, pa.int64()), *packed], names=["parcel", "vec_id", "near", "scores"])
 
 
 def _codes(table: pa.Table) -> np.ndarray:
@@ -86,18 +93,18 @@ class NeighbourGraph:
     def parcels(self) -> int:
         return 8 * self.blocks
 
-    def both_ways(self, salt: int = 0) -> DataFrame:
-        """(vec_id, member, fresh): links and reversed links; vectors linked very often keep a random share of those."""
+    def both_ways(self) -> DataFrame:
+        """(vec_id, member): links and reversed links; vectors linked very often keep a random share of those."""
 
         def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                a, b, _, fresh = _links(batch)
+                a, b, _ = _links(batch)
                 own = np.arange(2 * len(a)) < len(a)
-                columns = [np.concatenate(x) for x in ((a, b), (b, a), (fresh > 0, fresh > 0))]
-                yield pa.record_batch([pa.array(c) for c in (*columns, own)], names=["vec_id", "member", "fresh", "own"])
+                columns = [np.concatenate(x) for x in ((a, b), (b, a))]
+                yield pa.record_batch([pa.array(c) for c in (*columns, own)], names=["vec_id", "member", "own"])
 
-        links = self.lists.mapInArrow(turn, "vec_id long, member long, fresh boolean, own boolean")
-        by = Window.partitionBy("vec_id").orderBy(F.desc("own"), F.xxhash64("member", F.lit(salt)), "member")
+        links = self.lists.mapInArrow(turn, "vec_id long, member long, own boolean")
+        by = Window.partitionBy("vec_id").orderBy(F.desc("own"), F.xxhash64("member"), "member")
         return links.withColumn("rank", F.row_number().over(by)).where(F.col("rank") <= 3 * self.neighbours).drop("rank", "own")
 
     def block(self, column: str) -> F.Column:
@@ -125,23 +132,37 @@ def _merge(parcels: DataFrame, keep: int) -> DataFrame:
     """Each vector's best links of all that travelled."""
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [np.frombuffer(b"".join(x.as_py() for x in table[c]), k) for c, k in zip(("vec_id", "near", "scores", "fresh"), _KINDS)]
-        return _lists(*best_links(*columns, keep))
+        return _lists(*best_links(*(_joined(table[c], k) for c, k in zip(("vec_id", "near", "scores"), _KINDS)), keep))
 
     return parcels.groupBy("parcel").applyInArrow(merge, _LISTS)
 
 
-def _first_links(items: DataFrame, n: int, keep: int, parcels: int, starts: int, cell_rows: int) -> DataFrame:
-    """Links within cells of several random cuts; a cell holds about `cell_rows` vectors."""
+def _in_cells(rows: DataFrame, n: int, cell_rows: int, cuts: range, copies: int = 1) -> DataFrame:
+    """Add (cell, part): where rows with a `code` lie after each of several random cuts of the space.
+
+    A cell holds about `cell_rows` of the n vectors. Further copies of a row go
+    across the planes next to it. Cells that many vectors share are dealt in parts.
+    """
     bits = max(0, math.ceil(math.log2(max(n, 1) / cell_rows)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _codes(batch)
-            for start in range(starts):
-                planes = np.random.default_rng(start).normal(size=(rows.shape[1], bits)).astype("f4")
-                cell = ((rows @ planes > 0) @ (1 << np.arange(bits))).astype("i8")
-                yield pa.record_batch({"cell": cell * starts + start, "vec_id": batch["vec_id"], "code": batch["code"]})
+            codes = _codes(batch)
+            for cut in cuts:
+                side = codes @ np.random.default_rng(cut).normal(size=(codes.shape[1], bits)).astype("f4")
+                home = ((side > 0) @ (1 << np.arange(bits))).astype("i8")
+                planes = np.argsort(np.abs(side), axis=1)
+                for copy in range(min(copies, bits + 1)):
+                    cell = home ^ (1 << planes[:, copy - 1]) if copy else home
+                    yield pa.record_batch([*batch.columns, pa.array(cell * len(cuts) + cut - cuts.start)], names=[*batch.schema.names, "cell"])
+
+    placed = rows.mapInArrow(place, StructType([*rows.schema.fields, StructField("cell", LongType())]))
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows * copies)).alias("parts"))
+    return placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", "cell"), "parts")).drop("parts")
+
+
+def _first_links(items: DataFrame, n: int, keep: int, parcels: int, starts: int, cell_rows: int) -> DataFrame:
+    """Links within small cells of several random cuts."""
 
     def compare(table: pa.Table) -> pa.Table:
         ids, rows = table["vec_id"].to_numpy(), _codes(table)
@@ -151,59 +172,48 @@ def _first_links(items: DataFrame, n: int, keep: int, parcels: int, starts: int,
             score[np.arange(len(score)), np.arange(at, at + len(score))] = -2
             best = np.argpartition(-score, min(keep, len(ids) - 1), axis=1)[:, : min(keep, len(ids) - 1)]
             found.append((np.repeat(ids[at : at + 512], best.shape[1]), ids[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
-        a, b, score = (np.concatenate(x) for x in zip(*found))
-        return _parcels(parcels, *best_links(a, b, score, np.ones(len(a), "u1"), keep))
+        return _parcels(parcels, *best_links(*(np.concatenate(x) for x in zip(*found)), keep))
 
-    cells = items.mapInArrow(cut, "cell long, vec_id long, code binary")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("parts"))
-    dealt = cells.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", "cell"), "parts")).drop("parts")
-    return _merge(dealt.groupBy("cell", "part").applyInArrow(compare, _PARCELS), keep)
+    return _merge(_in_cells(items, n, cell_rows, range(starts)).groupBy("cell", "part").applyInArrow(compare, _PARCELS), keep)
 
 
-def _descend(graph: NeighbourGraph, salt: int) -> DataFrame:
-    """One round: compare all members around each vector, and keep what improves their lists."""
+def _descend(graph: NeighbourGraph, n: int, cell_rows: int, cut: int) -> DataFrame:
+    """One round: compare each vector with its neighbours' neighbours in its cells, and keep what improves its list."""
     keep, parcels = graph.neighbours, graph.parcels
-    around = graph.both_ways(salt).withColumn("block", graph.block("vec_id"))
-    around = around.withColumn("any", F.max("fresh").over(Window.partitionBy("vec_id"))).where("any").drop("any")
-    last = F.substring("scores", -4, 4).alias("bar")  # the weakest link that a better one would replace
-    full = F.when(F.length("near") >= 8 * keep, last)
-    known = graph.items.join(graph.lists.select("vec_id", full.alias("bar")), "vec_id", "left")
-    members = around.select("block", "member").union(around.select("block", "vec_id")).distinct()
-    members = members.join(known, F.col("member") == F.col("vec_id")).select(F.col("block").alias("place"), "vec_id", "code", "bar")
-
-    def compare(around: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("vec_id")
-        ids, rows = members["vec_id"].to_numpy(), _codes(members)
-        bar = np.array([-2.0 if x is None else np.frombuffer(x, "<f4")[0] for x in members["bar"].to_pylist()], "f4")
-        centre, member = (np.searchsorted(ids, around[c].to_numpy()) for c in ("vec_id", "member"))
-        order = np.argsort(centre, kind="stable")
-        centre, member, fresh = centre[order], member[order], around["fresh"].to_numpy()[order]
-        cuts = np.flatnonzero(np.diff(centre, prepend=-1))
-        held, size, found = [], 0, tuple(np.zeros(0, kind) for kind in ("i8", "i8", "f4", "u1"))
-
-        def best() -> tuple[np.ndarray, ...]:
-            a, b, score = (np.concatenate(x) for x in zip(found[:3], *held))
-            return best_links(a, b, score, np.ones(len(a), "u1"), keep)
-
-        for low, high in zip(cuts.tolist(), np.append(cuts[1:], len(order)).tolist()):
-            near = np.unique(np.append(member[low:high], centre[low]))
-            new = np.unique(member[low:high][fresh[low:high]])
-            score = rows[new] @ rows[near].T
-            score[new[:, None] == near] = -3
-            for mine, (i, j) in ((True, np.nonzero(score > bar[new][:, None])), (False, np.nonzero(score > bar[near]))):
-                held.append((new[i], near[j], score[i, j]) if mine else (near[j], new[i], score[i, j]))
-                size += len(i)
-            if size > _HELD:
-                found, held, size = best(), [], 0
-        a, b, score, fresh = best()
-        return _parcels(parcels, ids[a], ids[b], score, fresh)
+    weakest = F.when(F.length("near") >= 8 * keep, F.substring("scores", -4, 4))  # a better link would replace it
+    linked = graph.items.join(graph.lists.select("vec_id", "near", weakest.alias("bar")), "vec_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id")
+        ids, rows = table["vec_id"].to_numpy(), _codes(table)
+        bar = np.array([-2.0 if x is None else np.frombuffer(x, "<f4")[0] for x in table["bar"].to_pylist()], "f4")
+        a = np.repeat(np.arange(len(ids)), [len(x.as_py()) // 8 for x in table["near"]])
+        near = _joined(table["near"], "<i8")
+        b = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
+        a, b = a[ids[b] == near], b[ids[b] == near]
+        a, b = np.divmod(np.unique(np.concatenate((a * len(ids) + b, b * len(ids) + a))), len(ids))
+        around = np.split(b, np.searchsorted(a, np.arange(1, len(ids))))
+        found = [(np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "f4"))]
+        for at in np.flatnonzero(bar < _EQUAL).tolist():
+            if not len(around[at]):
+                continue
+            met = np.zeros(len(ids), bool)
+            for member in around[at].tolist():
+                met[around[member]] = True
+            met[around[at]] = met[at] = False
+            others = np.flatnonzero(met)
+            score = rows[others] @ rows[at]
+            better = np.flatnonzero(score > bar[at])
+            if len(better) > keep:
+                better = better[np.argpartition(-score[better], keep)[:keep]]
+            found.append((np.full(len(better), ids[at]), ids[others[better]], score[better]))
+        return _parcels(parcels, *(np.concatenate(x) for x in zip(*found)))
 
     def known_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, score, fresh = _links(batch)
-            yield from _parcels(parcels, a, b, score, np.zeros_like(fresh)).to_batches()
+            yield from _parcels(parcels, *_links(batch)).to_batches()
 
-    better = around.groupBy("block").cogroup(members.groupBy("place")).applyInArrow(compare, _PARCELS)
+    better = _in_cells(linked, n, cell_rows, range(cut, cut + 1), copies=3).groupBy("cell", "part").applyInArrow(compare, _PARCELS)
     return _merge(graph.lists.mapInArrow(known_links, _PARCELS).union(better), keep)
 
 
@@ -216,8 +226,8 @@ def build_graph(
     blocks = max(1, -(-n // block_rows))
     lists = cut_lineage(_first_links(items, n, neighbours, 8 * blocks, starts, cell_rows))
     graph = NeighbourGraph(items, lists, neighbours, blocks)
-    for salt in range(rounds):
-        graph = NeighbourGraph(items, cut_lineage(_descend(graph, salt)), neighbours, graph.blocks)
+    for cut in range(starts, starts + rounds):
+        graph = NeighbourGraph(items, cut_lineage(_descend(graph, n, block_rows, cut)), neighbours, blocks)
     return graph
 
 
@@ -249,7 +259,7 @@ def search(graph: NeighbourGraph, vectors: DataFrame, queries: DataFrame, neares
     best found are scored again in double precision on the original vectors.
     Returns (query_id, rank, vec_id, score), ties to the smaller vec_id.
     """
-    links = cut_lineage(graph.both_ways().drop("fresh"))
+    links = cut_lineage(graph.both_ways())
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     queries = queries.select(F.col("query_id").cast("long")).distinct()
     first = queries.join(links, F.col("query_id") == F.col("vec_id")).select("query_id", F.col("member").alias("vec_id"))
