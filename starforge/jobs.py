@@ -24,6 +24,8 @@ from starforge.operators.schema import compare_schema, require_schema
 from starforge.plans import fact as fact_plan
 from starforge.plans import api_history, refresh, reports, text_sales, versions
 from starforge.plans.reporting_star import build_reporting_star
+from starforge.plans.backfill import backfill_months, build_monthly_fact
+from starforge.plans.forecast import forecast_category_sales
 from starforge.plans.upsert import upsert_latest
 from starforge.plans.warehouse import SelfPromotionError, Warehouse
 from starforge.sinks.files import write_files
@@ -261,6 +263,22 @@ def refresh_changes(spark: SparkSession, folder: str, since: str = REFRESHED_BEF
     return table_changes(versions.sales_known_at(sales, since), versions.sales_known_at(sales))
 
 
+BOOKS_CLOSED = "2020-01-01 00:00:00"
+
+
+def fact_backfill(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """The fact as known when 2019 closed, with that year's last quarter rebuilt from all sales since."""
+    wh, sales = wh or _warehouse(spark), _sales(spark, folder)
+    known = sales.where(F.col("recorded_at") < F.lit(BOOKS_CLOSED).cast("timestamp_ntz"))
+    build_monthly_fact(wh, "gold.fact_sales_monthly", known)
+    return backfill_months(wh, "gold.fact_sales_monthly", sales, "2019-10-01", "2019-12-31")
+
+
+def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected number of sales per category and month of 2020, as known at its start."""
+    return forecast_category_sales(_sales(spark, folder), 2020)
+
+
 def suspicious_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose amount is over 100 times the typical one of their category."""
     return quality.amounts_out_of_range(_sales(spark, folder))

@@ -32,12 +32,13 @@ COPIES = "copies"
 QUARANTINE = -1
 
 
-def _manifest(store: FolderStore, table: str) -> dict | None:
+def read_manifest(store: FolderStore, table: str) -> dict | None:
+    """What names the folder of each bucket; None if there is no such table."""
     path = f"{store.location(table)}/{MANIFEST}"
     return json.loads(store.paths.read_text(path)) if store.paths.exists(path) else None
 
 
-def _stored(store: FolderStore, table: str, manifest: dict, buckets: Sequence[int]) -> DataFrame:
+def read_buckets(store: FolderStore, table: str, manifest: dict, buckets: Sequence[int]) -> DataFrame:
     """Rows of the named buckets; a bucket without rows has no folder."""
     schema = StructType.fromJson(manifest["schema"])
     paths = [f"{store.location(table)}/{manifest['folders'][str(b)]}/{BUCKET}={b}" for b in buckets if str(b) in manifest["folders"]]
@@ -46,21 +47,37 @@ def _stored(store: FolderStore, table: str, manifest: dict, buckets: Sequence[in
     return store.spark.read.schema(schema).format(store.format).load(paths)
 
 
+def write_buckets(store: FolderStore, table: str, rows: DataFrame, bucket: Column, kept: dict[str, str], **entries) -> None:
+    """Write ``rows`` into a folder of their own, split by ``bucket``, then switch the table to it and the ``kept`` folders.
+
+    ``entries`` go into the manifest. A failure before the switch leaves the table as it was.
+    """
+    if not isinstance(store, FolderStore):
+        raise TypeError("bucketed tables need a folder-backed warehouse")
+    folder = f"batch-{uuid.uuid4().hex[:12]}"
+    path = f"{store.location(table)}/{folder}"
+    rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.format(store.format).partitionBy(BUCKET).save(path)
+    written = {name.partition("=")[2] for name in store.paths.folders(path)}
+    folders = kept | dict.fromkeys(sorted(written), folder)
+    entry = {**entries, "schema": json.loads(rows.schema.json()), "folders": folders}
+    store.paths.replace_text(f"{store.location(table)}/{MANIFEST}", json.dumps(entry))
+
+
 def read_latest(wh: Warehouse, table: str) -> DataFrame:
     """One row per key: the values of its latest version and the number of its rows."""
-    manifest = _manifest(wh.store, table)
+    manifest = read_manifest(wh.store, table)
     if manifest is None:
         raise LookupError(f"nothing has been merged into {table} yet")
-    rows = _stored(wh.store, table, manifest, range(manifest["buckets"]))
+    rows = read_buckets(wh.store, table, manifest, range(manifest["buckets"]))
     return rows.where("__latest").select(*manifest["columns"], F.col("__versions").alias(manifest["versions"]))
 
 
 def read_quarantine(wh: Warehouse, table: str) -> DataFrame:
     """Rows with a NULL key, each once, and how many copies of it came."""
-    manifest = _manifest(wh.store, table)
+    manifest = read_manifest(wh.store, table)
     if manifest is None:
         raise LookupError(f"nothing has been merged into {table} yet")
-    return _stored(wh.store, table, manifest, [QUARANTINE]).select(*manifest["columns"], COPIES)
+    return read_buckets(wh.store, table, manifest, [QUARANTINE]).select(*manifest["columns"], COPIES)
 
 
 def upsert_latest(
@@ -81,7 +98,7 @@ def upsert_latest(
     store = wh.store
     if not isinstance(store, FolderStore):
         raise TypeError("bucketed upserts need a folder-backed warehouse")
-    manifest = _manifest(store, table)
+    manifest = read_manifest(store, table)
     columns = list(dict.fromkeys([key, *carry, *order]))
     count = manifest["buckets"] if manifest else buckets
     bucket = F.when(F.col(key).isNull(), QUARANTINE).otherwise(F.pmod(F.xxhash64(key), F.lit(count))).cast("int")
@@ -91,25 +108,14 @@ def upsert_latest(
     folders = manifest["folders"] if manifest else {}
     if manifest:
         touched = [r[0] for r in rows.select(bucket.alias("b")).distinct().collect()]  # at most one value per bucket
-        stored = _stored(store, table, manifest, touched)
+        stored = read_buckets(store, table, manifest, touched)
         seen = seen.unionByName(stored.select(*columns, F.col(COPIES).alias("__old"), F.lit(None).cast("bigint").alias("__new")))
     known = seen.groupBy(*columns).agg(F.coalesce(F.max("__old"), F.max("__new")).alias(COPIES))
 
     merged = _with_latest(known.where(F.col(key).isNotNull()), key, order).unionByName(
         known.where(F.col(key).isNull()).select("*", F.lit(None).cast("bigint").alias("__versions"), F.lit(False).alias("__latest"))
     )
-    folder = f"batch-{uuid.uuid4().hex[:12]}"
-    path = f"{store.location(table)}/{folder}"
-    merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.format(store.format).partitionBy(BUCKET).save(path)
-    written = {name.partition("=")[2] for name in store.paths.folders(path)}
-    entry = {
-        "buckets": count,
-        "columns": [key, *carry],
-        "versions": versions,
-        "schema": json.loads(merged.schema.json()),
-        "folders": folders | dict.fromkeys(sorted(written), folder),
-    }
-    store.paths.replace_text(f"{store.location(table)}/{MANIFEST}", json.dumps(entry))
+    write_buckets(store, table, merged, bucket, folders, buckets=count, columns=[key, *carry], versions=versions)
     return read_latest(wh, table)
 
 
