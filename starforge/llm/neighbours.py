@@ -192,17 +192,17 @@ def _descend(graph: NeighbourGraph, n: int, cell_rows: int, cut: int) -> DataFra
         b = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         a, b = a[ids[b] == near], b[ids[b] == near]
         a, b = np.divmod(np.unique(np.concatenate((a * len(ids) + b, b * len(ids) + a))), len(ids))
-        around = np.split(b, np.searchsorted(a, np.arange(1, len(ids))))
+        starts = np.searchsorted(a, np.arange(len(ids) + 1))
+        sizes = np.diff(starts)
         found = [(np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "f4"))]
-        for at in np.flatnonzero(bar < _EQUAL).tolist():
-            if not len(around[at]):
-                continue
+        for at in np.flatnonzero((bar < _EQUAL) & (sizes > 0)).tolist():
+            around = b[starts[at] : starts[at + 1]]
+            ends = np.cumsum(sizes[around])
             met = np.zeros(len(ids), bool)
-            for member in around[at].tolist():
-                met[around[member]] = True
-            met[around[at]] = met[at] = False
+            met[b[np.repeat(starts[around] - ends + sizes[around], sizes[around]) + np.arange(ends[-1])]] = True
+            met[around] = met[at] = False
             others = np.flatnonzero(met)
-            score = rows[others] @ rows[at]
+            score = rows.take(others, axis=0) @ rows[at]
             better = np.flatnonzero(score > bar[at])
             if len(better) > keep:
                 better = better[np.argpartition(-score[better], keep)[:keep]]
