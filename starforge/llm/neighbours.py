@@ -193,20 +193,17 @@ def _descend(graph: NeighbourGraph, n: int, cell_rows: int, cut: int) -> DataFra
         a, b = a[ids[b] == near], b[ids[b] == near]
         a, b = np.divmod(np.unique(np.concatenate((a * len(ids) + b, b * len(ids) + a))), len(ids))
         starts = np.searchsorted(a, np.arange(len(ids) + 1))
-        sizes = np.diff(starts)
+        linked_to = np.zeros((len(ids), -(-len(ids) // 8)), "u1")  # one bit for each pair of the cell
+        np.bitwise_or.at(linked_to, (a, b >> 3), np.left_shift(1, b & 7).astype("u1"))
         found = [(np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "f4"))]
-        for at in np.flatnonzero((bar < _EQUAL) & (sizes > 0)).tolist():
-            around = b[starts[at] : starts[at + 1]]
-            ends = np.cumsum(sizes[around])
-            met = np.zeros(len(ids), bool)
-            met[b[np.repeat(starts[around] - ends + sizes[around], sizes[around]) + np.arange(ends[-1])]] = True
-            met[around] = met[at] = False
-            others = np.flatnonzero(met)
-            score = rows.take(others, axis=0) @ rows[at]
-            better = np.flatnonzero(score > bar[at])
-            if len(better) > keep:
-                better = better[np.argpartition(-score[better], keep)[:keep]]
-            found.append((np.full(len(better), ids[at]), ids[others[better]], score[better]))
+        waiting = np.flatnonzero((bar < _EQUAL) & (np.diff(starts) > 0))
+        for strip in np.array_split(waiting, -(-len(waiting) // 256)) if len(waiting) else ():
+            met = np.stack([np.bitwise_or.reduce(linked_to[b[starts[at] : starts[at + 1]]], axis=0) for at in strip.tolist()])
+            met = np.unpackbits(met & ~linked_to[strip], axis=1, count=len(ids), bitorder="little").view(bool)
+            met[np.arange(len(strip)), strip] = False
+            score = rows[strip] @ rows.T
+            row, column = np.divmod(np.flatnonzero((score > bar[strip, None]) & met), len(ids))
+            found.append(best_links(ids[strip[row]], ids[column], score[row, column], keep))
         return _parcels(parcels, *(np.concatenate(x) for x in zip(*found)))
 
     def known_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
