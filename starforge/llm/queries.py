@@ -43,12 +43,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix takes from every document, its sources weighing 1, 2 and 3 in turn."""
+    """Words that a mix takes from every document, its sources weighing 1, 2 and 3 in turn.
+
+    `places` says where they stand in the mix: the slot takes `words` words of
+    the document, from `first_word` on. All slots in their order are the mix.
+    """
     sized = cut_lineage(mixing.with_sizes(_documents(spark, folder)))
     sizes = mixing.source_sizes(sized)
     targets = mixing.share_targets(sizes, [k % 3 + 1 for k in range(len(sizes))])
     mix = mixing.mix_sources(sized, targets)
-    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    place = F.struct("slot", "pass", "first_word", "words")
+    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(place)).alias("places"))
+    nowhere = F.array().cast(taken.schema["places"].dataType)
     listed = spark.createDataFrame([(t.source, t.size, t.target) for t in targets], "source string, source_size long, target double")
     return (
         sized.alias("d")
@@ -56,6 +62,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "size", "source_size", "target")
         .join(taken, "doc_id", "left")
         .na.fill(0, ["taken"])
+        .withColumn("places", F.coalesce("places", nowhere))
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -48,3 +49,22 @@ def test_fingerprints_and_languages_of_documents(spark, folder, texts):
     assert {r.fingerprint for r in prints if not texts[r.doc_id].split()} == {"0" * 16}
     found = queries.document_languages(spark, folder).collect()
     assert {r.doc_id: r.held_out for r in found} == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in texts}
+
+
+def test_places_of_documents_in_the_mix(spark, folder, texts):
+    rows = queries.source_mix(spark, folder).collect()
+    assert {r.doc_id: r["size"] for r in rows} == {i: len(t.split()) for i, t in texts.items()}
+    assert all(r.taken == sum(p.words for p in r.places) <= 3 * r["size"] for r in rows)
+    source = {r[0]: r[3] for r in documents(40)}
+    total, slots = Counter(), defaultdict(list)
+    for r in rows:
+        total[source[r.doc_id]] += r.taken
+        for p in r.places:
+            assert 0 <= p.first_word < p.first_word + p.words <= r["size"]
+            slots[p.slot].append((source[r.doc_id], p.words))
+    targets = {source[r.doc_id]: r.target for r in rows}
+    assert all(total[s] == int(t) for s, t in targets.items())
+    assert all(len({s for s, _ in held}) == 1 and sum(n for _, n in held) <= 256 for held in slots.values())
+    early = Counter(s for slot in sorted(slots)[: len(slots) // 2] for s, _ in slots[slot][:1])
+    everywhere = Counter(held[0][0] for held in slots.values())
+    assert all(abs(early[s] - n / 2) <= 3 for s, n in everywhere.items())
