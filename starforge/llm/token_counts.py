@@ -27,6 +27,8 @@ _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _CUT = regex.compile(r"(?<=\S)(?=\s)")
 _PIECE = 1 << 20
 _MEMO = 400_000
+#: Longer strings hardly ever come again; remembering them would fill the memory.
+_MEMO_LETTERS = 64
 
 
 class TokenCounter(dict):
@@ -51,10 +53,12 @@ class TokenCounter(dict):
         return found
 
     def __missing__(self, part: str) -> int:
-        if len(self) >= self.bound:
-            self.clear()
-            self.update(self.whole_tokens())
-        self[part] = n = len(self.tokenizer.model.tokenize(to_byte_letters(part)))
+        n = len(self.tokenizer.model.tokenize(to_byte_letters(part)))
+        if len(part) <= _MEMO_LETTERS:
+            if len(self) >= self.bound:
+                self.clear()
+                self.update(self.whole_tokens())
+            self[part] = n
         return n
 
     def count(self, text: str) -> int:
