@@ -29,9 +29,14 @@ from starforge.plans.fact import sales_fact
 from starforge.plans.warehouse import FolderStore
 
 
-def read_sales_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
-    """Sales files in ``folder`` as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_sales_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = 1) -> DataFrame:
+    """Sales files in ``folder`` as a stream, oldest files first.
+
+    None takes in all files that have arrived at once: for deliveries of several
+    files that are in no order of time among themselves.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
 def start_fact_stream(
