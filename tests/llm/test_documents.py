@@ -325,6 +325,22 @@ def test_all_training_texts_shape_the_topics(spark, monkeypatch):
     assert seen[-1] == 500 * 4
 
 
+def test_all_training_texts_train_the_attention(spark):
+    # made up for the test: a word of its own in each text, far more texts than give the start
+    path = packing.word_tokenizer_path()
+    rows = [(k, f"some words here {'river mountain window garden'.split()[k % 4]}") for k in range(400)] + [(400, "elephant " * 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    counts = lm_scoring.word_counts(table)
+    model = lm_scoring.fit_model(table.where("doc_id < 400"), counts, path, 2031, 9, 401, fit_docs=401, topics=2, steps=1)
+    usual = np.full(len(model.places) + 2, 1 / (len(model.places) + 2))
+    by_topic = np.tile([[300.0, 100.0]], (len(usual), 1))
+    by_topic[model.places[b"elephant"]] = 10, 9000
+    weights = lm_scoring.train_on_all(table, model, by_topic, np.log(lm_scoring.ratios_of(by_topic, usual)).astype("f4"), usual)
+    changed = (weights["embed"] != model.attention.weights["embed"]).any(1)
+    read = lm_scoring.Subwords.of([w.encode() for w in "some words here river mountain window garden elephant".split()], path)
+    assert set(np.flatnonzero(changed)) - {1} == set(read.ids)
+
+
 def test_all_subwords_of_a_word_are_read():
     path = packing.word_tokenizer_path()
     words = ["漢字かな交じりの長い文章には空白がありません", "12345678901234567890", "river", "https://example.org/a/long/path?with=parts"]
