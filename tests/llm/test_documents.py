@@ -301,6 +301,17 @@ def test_scores_use_all_training_words(docs, rows, empty):
     assert lm_scoring.score_texts(docs, empty, path, steps=1).count() == len(rows)
 
 
+def test_scores_take_a_condition_for_the_training_texts(docs, monkeypatch):
+    read = []
+    monkeypatch.setattr(lm_scoring, "read_texts", lambda texts, *more, of=lm_scoring.read_texts: read.append(texts) or of(texts, *more))
+    path, learns = packing.word_tokenizer_path(), F.col("doc_id") % 4 != 0
+    columns = ("doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 6))
+    got = lm_scoring.score_texts(docs, learns, path, frequent=20, topics=3, steps=1).select(*columns).collect()
+    assert len(read) == 1
+    want = lm_scoring.score_texts(docs, docs.where(learns), path, frequent=20, topics=3, steps=1).select(*columns).collect()
+    assert sorted(got) == sorted(want)
+
+
 def test_topics_count_the_words_of_all_texts(spark):
     # made up for the test: subjects with words of their own, far more texts than the sample holds
     rows = [(k, " ".join(f"{'abcd'[k % 4]}{(k * 7 + j * j) % 23}" for j in range(50))) for k in range(800)]
